@@ -32,6 +32,13 @@ CUSTOMER_FEATURE_COLUMNS = [
 ]
 
 
+def half_even_sql(expr: str, places: int) -> str:
+    """DuckDB text for rounding the double ``expr`` x 10^places with exact halves to even (like ``rint``)."""
+    y = f"(({expr}) * {10 ** places}.0)"
+    return (f"((CASE WHEN abs({y} - trunc({y})) = 0.5 THEN 2 * round({y} / 2) ELSE round({y}) END)"
+            f" / {10 ** places}.0)")
+
+
 def _epoch_seconds(ts):
     return F.unix_seconds(ts.cast("timestamp"))
 
@@ -100,9 +107,9 @@ WITH base AS (SELECT i.customer_id, COUNT(DISTINCT i.invoice_no) AS frequency,
               FROM invoice_items it JOIN invoices i ON it.invoice_no = i.invoice_no
               WHERE i.customer_id IS NOT NULL GROUP BY i.customer_id),
 b AS (SELECT *, CAST(floor((epoch(last_purchase) - epoch(first_purchase)) / 86400) AS INTEGER) AS lifespan_days FROM base)
-SELECT customer_id, lifespan_days, round_even(monetary / frequency, 2) AS avg_order_value,
-       round_even(frequency / (lifespan_days + 1), 4) AS purchase_rate,
-       round_even(monetary / unique_products, 2) AS revenue_per_product
+SELECT customer_id, lifespan_days, ((CASE WHEN abs(((monetary / frequency) * 100.0) - trunc(((monetary / frequency) * 100.0))) = 0.5 THEN 2 * round(((monetary / frequency) * 100.0) / 2) ELSE round(((monetary / frequency) * 100.0)) END) / 100.0) AS avg_order_value,
+       ((CASE WHEN abs(((frequency / (lifespan_days + 1)) * 10000.0) - trunc(((frequency / (lifespan_days + 1)) * 10000.0))) = 0.5 THEN 2 * round(((frequency / (lifespan_days + 1)) * 10000.0) / 2) ELSE round(((frequency / (lifespan_days + 1)) * 10000.0)) END) / 10000.0) AS purchase_rate,
+       ((CASE WHEN abs(((monetary / unique_products) * 100.0) - trunc(((monetary / unique_products) * 100.0))) = 0.5 THEN 2 * round(((monetary / unique_products) * 100.0) / 2) ELSE round(((monetary / unique_products) * 100.0)) END) / 100.0) AS revenue_per_product
 FROM b
 """
 
@@ -260,9 +267,9 @@ scores AS (SELECT *,
                   CAST(floor((epoch(last_purchase) - epoch(first_purchase)) / 86400) AS INTEGER) AS lifespan_days
            FROM ranked, n)
 SELECT customer_id, recency, frequency, monetary, unique_products, avg_unit_price, lifespan_days,
-       round_even(monetary / frequency, 2) AS avg_order_value,
-       round_even(frequency / (lifespan_days + 1), 4) AS purchase_rate,
-       round_even(monetary / unique_products, 2) AS revenue_per_product,
+       ((CASE WHEN abs(((monetary / frequency) * 100.0) - trunc(((monetary / frequency) * 100.0))) = 0.5 THEN 2 * round(((monetary / frequency) * 100.0) / 2) ELSE round(((monetary / frequency) * 100.0)) END) / 100.0) AS avg_order_value,
+       ((CASE WHEN abs(((frequency / (lifespan_days + 1)) * 10000.0) - trunc(((frequency / (lifespan_days + 1)) * 10000.0))) = 0.5 THEN 2 * round(((frequency / (lifespan_days + 1)) * 10000.0) / 2) ELSE round(((frequency / (lifespan_days + 1)) * 10000.0)) END) / 10000.0) AS purchase_rate,
+       ((CASE WHEN abs(((monetary / unique_products) * 100.0) - trunc(((monetary / unique_products) * 100.0))) = 0.5 THEN 2 * round(((monetary / unique_products) * 100.0) / 2) ELSE round(((monetary / unique_products) * 100.0)) END) / 100.0) AS revenue_per_product,
        r_score, f_score, m_score, CAST(r_score + f_score + m_score AS INTEGER) AS rfm_score,
        """ + _SEGMENT_CASE + """ AS segment, CAST(recency >= 90 AS INTEGER) AS churned
 FROM scores
@@ -338,9 +345,9 @@ SELECT {keys} week_start, revenue, orders, customers, units_sold,
        LAG(revenue, 1) OVER w AS revenue_lag_1w, LAG(revenue, 2) OVER w AS revenue_lag_2w,
        LAG(revenue, 4) OVER w AS revenue_lag_4w, LAG(revenue, 8) OVER w AS revenue_lag_8w,
        CASE WHEN COUNT(revenue) OVER (w ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) = 4
-            THEN round_even(AVG(revenue) OVER (w ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING), 2) END AS revenue_roll4,
+            THEN ((CASE WHEN abs(((AVG(revenue) OVER (w ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)) * 100.0) - trunc(((AVG(revenue) OVER (w ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)) * 100.0))) = 0.5 THEN 2 * round(((AVG(revenue) OVER (w ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)) * 100.0) / 2) ELSE round(((AVG(revenue) OVER (w ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)) * 100.0)) END) / 100.0) END AS revenue_roll4,
        CASE WHEN COUNT(revenue) OVER (w ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) = 8
-            THEN round_even(AVG(revenue) OVER (w ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING), 2) END AS revenue_roll8,
+            THEN ((CASE WHEN abs(((AVG(revenue) OVER (w ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)) * 100.0) - trunc(((AVG(revenue) OVER (w ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)) * 100.0))) = 0.5 THEN 2 * round(((AVG(revenue) OVER (w ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)) * 100.0) / 2) ELSE round(((AVG(revenue) OVER (w ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)) * 100.0)) END) / 100.0) END AS revenue_roll8,
        CAST(weekofyear(week_start) AS INTEGER) AS week_num, CAST(year(week_start) AS INTEGER) AS year
 FROM ws WINDOW w AS ({partition} ORDER BY week_start)
 """

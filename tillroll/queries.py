@@ -12,10 +12,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import cleaning as cl
+from tillroll.operators import star as st
 from tillroll.plans import features as feat
+from tillroll.plans import ingest as ing
+from tillroll.plans import quality as qa
 from tillroll.plans import reports as rep
-from tillroll.sources.tables import Star, write_csv
 from tillroll.session import work_dir
+from tillroll.sources.store import TableStore
+from tillroll.sources.tables import Star, read_raw_lines, write_csv
 
 log = logging.getLogger("tillroll")
 
@@ -208,3 +213,94 @@ def series_span(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recent_weeks(spark: SparkSession, base_dir: str, n: int = 8) -> DataFrame:
     return feat.recent_weeks(weekly_series(spark, base_dir), n)
+
+
+# --- ingest ----------------------------------------------------------------
+
+def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cl.clean_lines(read_raw_lines(spark, base_dir))
+
+
+def clean_raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cl.clean_lines(read_raw_lines(spark, base_dir), keep_order_cols=False)
+
+
+def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cl.audit(read_raw_lines(spark, base_dir))
+
+
+def quarantine_raw_lines(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the rejected lines as their own table and return it."""
+    store = TableStore(spark, output_dir or work_dir(spark, "quarantine"))
+    version = store.commit({"quarantine": cl.quarantine(read_raw_lines(spark, base_dir))})
+    return store.read("quarantine", version)
+
+
+def build_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return st.build_customers(_clean(spark, base_dir))
+
+
+def build_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return st.build_products(_clean(spark, base_dir))
+
+
+def build_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return st.build_invoices(_clean(spark, base_dir))
+
+
+def build_invoice_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    return st.build_invoice_items(_clean(spark, base_dir))
+
+
+def load_star_from_raw(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The ingest job: landed lines to a committed star (plus quarantine and audit) under ``output_dir``."""
+    store = TableStore(spark, output_dir or work_dir(spark, "star"))
+    return ing.load_star(read_raw_lines(spark, base_dir), store)
+
+
+def _merge_one(spark: SparkSession, name: str, merged: DataFrame, output_dir: str | None) -> DataFrame:
+    store = TableStore(spark, output_dir or work_dir(spark, name))
+    version = store.commit({name: merged})
+    return store.read(name, version)
+
+
+def upsert_customers(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    s = _star(spark, base_dir)
+    return _merge_one(spark, "customers", st.upsert_customers(s.customers, _clean(spark, base_dir)), output_dir)
+
+
+def upsert_products(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    s = _star(spark, base_dir)
+    return _merge_one(spark, "products", st.upsert_products(s.products, _clean(spark, base_dir)), output_dir)
+
+
+def upsert_invoices(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    s = _star(spark, base_dir)
+    return _merge_one(spark, "invoices", st.upsert_invoices(s.invoices, _clean(spark, base_dir)), output_dir)
+
+
+def append_invoice_items(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    s = _star(spark, base_dir)
+    merged = st.append_invoice_items(s.invoice_items, s.invoices, _clean(spark, base_dir))
+    return _merge_one(spark, "invoice_items", merged, output_dir)
+
+
+def incremental_load(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the landed lines into the stored star; the merged star is committed under ``output_dir``."""
+    store = TableStore(spark, output_dir or work_dir(spark, "star"))
+    return ing.incremental_load(_star(spark, base_dir).as_dict(), read_raw_lines(spark, base_dir), store)
+
+
+# --- data quality ------------------------------------------------------------
+
+def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _star(spark, base_dir)
+    return qa.check_constraints(s.customers, s.products, s.invoices, s.invoice_items)
+
+
+def conflicting_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.conflicting_attributes(_clean(spark, base_dir))
+
+
+def late_line_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return qa.late_line_report(_clean(spark, base_dir))
