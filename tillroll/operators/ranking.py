@@ -14,6 +14,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.session import ensure_checkpoint_dir
 
@@ -77,3 +78,45 @@ def quantile_bin(rank: Column, n: Column, q: int = 5) -> Column:
     m = n.cast("bigint")
     value = F.greatest(F.lit(1).cast("bigint"), F.floor((F.lit(q) * (r - 1) + m - 2) / (m - 1)).cast("bigint"))
     return F.when(m <= 1, F.lit(1)).otherwise(value).cast("int")
+
+
+def running_totals(df: DataFrame, order_cols, value_cols: list[str], prefix: str = "cum_",
+                   num_partitions: int | None = None) -> DataFrame:
+    """Inclusive running sums of ``value_cols`` in ``order_cols`` order, over the whole table.
+
+    Rows are range-partitioned and sorted on the order, each partition sums its
+    rows cumulatively in Arrow batches (no shuffle), and the totals of earlier
+    partitions (one small row per partition) are added as offsets.
+    """
+    import pandas as pd
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = _sort_cols(order_cols)
+    ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+              .withColumn("_pid", F.spark_partition_id())).checkpoint(eager=True)
+    totals = {r["_pid"]: [r[c] or 0 for c in value_cols]
+              for r in ranged.groupBy("_pid").agg(*[F.sum(c).alias(c) for c in value_cols]).collect()}
+    offsets, running = {}, [0] * len(value_cols)
+    for p in range(n):
+        offsets[p] = list(running)
+        running = [a + b for a, b in zip(running, totals.get(p, [0] * len(value_cols)))]
+    cum_names = [prefix + c for c in value_cols]
+    out_schema = T.StructType(list(ranged.schema.fields) + [T.StructField(c, T.DoubleType()) for c in cum_names])
+
+    def cumulate(batches):
+        carried = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pid = int(pdf["_pid"].iloc[0])
+            if carried is None:
+                carried = [float(v) for v in offsets.get(pid, [0] * len(value_cols))]
+            for i, c in enumerate(value_cols):
+                s = pdf[c].fillna(0).astype("float64").cumsum() + carried[i]
+                pdf[cum_names[i]] = s
+                carried[i] = float(s.iloc[-1])
+            yield pd.DataFrame(pdf)
+
+    return ranged.mapInPandas(cumulate, out_schema).drop("_pid")

@@ -10,15 +10,19 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning as cl
+from tillroll.operators import evaluation as ev
 from tillroll.operators import star as st
+from tillroll.plans import churn as ch
 from tillroll.plans import features as feat
 from tillroll.plans import ingest as ing
 from tillroll.plans import quality as qa
 from tillroll.plans import reports as rep
-from tillroll.session import work_dir
+from tillroll.session import model_dir, work_dir
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import Star, read_raw_lines, write_csv
 
@@ -304,3 +308,144 @@ def conflicting_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_line_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return qa.late_line_report(_clean(spark, base_dir))
+
+
+# --- churn models ------------------------------------------------------------
+
+def _stand_in_scores(spark: SparkSession, base_dir: str, column: str = "frequency") -> DataFrame:
+    """Every customer's churn label with the fixed stand-in score 1 / (1 + column)."""
+    f = customer_feature_table(spark, base_dir)
+    return f.select("customer_id", "churned", (F.lit(1.0) / (F.lit(1.0) + F.col(column))).alias("score"))
+
+
+def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ev.roc_auc(_stand_in_scores(spark, base_dir))
+
+
+def roc_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ev.roc_curve(_stand_in_scores(spark, base_dir))
+
+
+def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ev.confusion_matrix(_stand_in_scores(spark, base_dir))
+
+
+def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ev.classification_report(ev.confusion_matrix(_stand_in_scores(spark, base_dir)))
+
+
+def score_histogram(spark: SparkSession, base_dir: str, bins: int = 40) -> DataFrame:
+    return ev.score_histogram(_stand_in_scores(spark, base_dir), bins=bins)
+
+
+def compare_classifiers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stand-in baseline 1/(1+frequency) against challenger 1/(1+unique_products): AUCs and lift in points."""
+    base = ev.roc_auc(_stand_in_scores(spark, base_dir, "frequency")).select(F.col("auc").alias("baseline_auc"))
+    chal = ev.roc_auc(_stand_in_scores(spark, base_dir, "unique_products")).select(F.col("auc").alias("challenger_auc"))
+    both = base.withColumn("_k", F.lit(0)).join(chal.withColumn("_k", F.lit(0)), "_k")
+    return both.select("baseline_auc", "challenger_auc",
+                       ((F.col("challenger_auc") - F.col("baseline_auc")) * 100).alias("lift_points"))
+
+
+def _features_and_split(spark: SparkSession, base_dir: str):
+    feats = customer_feature_table(spark, base_dir).checkpoint(eager=True)
+    split = ch.split_customers(feats).checkpoint(eager=True)
+    return feats, split
+
+
+def stratified_split(spark: SparkSession, base_dir: str, test: float = 0.2, seed: int = 42) -> DataFrame:
+    return ch.split_customers(customer_feature_table(spark, base_dir), test, seed).select("customer_id", "churned", "split")
+
+
+def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    feats, split = _features_and_split(spark, base_dir)
+    scaled, _ = ch.standardized(feats, split)
+    return scaled
+
+
+def fit_churn_logistic(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit the baseline on standardised train rows, save it with its scaler, score the test customers."""
+    feats, split = _features_and_split(spark, base_dir)
+    scaled, stats = ch.standardized(feats, split)
+    scaled = scaled.join(split.select("customer_id", "churned"), "customer_id")
+    model = ch.fit_logistic(scaled.where(F.col("split") == "train"))
+    ch.save_logistic(model, stats, output_dir or model_dir(spark, base_dir, "churn_logistic"))
+    return ch.score(model, scaled.where(F.col("split") == "test"))
+
+
+def _fit_and_save_boosted(spark: SparkSession, base_dir: str, output_dir: str | None = None):
+    feats, split = _features_and_split(spark, base_dir)
+    rows = feats.join(split.select("customer_id", "split"), "customer_id")
+    model = ch.fit_boosted(rows.where(F.col("split") == "train"))
+    path = output_dir or model_dir(spark, base_dir, "churn_boosted")
+    ch.save_boosted(model, path)
+    return model, rows, path
+
+
+def fit_churn_boosted(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit the boosted classifier on train rows, save it with its feature list, score the test customers."""
+    model, rows, _ = _fit_and_save_boosted(spark, base_dir, output_dir)
+    return ch.score(model, rows.where(F.col("split") == "test"))
+
+
+def churn_cross_validation(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    feats = customer_feature_table(spark, base_dir).checkpoint(eager=True)
+    return ch.cross_validate(feats, k)
+
+
+def _boosted_model_path(spark: SparkSession, base_dir: str) -> str:
+    """The saved boosted model for these tables, fitting and saving it first if none exists."""
+    path = model_dir(spark, base_dir, "churn_boosted")
+    try:
+        PipelineModel.load(f"{path}/model")
+    except Exception:
+        _fit_and_save_boosted(spark, base_dir)
+    return path
+
+
+def churn_feature_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean absolute Shapley attribution per feature over the test customers."""
+    path = _boosted_model_path(spark, base_dir)
+    feats, split = _features_and_split(spark, base_dir)
+    test = feats.join(split.where(F.col("split") == "test").select("customer_id"), "customer_id")
+    _, summary = ch.feature_attribution(spark, f"{path}/trees", test)
+    return summary
+
+
+def score_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every customer with the saved boosted model (loaded, not refit)."""
+    model = ch.load_boosted(_boosted_model_path(spark, base_dir))
+    return ch.score_table(model, customer_feature_table(spark, base_dir))
+
+
+def train_churn_models(spark: SparkSession, base_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
+    """The churn job: split, scale, fit both models, evaluate on the hold-out, cross-validate the boosted
+    model, save models, test scores and ROC points."""
+    out = output_dir or work_dir(spark, "churn")
+    feats, split = _features_and_split(spark, base_dir)
+    scaled, stats = ch.standardized(feats, split)
+    scaled = scaled.join(split.select("customer_id", "churned"), "customer_id")
+    logistic = ch.fit_logistic(scaled.where(F.col("split") == "train"))
+    ch.save_logistic(logistic, stats, f"{out}/logistic")
+    rows = feats.join(split.select("customer_id", "split"), "customer_id")
+    boosted = ch.fit_boosted(rows.where(F.col("split") == "train"))
+    ch.save_boosted(boosted, f"{out}/boosted")
+    scores = (ch.score(logistic, scaled.where(F.col("split") == "test")).withColumn("model", F.lit("logistic"))
+              .unionByName(ch.score(boosted, rows.where(F.col("split") == "test")).withColumn("model", F.lit("boosted"))))
+    scores = scores.withColumnRenamed("probability", "score").checkpoint(eager=True)
+    scores.write.mode("overwrite").parquet(f"{out}/test_scores")
+    for m in ("logistic", "boosted"):
+        ev.roc_curve(scores.where(F.col("model") == m)).write.mode("overwrite").parquet(f"{out}/roc_{m}")
+    cv = ch.cross_validate(feats, k).agg(F.avg("auc").alias("cv_auc_mean"), F.stddev_pop("auc").alias("cv_auc_std"))
+    counts = split.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
+                       F.count_if(F.col("split") == "test").alias("test_rows"))
+    rows_out = []
+    for m in ("logistic", "boosted"):
+        auc = ev.roc_auc(scores.where(F.col("model") == m)).select(F.col("auc").alias("test_auc"))
+        part = counts.withColumn("_k", F.lit(0)).join(auc.withColumn("_k", F.lit(0)), "_k")
+        if m == "boosted":
+            part = part.join(cv.withColumn("_k", F.lit(0)), "_k")
+        else:
+            part = part.withColumn("cv_auc_mean", F.lit(None).cast("double")).withColumn("cv_auc_std", F.lit(None).cast("double"))
+        rows_out.append(part.select(F.lit(m).alias("model"), "train_rows", "test_rows", "test_auc", "cv_auc_mean", "cv_auc_std"))
+    return rows_out[0].unionByName(rows_out[1])

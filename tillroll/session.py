@@ -66,6 +66,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def model_dir(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Stable folder for a model trained on the tables under ``base_dir``, so later jobs load rather than refit."""
+    import hashlib
+
+    root = spark.conf.get("tillroll.model.dir", None)
+    if not root:
+        root = ensure_checkpoint_dir(spark).rstrip("/") + "/tillroll-models"
+    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{root.rstrip('/')}/{tag}/{name}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so pure-Python helpers can open a local path."""
     if path.startswith("file:"):
