@@ -34,3 +34,9 @@ def money(c: Column) -> Column:
 def line_revenue(quantity: Column, unit_price: Column) -> Column:
     """Exact line revenue: int quantity times decimal(10,2) price gives decimal(21,2)."""
     return quantity.cast("decimal(10,0)") * unit_price
+
+
+def exact_mean_half_even(c: Column, places: int) -> Column:
+    """Aggregate: mean of a column of cents or whole numbers, computed in decimal and rounded to
+    ``places`` with exact halves to even, so the result does not depend on summation order."""
+    return F.bround(F.avg(c.cast("decimal(30,10)")), places).cast("double")

@@ -22,6 +22,7 @@ from tillroll.plans import features as feat
 from tillroll.plans import ingest as ing
 from tillroll.plans import quality as qa
 from tillroll.plans import reports as rep
+from tillroll.plans import segments as seg
 from tillroll.session import model_dir, work_dir
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import Star, read_raw_lines, write_csv
@@ -449,3 +450,78 @@ def train_churn_models(spark: SparkSession, base_dir: str, output_dir: str | Non
             part = part.withColumn("cv_auc_mean", F.lit(None).cast("double")).withColumn("cv_auc_std", F.lit(None).cast("double"))
         rows_out.append(part.select(F.lit(m).alias("model"), "train_rows", "test_rows", "test_auc", "cv_auc_mean", "cv_auc_std"))
     return rows_out[0].unionByName(rows_out[1])
+
+
+# --- segmentation -------------------------------------------------------------
+
+def rfm_space(spark: SparkSession, base_dir: str) -> DataFrame:
+    return seg.rfm_space(customer_feature_table(spark, base_dir))
+
+
+def _stand_in_named(spark: SparkSession, base_dir: str):
+    feats = customer_feature_table(spark, base_dir).checkpoint(eager=True)
+    clusters = seg.assign_stand_in(seg.rfm_space(feats))
+    return feats, clusters
+
+
+def centroid_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    feats, clusters = _stand_in_named(spark, base_dir)
+    return seg.centroid_table(feats, clusters)
+
+
+def name_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    feats, clusters = _stand_in_named(spark, base_dir)
+    return seg.name_segments(feats, clusters)
+
+
+def segment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    feats, clusters = _stand_in_named(spark, base_dir)
+    return seg.segment_profile(feats, seg.name_segments(feats, clusters))
+
+
+def segment_rfm_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    feats, clusters = _stand_in_named(spark, base_dir)
+    return seg.segment_rfm_means(feats, seg.name_segments(feats, clusters))
+
+
+def segment_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    feats, clusters = _stand_in_named(spark, base_dir)
+    return seg.segment_churn(feats, seg.name_segments(feats, clusters))
+
+
+def silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact silhouette of the rule segments in RFM space."""
+    feats = customer_feature_table(spark, base_dir).checkpoint(eager=True)
+    return seg.silhouette(seg.rfm_space(feats), feats, "segment")
+
+
+def approx_silhouette(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    feats = customer_feature_table(spark, base_dir).checkpoint(eager=True)
+    return seg.approx_silhouette(seg.rfm_space(feats), feats, "segment", seed)
+
+
+def _fitted_segments(spark: SparkSession, base_dir: str, output_dir: str | None = None):
+    feats = customer_feature_table(spark, base_dir).checkpoint(eager=True)
+    named, model, stats, centers = seg.fit_segments(feats)
+    named = named.checkpoint(eager=True)
+    seg.save_segments(spark, output_dir or model_dir(spark, base_dir, "segments"), model, stats, centers, named, feats)
+    return feats, named
+
+
+def fit_segments(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The segmentation job: cluster, name, attach actions, save model, scaler and names, write the clustered CSV."""
+    return _fitted_segments(spark, base_dir, output_dir)[1]
+
+
+def segment_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return seg.segment_sizes(_fitted_segments(spark, base_dir)[1])
+
+
+def scatter_sample(spark: SparkSession, base_dir: str, n: int = 2000, seed: int = 42) -> DataFrame:
+    feats, named = _fitted_segments(spark, base_dir)
+    return seg.scatter_sample(feats, named, n, seed)
+
+
+def silhouette_by_k(spark: SparkSession, base_dir: str) -> DataFrame:
+    feats = customer_feature_table(spark, base_dir).checkpoint(eager=True)
+    return seg.silhouette_by_k(seg.rfm_space(feats).checkpoint(eager=True))
