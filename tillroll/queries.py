@@ -19,6 +19,7 @@ from tillroll.operators import evaluation as ev
 from tillroll.operators import star as st
 from tillroll.plans import churn as ch
 from tillroll.plans import features as feat
+from tillroll.plans import forecast as fc
 from tillroll.plans import ingest as ing
 from tillroll.plans import quality as qa
 from tillroll.plans import reports as rep
@@ -525,3 +526,107 @@ def scatter_sample(spark: SparkSession, base_dir: str, n: int = 2000, seed: int
 def silhouette_by_k(spark: SparkSession, base_dir: str) -> DataFrame:
     feats = customer_feature_table(spark, base_dir).checkpoint(eager=True)
     return seg.silhouette_by_k(seg.rfm_space(feats).checkpoint(eager=True))
+
+
+# --- forecasting ----------------------------------------------------------------
+
+def _holdout(spark: SparkSession, base_dir: str) -> DataFrame:
+    weekly = weekly_feature_table(spark, base_dir)
+    return weekly.join(fc.holdout_split(weekly).select("week_start", "split"), "week_start")
+
+
+def holdout_split(spark: SparkSession, base_dir: str, horizon: int = fc.HORIZON) -> DataFrame:
+    return fc.holdout_split(weekly_feature_table(spark, base_dir), horizon)
+
+
+def future_weeks(spark: SparkSession, base_dir: str, periods: int = fc.HORIZON) -> DataFrame:
+    train = holdout_split(spark, base_dir).where(F.col("split") == "train")
+    return fc.future_weeks(train, periods)
+
+
+def forecast_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hold-out MAPE and RMSE of the naive forecast "same as last week"."""
+    test = _holdout(spark, base_dir).where(F.col("split") == "test")
+    return fc.forecast_metrics(test.select("week_start", F.col("revenue").alias("actual"),
+                                           F.col("revenue_lag_1w").alias("forecast")))
+
+
+def compare_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Last week's revenue against the 4-week rolling mean as hold-out forecasts; lower MAPE wins, lag on a tie."""
+    test = _holdout(spark, base_dir).where(F.col("split") == "test")
+    preds = (test.select(F.lit("lag").alias("model"), F.col("revenue").alias("actual"), F.col("revenue_lag_1w").alias("forecast"))
+             .unionByName(test.select(F.lit("rolling").alias("model"), F.col("revenue").alias("actual"),
+                                      F.col("revenue_roll4").alias("forecast"))))
+    return fc.compare(preds, tie_winner="lag").select("model", "mape", "rmse", "winner")
+
+
+def _seasonal_trend_test(spark: SparkSession, base_dir: str, output_dir: str | None):
+    split = holdout_split(spark, base_dir)
+    frame = split.select("week_start", "revenue", (F.col("split") == "train").alias("fit"))
+    fitted = fc.seasonal_trend(frame).checkpoint(eager=True)
+    target = output_dir or model_dir(spark, base_dir, "seasonal_trend")
+    fitted.select("coefficients").distinct().write.mode("overwrite").parquet(target)
+    out = (split.where(F.col("split") == "test").select("week_start", F.col("revenue").alias("actual"))
+           .join(fitted.select("week_start", "forecast"), "week_start"))
+    return split, out
+
+
+def seasonal_trend_forecast(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit on the training weeks, forecast the held-out weeks (floored at 0), save the coefficients."""
+    return _seasonal_trend_test(spark, base_dir, output_dir)[1]
+
+
+def _lag_model(spark: SparkSession, base_dir: str, output_dir: str | None = None):
+    rows = _holdout(spark, base_dir).checkpoint(eager=True)
+    model = fc.fit_lag_regressor(rows.where(F.col("split") == "train"))
+    path = output_dir or model_dir(spark, base_dir, "lag_regressor")
+    model.write().overwrite().save(f"{path}/model")
+    model.stages[-1].write().overwrite().save(f"{path}/trees")
+    return rows, model, path
+
+
+def lag_regressor_forecast(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit boosted trees on training weeks, save the model, forecast held-out weeks one step ahead."""
+    rows, model, _ = _lag_model(spark, base_dir, output_dir)
+    return fc.lag_forecast(model, rows.where(F.col("split") == "test"))
+
+
+def forecast_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, _, path = _lag_model(spark, base_dir)
+    return fc.gain_importance(spark, f"{path}/trees")
+
+
+def train_forecast_models(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The forecast job: hold out eight weeks, fit both models, score them, pick the better, write the
+    actual and forecast per test week."""
+    out = output_dir or work_dir(spark, "forecast")
+    split, seasonal = _seasonal_trend_test(spark, base_dir, f"{out}/seasonal_trend")
+    rows, model, _ = _lag_model(spark, base_dir, f"{out}/lag_regressor")
+    lag = fc.lag_forecast(model, rows.where(F.col("split") == "test"))
+    preds = (seasonal.withColumn("model", F.lit("seasonal_trend"))
+             .unionByName(lag.withColumn("model", F.lit("lag_regressor")))).checkpoint(eager=True)
+    preds.write.mode("overwrite").parquet(f"{out}/test_forecasts")
+    counts = split.agg(F.count_if(F.col("split") == "train").alias("train_weeks"),
+                       F.count_if(F.col("split") == "test").alias("test_weeks")).withColumn("_k", F.lit(0))
+    scored = fc.compare(preds.select("model", "actual", "forecast"), tie_winner="lag_regressor")
+    return (scored.withColumn("_k", F.lit(0)).join(counts, "_k")
+            .select("model", "train_weeks", "test_weeks", "mape", "rmse", "winner"))
+
+
+def country_forecasts(spark: SparkSession, base_dir: str, output_dir: str | None = None, min_rows: int = 20,
+                      periods: int = fc.HORIZON) -> DataFrame:
+    """Fit the seasonal-trend model to every country's complete weekly rows at once (one grouped task per
+    series) and forecast the Mondays after each series' end; write one coefficient row per series."""
+    rows = fc.complete_rows(weekly_features_by_country(spark, base_dir))
+    sizes = rows.groupBy("country").agg(F.count(F.lit(1)).alias("_n"))
+    big = sizes.where(F.col("_n") >= min_rows).select(F.col("country").alias("_c"))
+    # A null country is its own series, so the keys match null-safely.
+    eligible = rows.join(big, F.col("country").eqNullSafe(F.col("_c")), "left_semi")
+    frame = eligible.select("country", "week_start", "revenue", F.lit(True).alias("fit"))
+    fitted = fc.seasonal_trend(frame, keys=("country",), periods=periods).checkpoint(eager=True)
+    target = output_dir or model_dir(spark, base_dir, "country_seasonal_trend")
+    fitted.select("country", "coefficients").dropDuplicates(["country"]).write.mode("overwrite").parquet(target)
+    last = eligible.groupBy("country").agg(F.max("week_start").alias("_last"))
+    return (fitted.alias("f").join(last.alias("l"), F.col("f.country").eqNullSafe(F.col("l.country")))
+            .where(F.col("f.week_start") > F.col("l._last"))
+            .select(F.col("f.country").alias("country"), F.col("f.week_start").alias("week_start"), "forecast"))
