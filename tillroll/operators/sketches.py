@@ -1,0 +1,48 @@
+"""Bounded-memory summaries for very large tables.
+
+``heavy_hitters`` is the weighted Misra-Gries summary (Agarwal et al.,
+"Mergeable Summaries", 2012): each task keeps at most ``k`` counters over its
+rows, summaries merge by adding counters and subtracting the (k+1)-th largest,
+and every estimate lies between true count - total / (k + 1) and the true
+count.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Keep at most k counters: subtract the (k+1)-th largest value and drop what falls to zero or below."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def heavy_hitters(df: DataFrame, item: str, weight: str, k: int) -> DataFrame:
+    """Items with their Misra-Gries lower-bound estimates of summed weight (at most k items).
+
+    One summary per task (Arrow batches folded into k counters), then one
+    shuffle of at most k rows per task, then a final reduction of the merged
+    counters (a top-(k+1) selection).
+    """
+    key_type = dict(df.dtypes)[item]
+
+    def summarize(batches):
+        counts = pd.Series(dtype="float64")
+        for pdf in batches:
+            part = pdf.groupby(item, sort=False)[weight].sum().astype("float64")
+            counts = _reduce(counts.add(part, fill_value=0.0), k)
+        yield pd.DataFrame({item: counts.index, "w": counts.to_numpy()})
+
+    partial = df.select(item, F.col(weight).cast("double").alias(weight)).where(F.col(item).isNotNull()) \
+        .mapInPandas(summarize, f"{item} {key_type}, w double")
+    merged = partial.groupBy(item).agg(F.sum("w").alias("w")).cache()
+    top = merged.orderBy(F.desc("w"), F.asc(item)).limit(k + 1).collect()  # at most k + 1 rows
+    cut = top[k]["w"] if len(top) > k else 0.0
+    merged.unpersist()
+    return (merged.select(item, (F.col("w") - F.lit(cut)).alias("estimate")).where(F.col("estimate") > 0))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import cleaning as cl
 from tillroll.operators import evaluation as ev
 from tillroll.operators import star as st
+from tillroll.plans import approx as ap
 from tillroll.plans import churn as ch
 from tillroll.plans import features as feat
 from tillroll.plans import forecast as fc
@@ -630,3 +631,17 @@ def country_forecasts(spark: SparkSession, base_dir: str, output_dir: str | None
     return (fitted.alias("f").join(last.alias("l"), F.col("f.country").eqNullSafe(F.col("l.country")))
             .where(F.col("f.week_start") > F.col("l._last"))
             .select(F.col("f.country").alias("country"), F.col("f.week_start").alias("week_start"), "forecast"))
+
+
+# --- approximate reports ----------------------------------------------------------
+
+def approx_monthly_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ap.approx_monthly_customers(_star(spark, base_dir).invoices)
+
+
+def approx_rfm_quintiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ap.approx_rfm_quintiles(customer_base(spark, base_dir))
+
+
+def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ap.approx_top_products(_star(spark, base_dir).invoice_items)
