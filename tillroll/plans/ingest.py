@@ -230,3 +230,15 @@ SELECT CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landed_day, COUNT(*) AS lin
        CAST(MAX(date_diff('day', CAST(invoice_date AS DATE), CAST(landed_at AT TIME ZONE 'UTC' AS DATE))) AS INTEGER) AS max_lag_days
 FROM clean GROUP BY 1
 """
+
+STREAMING_DAILY_REVENUE_SQL = "WITH " + CLASSIFIED_SQL + """
+SELECT CAST(invoice_date AS DATE) AS invoice_day, CAST(ROUND(SUM(quantity * unit_price), 2) AS DECIMAL(31,2)) AS revenue,
+       COUNT(DISTINCT invoice_no) AS orders, COUNT(*) AS lines
+FROM clean WHERE invoice_no IS NOT NULL GROUP BY 1
+"""
+
+STREAMING_LAST_PURCHASE_SQL = "WITH " + CLASSIFIED_SQL + """
+SELECT customer_id, MIN(invoice_date) AS first_purchase, MAX(invoice_date) AS last_purchase,
+       COUNT(DISTINCT invoice_no) AS invoices
+FROM clean WHERE invoice_no IS NOT NULL GROUP BY customer_id
+"""

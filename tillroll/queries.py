@@ -645,3 +645,27 @@ def approx_rfm_quintiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return ap.approx_top_products(_star(spark, base_dir).invoice_items)
+
+
+# --- streaming ------------------------------------------------------------------
+
+def _run_landing(spark: SparkSession, base_dir: str, output_dir: str | None):
+    from tillroll.streaming.landing import run_until_caught_up
+
+    root = output_dir or work_dir(spark, "landing")
+    return run_until_caught_up(spark, base_dir, root, pattern="raw_lines*.parquet")
+
+
+def streaming_ingest(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the landed lines into the clean line table (and quarantine); returns the clean lines."""
+    return _run_landing(spark, base_dir, output_dir).clean_lines(spark)
+
+
+def streaming_daily_revenue(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the landed lines and keep daily revenue, orders and lines; returns the totals after all files."""
+    return _run_landing(spark, base_dir, output_dir).daily_totals(spark)
+
+
+def streaming_last_purchase(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the landed lines and keep each customer's first and last purchase and order count."""
+    return _run_landing(spark, base_dir, output_dir).customer_purchases(spark)

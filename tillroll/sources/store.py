@@ -19,6 +19,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("tables", T.ArrayType(T.StringType())),
+    T.StructField("tag", T.LongType()),
 ])
 
 
@@ -31,11 +32,22 @@ class TableStore:
     def commit_log(self) -> str:
         return f"{self.root}/_commits"
 
-    def latest_version(self) -> int | None:
+    def _log(self):
         try:
-            row = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commit_log).agg({"version": "max"}).first()
+            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commit_log)
         except AnalysisException:
             return None
+
+    def latest_version(self, before_tag: int | None = None) -> int | None:
+        """Latest committed version; with ``before_tag``, the latest one committed under a smaller tag."""
+        from pyspark.sql import functions as F
+
+        log = self._log()
+        if log is None:
+            return None
+        if before_tag is not None:
+            log = log.where(F.col("tag") < before_tag)
+        row = log.agg(F.max("version")).first()
         return row[0] if row and row[0] is not None else None
 
     def path(self, name: str, version: int) -> str:
@@ -47,12 +59,13 @@ class TableStore:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.parquet(self.path(name, v))
 
-    def commit(self, tables: dict[str, DataFrame]) -> int:
-        """Write every table into the next version folder, then record the commit."""
+    def commit(self, tables: dict[str, DataFrame], tag: int | None = None) -> int:
+        """Write every table into the next version folder, then record the commit (optionally tagged,
+        for example with a stream batch id)."""
         version = (self.latest_version() or 0) + 1
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(self.path(name, version))
         entry = self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc), sorted(tables))], _COMMIT_SCHEMA)
+            [(version, dt.datetime.now(dt.timezone.utc), sorted(tables), tag)], _COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.commit_log)
         return version
