@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.session import ensure_checkpoint_dir
+from tillroll.session import ensure_checkpoint_dir, ship_package
 
 _LOCAL_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the in-partition record number in its low 33 bits
 
@@ -92,6 +92,7 @@ def running_totals(df: DataFrame, order_cols, value_cols: list[str], prefix: str
 
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
+    ship_package(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _sort_cols(order_cols)
     ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)

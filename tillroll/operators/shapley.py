@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import ship_package
+
 
 def load_tree_table(spark: SparkSession, model_path: str):
     """Read a saved Spark tree-ensemble model's node and tree-weight tables into NumPy arrays."""
@@ -89,6 +91,7 @@ def shapley_values(trees, x: np.ndarray, n_features: int, output_scale: float =
 
 def attribute(df: DataFrame, trees, features: list[str], key: str, output_scale: float = 1.0) -> DataFrame:
     """Per row: key, one attribution column per feature, ``base_value`` and ``output``."""
+    ship_package(df.sparkSession)
     schema = f"{key} bigint, " + ", ".join(f"`{f}` double" for f in features) + ", base_value double, output double"
     bc = df.sparkSession.sparkContext.broadcast(trees)
 

@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import ship_package
+
 
 def _reduce(counts: pd.Series, k: int) -> pd.Series:
     """Keep at most k counters: subtract the (k+1)-th largest value and drop what falls to zero or below."""
@@ -30,6 +32,7 @@ def heavy_hitters(df: DataFrame, item: str, weight: str, k: int) -> DataFrame:
     shuffle of at most k rows per task, then a final reduction of the merged
     counters (a top-(k+1) selection).
     """
+    ship_package(df.sparkSession)
     key_type = dict(df.dtypes)[item]
 
     def summarize(batches):
