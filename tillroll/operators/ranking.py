@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,3 +121,17 @@ def running_totals(df: DataFrame, order_cols, value_cols: list[str], prefix: str
             yield pd.DataFrame(pdf)
 
     return ranged.mapInPandas(cumulate, out_schema).drop("_pid")
+
+
+def rank_by_counts(df: DataFrame, value_col: str, name: str = "rank") -> DataFrame:
+    """SQL ``RANK`` by ``value_col`` ascending for a column with few distinct values (days, counts).
+
+    Rows are counted per distinct value, ranks come from a running count over
+    that small table, and the ranks are joined back (broadcast when small, as
+    decided at run time).  Use :func:`min_rank` when distinct values can be
+    as many as rows.
+    """
+    per_value = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = per_value.select(value_col, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).alias(name))
+    return df.join(ranks, value_col, "inner")

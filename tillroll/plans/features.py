@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import week_start
 from tillroll.functions.numbers import line_revenue, money, round_half_even
-from tillroll.operators.ranking import global_positions, min_rank, quantile_bin
+from tillroll.operators.ranking import global_positions, quantile_bin, rank_by_counts
 from tillroll.plans.sales import invoice_totals, snapshot_date
 
 CHURN_DAYS = 90
@@ -159,7 +159,8 @@ def rfm_scores(base: DataFrame, q: int = 5) -> DataFrame:
     """
     n = base.count()
     slim = base.select("customer_id", "recency", "frequency", "monetary")
-    r = min_rank(slim.select("customer_id", "recency"), "recency", "customer_id", "r_rank")
+    # Recency counts whole days, so its distinct values are bounded by the calendar span of the history.
+    r = rank_by_counts(slim.select("customer_id", "recency"), "recency", "r_rank")
     f = global_positions(slim.select("customer_id", "frequency"), ["frequency", "customer_id"], "f_pos")
     m = global_positions(slim.select("customer_id", "monetary"), ["monetary", "customer_id"], "m_pos")
     nn = F.lit(n)

@@ -317,8 +317,10 @@ def late_line_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _stand_in_scores(spark: SparkSession, base_dir: str, column: str = "frequency") -> DataFrame:
     """Every customer's churn label with the fixed stand-in score 1 / (1 + column)."""
-    f = customer_feature_table(spark, base_dir)
-    return f.select("customer_id", "churned", (F.lit(1.0) / (F.lit(1.0) + F.col(column))).alias("score"))
+    s = _star(spark, base_dir)
+    base = feat.customer_base(s.invoice_items, s.invoices)
+    return base.select("customer_id", (F.col("recency") >= feat.CHURN_DAYS).cast("int").alias("churned"),
+                       (F.lit(1.0) / (F.lit(1.0) + F.col(column))).alias("score"))
 
 
 def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
