@@ -33,11 +33,17 @@ CLEAN_COLUMNS = ["source_file", "line_no", "invoice_no", "stock_code", "descript
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no): redelivered copies of a line are identical, so any copy is kept.
+    """One row per landed line: redelivered copies of a (source_file, line_no) carry the same text, so
+    grouping on the line's content keeps one copy (the earliest landing).
 
-    Partial aggregation drops copies map-side before the shuffle.
+    Every grouping key is a plain column and the only buffer is a timestamp, so
+    this plans as a hash aggregate that drops copies map-side before the
+    shuffle (a ``first()`` over text columns would force a sort-based
+    aggregate over every landed line).
     """
-    return raw.dropDuplicates(["source_file", "line_no"])
+    return (raw.groupBy("source_file", "line_no", *RAW_TEXT_FIELDS)
+            .agg(F.min("landed_at").alias("landed_at"))
+            .select("source_file", "line_no", "landed_at", *RAW_TEXT_FIELDS))
 
 
 def classify(lines: DataFrame) -> DataFrame:
