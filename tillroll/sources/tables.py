@@ -23,26 +23,44 @@ def read_raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_LINES).parquet(table_path(base_dir, "raw_lines"))
 
 
-def read_raw_csv(spark: SparkSession, path: str | list[str], source_file_col: bool = True) -> DataFrame:
-    """Landed export CSV files in ISO-8859-1 with a header row, every field read as text.
+# Export header spellings that differ from the landed-line field names after normalising.
+HEADER_ALIASES = {"invoice_no": "invoice", "stock_code": "stockcode", "invoice_date": "invoicedate",
+                  "unit_price": "price"}
 
-    Doubled quotes inside quoted fields are unescaped (``escape='"'``).  The
-    file name and the 1-based data line number within the file are attached so
-    the lines keep their source order.
+
+def normalize_header(name: str) -> str:
+    """Strip, lower-case and turn spaces into underscores: ``"Customer ID"`` becomes ``customer_id``."""
+    key = name.strip().lower().replace(" ", "_")
+    return HEADER_ALIASES.get(key, key)
+
+
+def read_raw_csv(spark: SparkSession, path) -> DataFrame:
+    """Landed export CSV files (ISO-8859-1, header row) as landed lines with every field as text.
+
+    Doubled quotes inside quoted fields are unescaped; header names are
+    normalised.  Each line gets its file name, its 1-based data line number
+    within the file (exact even when a large file is split across tasks: rows
+    are numbered by file, split offset and position in the split), and the
+    file's modification time as ``landed_at``.
     """
     from pyspark.sql import functions as F
-    from pyspark.sql import types as T
 
-    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in schemas.RAW_TEXT_FIELDS])
-    df = (spark.read.schema(text_schema)
-          .options(header=True, encoding="ISO-8859-1", escape='"', multiLine=False, enforceSchema=False)
+    from tillroll.operators.ranking import positions_within
+
+    df = (spark.read.options(header=True, encoding="ISO-8859-1", escape='"', inferSchema=False, mode="PERMISSIVE")
           .csv(path))
-    if source_file_col:
-        df = df.withColumn("source_file", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
-        df = df.withColumn("landed_at", F.col("_metadata.file_modification_time"))
-        # Files are read whole by one task each, so the scan position orders the lines of a file.
-        df = df.withColumn("_row", F.monotonically_increasing_id())
-    return df
+    df = df.toDF(*[normalize_header(c) for c in df.columns])
+    missing = [c for c in schemas.RAW_TEXT_FIELDS if c not in df.columns]
+    for c in missing:
+        df = df.withColumn(c, F.lit(None).cast("string"))
+    placed = df.select(*schemas.RAW_TEXT_FIELDS,
+                       F.col("_metadata.file_path").alias("_path"),
+                       F.col("_metadata.file_block_start").alias("_block"),
+                       F.col("_metadata.file_modification_time").alias("landed_at"),
+                       F.monotonically_increasing_id().alias("_seq"))
+    numbered = positions_within(placed, "_path", ["_block", "_seq"], "line_no")
+    return numbered.select(F.element_at(F.split("_path", "/"), -1).alias("source_file"),
+                           F.col("line_no").cast("bigint"), "landed_at", *schemas.RAW_TEXT_FIELDS)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
