@@ -433,7 +433,14 @@ def train_churn_models(spark: SparkSession, base_dir: str, output_dir: str | Non
     logistic = ch.fit_logistic(scaled.where(F.col("split") == "train"))
     ch.save_logistic(logistic, stats, f"{out}/logistic")
     rows = feats.join(split.select("customer_id", "split"), "customer_id")
-    boosted = ch.fit_boosted(rows.where(F.col("split") == "train"))
+    from concurrent.futures import ThreadPoolExecutor
+
+    # The hold-out fit and the cross-validation fits are independent; run them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        boosted_future = pool.submit(ch.fit_boosted, rows.where(F.col("split") == "train"))
+        cv_future = pool.submit(ch.cross_validate, feats, k)
+        boosted = boosted_future.result()
+        cv_folds = cv_future.result()
     ch.save_boosted(boosted, f"{out}/boosted")
     scores = (ch.score(logistic, scaled.where(F.col("split") == "test")).withColumn("model", F.lit("logistic"))
               .unionByName(ch.score(boosted, rows.where(F.col("split") == "test")).withColumn("model", F.lit("boosted"))))
@@ -441,7 +448,7 @@ def train_churn_models(spark: SparkSession, base_dir: str, output_dir: str | Non
     scores.write.mode("overwrite").parquet(f"{out}/test_scores")
     for m in ("logistic", "boosted"):
         ev.roc_curve(scores.where(F.col("model") == m)).write.mode("overwrite").parquet(f"{out}/roc_{m}")
-    cv = ch.cross_validate(feats, k).agg(F.avg("auc").alias("cv_auc_mean"), F.stddev_pop("auc").alias("cv_auc_std"))
+    cv = cv_folds.agg(F.avg("auc").alias("cv_auc_mean"), F.stddev_pop("auc").alias("cv_auc_std"))
     counts = split.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
                        F.count_if(F.col("split") == "test").alias("test_rows"))
     rows_out = []
@@ -595,7 +602,12 @@ def lag_regressor_forecast(spark: SparkSession, base_dir: str, output_dir: str |
 
 
 def forecast_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, _, path = _lag_model(spark, base_dir)
+    """Gain shares of the saved lag model for these tables (fitted and saved first if there is none)."""
+    path = model_dir(spark, base_dir, "lag_regressor")
+    try:
+        PipelineModel.load(f"{path}/model")
+    except Exception:
+        _lag_model(spark, base_dir)
     return fc.gain_importance(spark, f"{path}/trees")
 
 
