@@ -46,7 +46,7 @@ def test_heavy_hitters_bounds(spark):
             assert c in est
 
 
-def test_top_products_contract(spark, sf001):
+def test_top_products_bounds(spark, sf001):
     items = q._star(spark, sf001).invoice_items
     total = items.agg(F.sum("quantity")).first()[0]
     exact = {r.stock_code: r.s for r in items.groupBy("stock_code").agg(F.sum("quantity").alias("s")).collect()}

@@ -53,7 +53,7 @@ def _raw(spark, rows):
 
 
 def test_edge_lines(spark):
-    # Hand-made export lines covering each cleaning rule.
+    # Export lines made up for the test, one or more per cleaning rule.
     rows = [
         ("f", 1, "100", "A1", ' x "y", z ', "3", "2024-01-01 10:00:00", "0.001", "13085.0", "\tUnited Kingdom "),
         ("f", 2, "C100", "A1", "d", "1", "2024-01-01 10:00:00", "1.00", "13085.0", "UK"),

@@ -72,3 +72,18 @@ def test_cohort_m0_equals_new_customers(spark, sf001):
     m0 = {r.cohort_month: r.m0 for r in q.cohort_retention(spark, sf001).collect()}
     new = {r.month: r.new_customers for r in q.new_vs_returning(spark, sf001).collect() if r.new_customers}
     assert m0 == new
+
+
+@pytest.mark.parametrize("query,sql", [(q.behaviour_features, fe.BEHAVIOUR_FEATURES_SQL),
+                                       (q.customer_feature_table, fe.CUSTOMER_FEATURES_SQL),
+                                       (q.late_line_report, None)],
+                         ids=["behaviour_features", "customer_features", "late_line_report"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, query, sql):
+    from tillroll.plans import ingest as ing
+    sql = sql or ing.LATE_LINE_REPORT_SQL
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = query(spark, sf001).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same(got, duckdb_frame(sf001, sql))

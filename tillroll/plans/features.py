@@ -39,8 +39,12 @@ def half_even_sql(expr: str, places: int) -> str:
             f" / {10 ** places}.0)")
 
 
-def _epoch_seconds(ts):
-    return F.unix_seconds(ts.cast("timestamp"))
+def _elapsed_seconds(start, end):
+    """Seconds from ``start`` to ``end`` (timestamps without zone), independent of the session time zone."""
+    def second_of_day(ts):
+        return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    return (F.datediff(F.to_date(end), F.to_date(start)).cast("bigint") * 86400
+            + second_of_day(end) - second_of_day(start))
 
 
 def customer_base(items: DataFrame, invoices: DataFrame, snapshot: dt.date | None = None) -> DataFrame:
@@ -91,7 +95,7 @@ WHERE i.customer_id IS NOT NULL GROUP BY i.customer_id
 
 def behaviour_features(base: DataFrame) -> DataFrame:
     """Lifespan in whole elapsed days, average order value, purchase rate and revenue per product."""
-    lifespan = F.floor((_epoch_seconds(F.col("last_purchase")) - _epoch_seconds(F.col("first_purchase"))) / 86400).cast("int")
+    lifespan = F.floor(_elapsed_seconds(F.col("first_purchase"), F.col("last_purchase")) / 86400).cast("int")
     return (base.withColumn("lifespan_days", lifespan)
             .select("customer_id", "lifespan_days",
                     round_half_even(F.col("monetary") / F.col("frequency"), 2).alias("avg_order_value"),

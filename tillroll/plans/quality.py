@@ -97,8 +97,10 @@ def conflicting_attributes(clean: DataFrame) -> DataFrame:
 def late_line_report(clean: DataFrame, late_after_days: int = 2) -> DataFrame:
     """Per landing date (UTC): clean lines landed, lines landing more than ``late_after_days`` after their
     invoice date, and the largest lag in days."""
-    lag = F.datediff(F.to_date("landed_at"), F.to_date("invoice_date"))
-    return (clean.select(F.to_date("landed_at").alias("landed_day"), lag.alias("lag"))
+    # The UTC calendar date of the landing instant, whatever the session time zone.
+    landed_day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("landed_at") / 86400).cast("int"))
+    lag = F.datediff(landed_day, F.to_date("invoice_date"))
+    return (clean.select(landed_day.alias("landed_day"), lag.alias("lag"))
             .groupBy("landed_day")
             .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("lag") > late_after_days).alias("late_lines"),
                  F.max("lag").cast("int").alias("max_lag_days")))
