@@ -54,17 +54,23 @@ class LandingProcessor:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        classified = classify(distinct_lines(batch))
-        files = classified.select("source_file").distinct()
+        classified = classify(distinct_lines(batch)).checkpoint(eager=True)
+        files = classified.select("source_file").distinct().checkpoint(eager=True)
+        # Only files that landed in an earlier batch (redeliveries) need a line-level check; the record of
+        # landed files holds one row per file, so a batch of new files skips the history entirely.
+        earlier_files = self._earlier(spark, "files", batch_id)
+        again = files.join(earlier_files, "source_file", "left_semi") if earlier_files is not None else None
         seen = None
-        for name in ("clean", "quarantine"):
-            prev = self._earlier(spark, name, batch_id)
-            if prev is not None:
-                keys = prev.select("source_file", "line_no").join(files, "source_file", "left_semi")
-                seen = keys if seen is None else seen.unionByName(keys)
+        if again is not None and again.take(1):
+            for name in ("clean", "quarantine"):
+                prev = self._earlier(spark, name, batch_id)
+                if prev is not None:
+                    keys = prev.select("source_file", "line_no").join(F.broadcast(again), "source_file", "left_semi")
+                    seen = keys if seen is None else seen.unionByName(keys)
         new = classified.join(seen, ["source_file", "line_no"], "left_anti") if seen is not None else classified
         new = new.checkpoint(eager=True)
         clean = clean_from(new)
+        self._write(files, "files", batch_id)
         self._write(clean, "clean", batch_id)
         self._write(quarantine_from(new), "quarantine", batch_id)
         lines = clean.where(F.col("invoice_no").isNotNull())
