@@ -17,11 +17,15 @@ def present(c: Column) -> Column:
     return F.when(~is_missing(c), c)
 
 
+# White space removed from the ends of text fields: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def strip_spaces_tabs(c: Column) -> Column:
     """Remove leading and trailing spaces and tabs only; inner text, case and Unicode stay."""
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    return F.btrim(c, F.lit(" \t"))
 
 
 def strip_whitespace(c: Column) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (the characters of ``WHITESPACE``)."""
+    return F.btrim(c, F.lit(WHITESPACE))

@@ -50,22 +50,30 @@ def classify(lines: DataFrame) -> DataFrame:
     """Parse every line and attach ``reason``: the first broken rule, or null for a clean line.
 
     Keeps the landed text fields, the source-order columns and the parsed
-    clean values side by side.
+    clean values side by side.  Each text field is parsed once in a first
+    projection and the rules read the parsed columns, so no regular
+    expression or cast runs twice per line.
     """
-    cust_num = number_text(F.col("customer_id")).try_cast("double")
-    cust = cust_num.try_cast("bigint")
-    qty_num = number_text(F.col("quantity")).try_cast("double")
-    qty = qty_num.try_cast("int")
-    price_txt = number_text(F.col("price"))
-    price_num = price_txt.try_cast("double")
-    price = price_txt.try_cast("decimal(10,2)")
     date_txt = F.col("invoicedate")
-    inv_date = F.when(date_txt.rlike(INVOICE_TIME_PATTERN), date_txt.try_cast("timestamp_ntz"))
-    reason = (F.when(cust.isNull(), F.lit("missing_customer"))
+    parsed = lines.select(
+        "source_file", "line_no", "landed_at", *RAW_TEXT_FIELDS,
+        number_text(F.col("customer_id")).alias("_cust_txt"),
+        number_text(F.col("quantity")).alias("_qty_txt"),
+        number_text(F.col("price")).alias("_price_txt"),
+        F.when(date_txt.rlike(INVOICE_TIME_PATTERN), date_txt.try_cast("timestamp_ntz")).alias("invoice_date"))
+    typed = parsed.select(
+        "*",
+        F.col("_cust_txt").try_cast("double").try_cast("bigint").alias("clean_customer_id"),
+        F.col("_qty_txt").try_cast("double").alias("_qty_num"),
+        F.col("_price_txt").try_cast("double").alias("_price_num"),
+        F.col("_price_txt").try_cast("decimal(10,2)").alias("unit_price"))
+    qty = F.col("_qty_num").try_cast("int")
+    reason = (F.when(F.col("clean_customer_id").isNull(), F.lit("missing_customer"))
               .when(F.coalesce(F.col("invoice").startswith("C"), F.lit(False)), F.lit("cancelled"))
-              .when(qty.isNull() | price.isNull() | ~(qty_num > 0) | ~(price_num > 0), F.lit("bad_quantity_or_price"))
-              .when(inv_date.isNull(), F.lit("bad_date")))
-    return lines.select(
+              .when(qty.isNull() | F.col("unit_price").isNull() | ~(F.col("_qty_num") > 0) | ~(F.col("_price_num") > 0),
+                    F.lit("bad_quantity_or_price"))
+              .when(F.col("invoice_date").isNull(), F.lit("bad_date")))
+    return typed.select(
         "source_file", "line_no", "landed_at", *RAW_TEXT_FIELDS,
         reason.alias("reason"),
         present(F.col("invoice")).alias("invoice_no"),
@@ -73,9 +81,7 @@ def classify(lines: DataFrame) -> DataFrame:
         F.when(is_missing(F.col("description")), F.lit(UNKNOWN_DESCRIPTION))
          .otherwise(strip_spaces_tabs(F.col("description"))).alias("clean_description"),
         qty.alias("clean_quantity"),
-        inv_date.alias("invoice_date"),
-        price.alias("unit_price"),
-        cust.alias("clean_customer_id"),
+        "invoice_date", "unit_price", "clean_customer_id",
         strip_whitespace(present(F.col("country"))).alias("clean_country"),
     )
 

@@ -78,8 +78,12 @@ def incremental_load(star: dict[str, DataFrame], raw: DataFrame, store: TableSto
 _MISSING = "({c} IS NULL OR {c} = '' OR {c} IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A'))"
 
 
+# The white space trimmed from text field ends: space, tab, line feed, carriage return, form feed, vertical tab.
+_WS = "(' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
+
+
 def _num(c: str) -> str:
-    t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    t = f"trim({c}, {_WS})"
     return (f"(CASE WHEN NOT {_MISSING.format(c=c)} AND regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')"
             f" THEN {t} END)")
 
@@ -105,9 +109,9 @@ c AS (
     CASE WHEN {_MISSING.format(c='invoice')} THEN NULL ELSE invoice END AS invoice_no,
     CASE WHEN {_MISSING.format(c='stockcode')} THEN NULL ELSE stockcode END AS stock_code,
     CASE WHEN {_MISSING.format(c='description')} THEN 'Unknown'
-         ELSE regexp_replace(description, '^[ \\t]+|[ \\t]+$', '', 'g') END AS clean_description,
+         ELSE trim(description, ' ' || chr(9)) END AS clean_description,
     CASE WHEN {_MISSING.format(c='country')} THEN NULL
-         ELSE regexp_replace(country, '^\\s+|\\s+$', '', 'g') END AS clean_country
+         ELSE trim(country, {_WS}) END AS clean_country
   FROM p),
 clean AS (
   SELECT source_file, line_no, landed_at, invoice_no, stock_code, clean_description AS description, q_int AS quantity,
