@@ -67,12 +67,14 @@ def test_boosted_model_laws(spark, sf001, tmp_path):
     assert {r.customer_id for r in rows} == test_ids and len(rows) == len(test_ids)
     assert all(0.0 <= r.probability <= 1.0 for r in rows)
     assert ev.auc_value(scored.withColumnRenamed("probability", "score")) > 0.5
-    model = ch.load_boosted(str(tmp_path / "m"))
+    from tillroll.sources.store import RunLog
+    saved = RunLog(spark, str(tmp_path / "m")).latest()
+    model = ch.load_boosted(saved)
     feats = q.customer_feature_table(spark, sf001)
     again = {r.customer_id: r.probability for r in ch.score(model, feats).collect()}
     assert all(abs(again[r.customer_id] - r.probability) < 1e-12 for r in rows)
     # Shapley attributions plus the base value equal the model's log-odds for each row.
-    per_row, summary = ch.feature_attribution(spark, str(tmp_path / "m" / "trees"), feats)
+    per_row, summary = ch.feature_attribution(spark, f"{saved}/trees", feats)
     margins = model.transform(feats).select("customer_id", (2 * vector_to_array("rawPrediction")[1]).alias("logodds"))
     joined = per_row.join(margins, "customer_id").select(
         "logodds", "output", (F.col("base_value") + sum(F.col(f"`{c}`") for c in ch.CHURN_FEATURES)).alias("total"))
@@ -103,7 +105,8 @@ def test_logistic_fit_solves_the_penalised_objective(spark, sf001, tmp_path):
     model = ch.fit_logistic(scaled.join(split.select("customer_id", "churned"), "customer_id").where("split = 'train'"))
     lr = model.stages[-1]
     assert abs(lr.intercept - w[0]) < 1e-4 and np.allclose(lr.coefficients.toArray(), w[1:], atol=1e-4)
-    scaler = spark.read.parquet(str(tmp_path / "lr" / "scaler")).collect()
+    from tillroll.sources.store import RunLog
+    scaler = spark.read.parquet(RunLog(spark, str(tmp_path / "lr")).latest() + "/scaler").collect()
     assert sorted(r.feature for r in scaler) == sorted(ch.CHURN_FEATURES)
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ from tillroll.plans import quality as qa
 from tillroll.plans import reports as rep
 from tillroll.plans import segments as seg
 from tillroll.session import model_dir, work_dir
-from tillroll.sources.store import TableStore
+from tillroll.sources.store import RunLog, TableStore
 from tillroll.sources.tables import Star, read_raw_lines, write_csv
 
 log = logging.getLogger("tillroll")
@@ -36,6 +35,21 @@ def _star(spark: SparkSession, base_dir: str) -> Star:
     return Star.load(spark, base_dir)
 
 
+def _run_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """A new folder for one run's outputs: under ``output_dir`` when given, else a fresh work folder."""
+    return RunLog(spark, output_dir).new_folder() if output_dir else work_dir(spark, name)
+
+
+def _finish(spark: SparkSession, output_dir: str | None, folder: str) -> None:
+    if output_dir:
+        RunLog(spark, output_dir).finish(folder)
+
+
+def _model_runs(spark: SparkSession, base_dir: str, name: str, output_dir: str | None = None) -> RunLog:
+    """Saved runs of one model for the tables under ``base_dir`` (or under ``output_dir``)."""
+    return RunLog(spark, output_dir or model_dir(spark, base_dir, name))
+
+
 # --- reports ---------------------------------------------------------------
 
 def monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,8 +190,9 @@ def customer_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_features(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """The feature job: build the customer table, write it as header CSV for the models, log class and segment shares."""
     table = customer_feature_table(spark, base_dir).checkpoint(eager=True)
-    target = output_dir or work_dir(spark, "customer_features")
+    target = _run_folder(spark, output_dir, "customer_features")
     write_csv(table, target)
+    _finish(spark, output_dir, target)
     for row in feat.churn_summary(table).collect():
         log.info("churned %s (%.1f%%), active %s (%.1f%%)", row.churned, row.churned_pct, row.active, row.active_pct)
     for row in feat.segment_distribution(table.select("customer_id", "segment")).collect():
@@ -204,7 +219,9 @@ def weekly_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def weekly_features(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """The weekly job: build the weekly feature table and write it as header CSV for the forecasters."""
     table = weekly_feature_table(spark, base_dir).checkpoint(eager=True)
-    write_csv(table, output_dir or work_dir(spark, "weekly_features"))
+    target = _run_folder(spark, output_dir, "weekly_features")
+    write_csv(table, target)
+    _finish(spark, output_dir, target)
     return table
 
 
@@ -374,7 +391,10 @@ def fit_churn_logistic(spark: SparkSession, base_dir: str, output_dir: str | Non
     scaled, stats = ch.standardized(feats, split)
     scaled = scaled.join(split.select("customer_id", "churned"), "customer_id")
     model = ch.fit_logistic(scaled.where(F.col("split") == "train"))
-    ch.save_logistic(model, stats, output_dir or model_dir(spark, base_dir, "churn_logistic"))
+    runs = _model_runs(spark, base_dir, "churn_logistic", output_dir)
+    folder = runs.new_folder()
+    ch.save_logistic(model, stats, folder)
+    runs.finish(folder)
     return ch.score(model, scaled.where(F.col("split") == "test"))
 
 
@@ -382,8 +402,10 @@ def _fit_and_save_boosted(spark: SparkSession, base_dir: str, output_dir: str |
     feats, split = _features_and_split(spark, base_dir)
     rows = feats.join(split.select("customer_id", "split"), "customer_id")
     model = ch.fit_boosted(rows.where(F.col("split") == "train"))
-    path = output_dir or model_dir(spark, base_dir, "churn_boosted")
+    runs = _model_runs(spark, base_dir, "churn_boosted", output_dir)
+    path = runs.new_folder()
     ch.save_boosted(model, path)
+    runs.finish(path)
     return model, rows, path
 
 
@@ -400,11 +422,9 @@ def churn_cross_validation(spark: SparkSession, base_dir: str, k: int = 5) -> Da
 
 def _boosted_model_path(spark: SparkSession, base_dir: str) -> str:
     """The saved boosted model for these tables, fitting and saving it first if none exists."""
-    path = model_dir(spark, base_dir, "churn_boosted")
-    try:
-        PipelineModel.load(f"{path}/model")
-    except Exception:
-        _fit_and_save_boosted(spark, base_dir)
+    path = _model_runs(spark, base_dir, "churn_boosted").latest()
+    if path is None:
+        path = _fit_and_save_boosted(spark, base_dir)[2]
     return path
 
 
@@ -426,7 +446,7 @@ def score_churn(spark: SparkSession, base_dir: str) -> DataFrame:
 def train_churn_models(spark: SparkSession, base_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
     """The churn job: split, scale, fit both models, evaluate on the hold-out, cross-validate the boosted
     model, save models, test scores and ROC points."""
-    out = output_dir or work_dir(spark, "churn")
+    out = _run_folder(spark, output_dir, "churn")
     feats, split = _features_and_split(spark, base_dir)
     scaled, stats = ch.standardized(feats, split)
     scaled = scaled.join(split.select("customer_id", "churned"), "customer_id")
@@ -445,9 +465,9 @@ def train_churn_models(spark: SparkSession, base_dir: str, output_dir: str | Non
     scores = (ch.score(logistic, scaled.where(F.col("split") == "test")).withColumn("model", F.lit("logistic"))
               .unionByName(ch.score(boosted, rows.where(F.col("split") == "test")).withColumn("model", F.lit("boosted"))))
     scores = scores.withColumnRenamed("probability", "score").checkpoint(eager=True)
-    scores.write.mode("overwrite").parquet(f"{out}/test_scores")
+    scores.write.parquet(f"{out}/test_scores")
     for m in ("logistic", "boosted"):
-        ev.roc_curve(scores.where(F.col("model") == m)).write.mode("overwrite").parquet(f"{out}/roc_{m}")
+        ev.roc_curve(scores.where(F.col("model") == m)).write.parquet(f"{out}/roc_{m}")
     cv = cv_folds.agg(F.avg("auc").alias("cv_auc_mean"), F.stddev_pop("auc").alias("cv_auc_std"))
     counts = split.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
                        F.count_if(F.col("split") == "test").alias("test_rows"))
@@ -460,6 +480,7 @@ def train_churn_models(spark: SparkSession, base_dir: str, output_dir: str | Non
         else:
             part = part.withColumn("cv_auc_mean", F.lit(None).cast("double")).withColumn("cv_auc_std", F.lit(None).cast("double"))
         rows_out.append(part.select(F.lit(m).alias("model"), "train_rows", "test_rows", "test_auc", "cv_auc_mean", "cv_auc_std"))
+    _finish(spark, output_dir, out)
     return rows_out[0].unionByName(rows_out[1])
 
 
@@ -515,7 +536,10 @@ def _fitted_segments(spark: SparkSession, base_dir: str, output_dir: str | None
     feats = customer_feature_table(spark, base_dir).checkpoint(eager=True)
     named, model, stats, centers = seg.fit_segments(feats)
     named = named.checkpoint(eager=True)
-    seg.save_segments(spark, output_dir or model_dir(spark, base_dir, "segments"), model, stats, centers, named, feats)
+    runs = _model_runs(spark, base_dir, "segments", output_dir)
+    folder = runs.new_folder()
+    seg.save_segments(spark, folder, model, stats, centers, named, feats)
+    runs.finish(folder)
     return feats, named
 
 
@@ -574,8 +598,10 @@ def _seasonal_trend_test(spark: SparkSession, base_dir: str, output_dir: str | N
     split = holdout_split(spark, base_dir)
     frame = split.select("week_start", "revenue", (F.col("split") == "train").alias("fit"))
     fitted = fc.seasonal_trend(frame).checkpoint(eager=True)
-    target = output_dir or model_dir(spark, base_dir, "seasonal_trend")
-    fitted.select("coefficients").distinct().write.mode("overwrite").parquet(target)
+    runs = _model_runs(spark, base_dir, "seasonal_trend", output_dir)
+    target = runs.new_folder()
+    fitted.select("coefficients").distinct().write.parquet(target)
+    runs.finish(target)
     out = (split.where(F.col("split") == "test").select("week_start", F.col("revenue").alias("actual"))
            .join(fitted.select("week_start", "forecast"), "week_start"))
     return split, out
@@ -589,9 +615,11 @@ def seasonal_trend_forecast(spark: SparkSession, base_dir: str, output_dir: str
 def _lag_model(spark: SparkSession, base_dir: str, output_dir: str | None = None):
     rows = _holdout(spark, base_dir).checkpoint(eager=True)
     model = fc.fit_lag_regressor(rows.where(F.col("split") == "train"))
-    path = output_dir or model_dir(spark, base_dir, "lag_regressor")
-    model.write().overwrite().save(f"{path}/model")
-    model.stages[-1].write().overwrite().save(f"{path}/trees")
+    runs = _model_runs(spark, base_dir, "lag_regressor", output_dir)
+    path = runs.new_folder()
+    model.write().save(f"{path}/model")
+    model.stages[-1].write().save(f"{path}/trees")
+    runs.finish(path)
     return rows, model, path
 
 
@@ -603,24 +631,23 @@ def lag_regressor_forecast(spark: SparkSession, base_dir: str, output_dir: str |
 
 def forecast_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gain shares of the saved lag model for these tables (fitted and saved first if there is none)."""
-    path = model_dir(spark, base_dir, "lag_regressor")
-    try:
-        PipelineModel.load(f"{path}/model")
-    except Exception:
-        _lag_model(spark, base_dir)
+    path = _model_runs(spark, base_dir, "lag_regressor").latest()
+    if path is None:
+        path = _lag_model(spark, base_dir)[2]
     return fc.gain_importance(spark, f"{path}/trees")
 
 
 def train_forecast_models(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """The forecast job: hold out eight weeks, fit both models, score them, pick the better, write the
     actual and forecast per test week."""
-    out = output_dir or work_dir(spark, "forecast")
+    out = _run_folder(spark, output_dir, "forecast")
     split, seasonal = _seasonal_trend_test(spark, base_dir, f"{out}/seasonal_trend")
     rows, model, _ = _lag_model(spark, base_dir, f"{out}/lag_regressor")
     lag = fc.lag_forecast(model, rows.where(F.col("split") == "test"))
     preds = (seasonal.withColumn("model", F.lit("seasonal_trend"))
              .unionByName(lag.withColumn("model", F.lit("lag_regressor")))).checkpoint(eager=True)
-    preds.write.mode("overwrite").parquet(f"{out}/test_forecasts")
+    preds.write.parquet(f"{out}/test_forecasts")
+    _finish(spark, output_dir, out)
     counts = split.agg(F.count_if(F.col("split") == "train").alias("train_weeks"),
                        F.count_if(F.col("split") == "test").alias("test_weeks")).withColumn("_k", F.lit(0))
     scored = fc.compare(preds.select("model", "actual", "forecast"), tie_winner="lag_regressor")
@@ -639,8 +666,10 @@ def country_forecasts(spark: SparkSession, base_dir: str, output_dir: str | None
     eligible = rows.join(big, F.col("country").eqNullSafe(F.col("_c")), "left_semi")
     frame = eligible.select("country", "week_start", "revenue", F.lit(True).alias("fit"))
     fitted = fc.seasonal_trend(frame, keys=("country",), periods=periods).checkpoint(eager=True)
-    target = output_dir or model_dir(spark, base_dir, "country_seasonal_trend")
-    fitted.select("country", "coefficients").dropDuplicates(["country"]).write.mode("overwrite").parquet(target)
+    runs = _model_runs(spark, base_dir, "country_seasonal_trend", output_dir)
+    target = runs.new_folder()
+    fitted.select("country", "coefficients").dropDuplicates(["country"]).write.parquet(target)
+    runs.finish(target)
     last = eligible.groupBy("country").agg(F.max("week_start").alias("_last"))
     return (fitted.alias("f").join(last.alias("l"), F.col("f.country").eqNullSafe(F.col("l.country")))
             .where(F.col("f.week_start") > F.col("l._last"))

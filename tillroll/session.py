@@ -59,8 +59,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's written outputs (tables, models), under the shared checkpoint root.
 
-    Each call gets its own sub-folder, so concurrent or repeated runs never
-    overwrite each other's files unless a job passes an explicit target path.
+    Each call gets its own new sub-folder, so concurrent or repeated runs never
+    touch each other's files; nothing in the library overwrites or deletes a folder.
     """
     root = spark.conf.get("tillroll.output.dir", None)
     if not root:

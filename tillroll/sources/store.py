@@ -1,18 +1,24 @@
-"""A versioned folder of tables with a commit log, so readers see a whole load or none of it.
+"""Write-once folders with append-only logs, so readers see whole results and nothing is overwritten.
 
-Each load writes its tables into a new version folder; only after every table
-is written does it append one row to the ``_commits`` table.  Readers resolve
-the latest committed version.  A load that stops midway leaves an
-uncommitted folder that the next attempt overwrites, so a restart never
-doubles rows and readers never see a half-written star.
+``TableStore`` keeps versions of a set of tables: each commit writes every
+table into a fresh folder and only then appends one row to the ``_commits``
+log; readers resolve the latest committed version through the log.  A commit
+that stops midway leaves an unreferenced folder, and the next attempt writes
+a new one, so a restart never doubles rows and no existing folder is ever
+replaced or deleted.
+
+``RunLog`` does the same for whole job outputs (models, CSV hand-offs): each
+run writes into a fresh sub-folder and records it when done.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMIT_SCHEMA = T.StructType([
@@ -20,9 +26,19 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("tables", T.ArrayType(T.StringType())),
     T.StructField("tag", T.LongType()),
+    T.StructField("folder", T.StringType()),
+])
+
+_RUN_SCHEMA = T.StructType([
+    T.StructField("finished_at", T.TimestampType()),
+    T.StructField("folder", T.StringType()),
 ])
 
 
+def _fresh_name(prefix: str) -> str:
+    return f"{prefix}-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:10]}"
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -40,8 +56,6 @@ class TableStore:
 
     def latest_version(self, before_tag: int | None = None) -> int | None:
         """Latest committed version; with ``before_tag``, the latest one committed under a smaller tag."""
-        from pyspark.sql import functions as F
-
         log = self._log()
         if log is None:
             return None
@@ -50,22 +64,49 @@ class TableStore:
         row = log.agg(F.max("version")).first()
         return row[0] if row and row[0] is not None else None
 
-    def path(self, name: str, version: int) -> str:
-        return f"{self.root}/v{version}/{name}"
+    def _folder(self, version: int) -> str:
+        row = self._log().where(F.col("version") == version).select("folder").first()
+        if row is None:
+            raise FileNotFoundError(f"version {version} is not committed under {self.root}")
+        return row[0]
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         v = version if version is not None else self.latest_version()
         if v is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(self.path(name, v))
+        return self.spark.read.parquet(f"{self.root}/{self._folder(v)}/{name}")
 
     def commit(self, tables: dict[str, DataFrame], tag: int | None = None) -> int:
-        """Write every table into the next version folder, then record the commit (optionally tagged,
-        for example with a stream batch id)."""
+        """Write every table into a new folder, then record the commit (optionally tagged, for example
+        with a stream batch id)."""
         version = (self.latest_version() or 0) + 1
+        folder = _fresh_name(f"v{version}")
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.path(name, version))
+            df.write.mode("errorifexists").parquet(f"{self.root}/{folder}/{name}")
         entry = self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc), sorted(tables), tag)], _COMMIT_SCHEMA)
+            [(version, dt.datetime.now(dt.timezone.utc), sorted(tables), tag, folder)], _COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.commit_log)
         return version
+
+
+class RunLog:
+    """Fresh output folders for repeated runs of one job, and the latest finished one."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def new_folder(self) -> str:
+        return f"{self.root}/{_fresh_name('run')}"
+
+    def finish(self, folder: str) -> None:
+        entry = self.spark.createDataFrame([(dt.datetime.now(dt.timezone.utc), folder)], _RUN_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_runs")
+
+    def latest(self) -> str | None:
+        try:
+            log = self.spark.read.schema(_RUN_SCHEMA).parquet(f"{self.root}/_runs")
+        except AnalysisException:
+            return None
+        row = log.orderBy(F.desc("finished_at"), F.desc("folder")).select("folder").first()
+        return row[0] if row else None

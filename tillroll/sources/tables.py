@@ -63,8 +63,8 @@ def read_raw_csv(spark: SparkSession, path) -> DataFrame:
                            F.col("line_no").cast("bigint"), "landed_at", *schemas.RAW_TEXT_FIELDS)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Write a header CSV hand-off file set (no index column)."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write a header CSV hand-off file set (no index column) into a new folder."""
     df.write.mode(mode).option("header", True).csv(path)
     return path
 

@@ -7,8 +7,10 @@ batch the processor
 * classifies the batch's distinct lines with the batch cleaning rules,
 * drops lines already ingested by an earlier batch (a redelivered file), looking
   only at earlier lines of the same source files,
-* appends clean and rejected lines under ``batch_id=N`` folders (rewritten
-  whole if the batch is retried, so a restart never doubles lines),
+* appends clean and rejected lines under a fresh ``batch_id=N/attempt=...``
+  folder and records the batch in the ``_batches`` log only after every
+  write succeeded; readers take the recorded attempt of each batch, so a
+  retried batch never doubles lines and no folder is rewritten,
 * keeps daily totals and per-customer purchase state as small tables
   committed through a :class:`TableStore`, tagged with the batch id; a retried
   batch starts again from the state committed before it.
@@ -22,38 +24,62 @@ last committed batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.numbers import line_revenue
 from tillroll.operators.cleaning import classify, clean_from, distinct_lines, quarantine_from
-from tillroll.sources.schemas import RAW_LINES
+from tillroll.sources.schemas import CLEAN_LINES, RAW_LINES, RAW_TEXT_FIELDS
 from tillroll.sources.store import TableStore
 
 DAILY_STATE = "daily_totals"
 CUSTOMER_STATE = "customer_purchases"
 
 
+_BATCH_LOG = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+
+
 class LandingProcessor:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self._attempt = None
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _earlier(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
+    def _committed(self, spark: SparkSession, before: int | None = None):
+        """(batch_id, attempt) of recorded batches, the last record per batch winning."""
         try:
-            df = spark.read.parquet(self._path(name))
+            log = spark.read.schema(_BATCH_LOG).parquet(self._path("_batches")).collect()
         except AnalysisException:
-            return None
-        return df.where(F.col("batch_id") < batch_id).drop("batch_id")
+            return []
+        chosen = {}
+        for r in log:
+            chosen[r.batch_id] = r.attempt
+        return sorted((b, a) for b, a in chosen.items() if before is None or b < before)
+
+    def _read(self, spark: SparkSession, name: str, before: int | None = None) -> DataFrame | None:
+        paths = [f"{self._path(name)}/batch_id={b}/attempt={a}" for b, a in self._committed(spark, before)]
+        return spark.read.parquet(*paths) if paths else None
+
+    def _earlier(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
+        return self._read(spark, name, before=batch_id)
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self._path(name)}/batch_id={batch_id}")
+        df.write.parquet(f"{self._path(name)}/batch_id={batch_id}/attempt={self._attempt}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        self._attempt = uuid.uuid4().hex[:12]
+        self._process(spark, batch, batch_id)
+        spark.createDataFrame([(batch_id, self._attempt)], _BATCH_LOG).coalesce(1).write.mode("append") \
+            .parquet(self._path("_batches"))
+
+    def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         classified = classify(distinct_lines(batch)).checkpoint(eager=True)
         files = classified.select("source_file").distinct().checkpoint(eager=True)
         # Only files that landed in an earlier batch (redeliveries) need a line-level check; the record of
@@ -132,10 +158,15 @@ class LandingProcessor:
     # -- results -------------------------------------------------------------
 
     def clean_lines(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self._path("clean")).drop("batch_id", "landed_at")
+        df = self._read(spark, "clean")
+        return (df if df is not None else spark.createDataFrame([], CLEAN_LINES)).drop("landed_at")
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self._path("quarantine")).drop("batch_id")
+        df = self._read(spark, "quarantine")
+        if df is None:
+            df = spark.createDataFrame([], "source_file string, line_no bigint, reason string, " +
+                                       ", ".join(f"{c} string" for c in RAW_TEXT_FIELDS))
+        return df
 
     def daily_totals(self, spark: SparkSession) -> DataFrame:
         d = TableStore(spark, self._path(DAILY_STATE)).read(DAILY_STATE)
