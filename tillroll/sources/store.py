@@ -43,6 +43,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._folders: dict[int, str] = {}
 
     @property
     def commit_log(self) -> str:
@@ -65,10 +66,12 @@ class TableStore:
         return row[0] if row and row[0] is not None else None
 
     def _folder(self, version: int) -> str:
-        row = self._log().where(F.col("version") == version).select("folder").first()
-        if row is None:
-            raise FileNotFoundError(f"version {version} is not committed under {self.root}")
-        return row[0]
+        if version not in self._folders:
+            row = self._log().where(F.col("version") == version).select("folder").first()
+            if row is None:
+                raise FileNotFoundError(f"version {version} is not committed under {self.root}")
+            self._folders[version] = row[0]
+        return self._folders[version]
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         v = version if version is not None else self.latest_version()
@@ -86,6 +89,7 @@ class TableStore:
         entry = self.spark.createDataFrame(
             [(version, dt.datetime.now(dt.timezone.utc), sorted(tables), tag, folder)], _COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.commit_log)
+        self._folders[version] = folder
         return version
 
 
