@@ -51,3 +51,21 @@ def test_csv_hand_off_round_trip(spark, tmp_path):
     write_csv(df, path)
     back = read_csv(spark, path, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_sql_over_registered_star_with_bound_snapshot(spark, sf001):
+    import datetime as dt
+
+    from tillroll import queries as q
+    from tillroll.sources.tables import register_star, run_sql
+
+    register_star(spark, sf001)
+    snap = dt.date(2024, 1, 1)
+    got = run_sql(spark, """
+        SELECT i.customer_id, datediff(:snapshot, to_date(max(i.invoice_date))) AS recency_days
+        FROM invoice_items it JOIN invoices i ON it.invoice_no = i.invoice_no
+        WHERE i.customer_id IS NOT NULL GROUP BY i.customer_id""", snapshot=snap)
+    base = q.rfm_base(spark, sf001)
+    shift = (snap - q._star(spark, sf001).invoices.agg(F.to_date(F.max("invoice_date"))).first()[0]).days - 1
+    expected = {r.customer_id: r.recency_days + shift for r in base.collect()}
+    assert {r.customer_id: r.recency_days for r in got.collect()} == expected

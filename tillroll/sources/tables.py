@@ -90,3 +90,18 @@ class Star:
     def as_dict(self) -> dict[str, DataFrame]:
         return {"customers": self.customers, "products": self.products,
                 "invoices": self.invoices, "invoice_items": self.invoice_items}
+
+
+def register_star(spark: SparkSession, base_dir: str) -> Star:
+    """Declare the four star tables as session views (``customers``, ``products``, ``invoices``,
+    ``invoice_items``) so they can be queried with SQL."""
+    star = Star.load(spark, base_dir)
+    for name, df in star.as_dict().items():
+        df.createOrReplaceTempView(name)
+    return star
+
+
+def run_sql(spark: SparkSession, sql: str, **params) -> DataFrame:
+    """Run SQL over the registered tables with named parameters bound (``:snapshot`` and so on),
+    never formatted into the text."""
+    return spark.sql(sql, args=params or None)
