@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import month_label
 from tillroll.operators.sketches import heavy_hitters
 
-# Relative standard deviation of the distinct-count sketch: 2% error at 99% needs rsd below 2% / 2.58.
-DISTINCT_RSD = 0.005
+# Requested relative standard deviation of the distinct-count sketch.  Spark sizes the sketch at
+# precision ceil(2 log2(1.106 / rsd)) = 15, whose standard error 1.04 / sqrt(2^15) = 0.58% puts a 2% error
+# beyond 3.4 standard errors (probability well under 1%); a smaller rsd doubles the sketch for no gain.
+DISTINCT_RSD = 0.0075
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
