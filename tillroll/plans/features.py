@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import week_start
 from tillroll.functions.numbers import line_revenue, money, round_half_even
-from tillroll.operators.ranking import global_positions, quantile_bin, rank_by_counts
+from tillroll.operators.ranking import positions_within, quantile_bin, rank_by_counts
 from tillroll.plans.sales import invoice_totals, snapshot_date
 
 CHURN_DAYS = 90
@@ -165,8 +165,13 @@ def rfm_scores(base: DataFrame, q: int = 5) -> DataFrame:
     slim = base.select("customer_id", "recency", "frequency", "monetary")
     # Recency counts whole days, so its distinct values are bounded by the calendar span of the history.
     r = rank_by_counts(slim.select("customer_id", "recency"), "recency", "r_rank")
-    f = global_positions(slim.select("customer_id", "frequency"), ["frequency", "customer_id"], "f_pos")
-    m = global_positions(slim.select("customer_id", "monetary"), ["monetary", "customer_id"], "m_pos")
+    # Frequency and monetary positions come from one ranking pass over both metrics stacked together.
+    stacked = (slim.select("customer_id", F.lit("f").alias("metric"), F.col("frequency").cast("double").alias("value"))
+               .unionByName(slim.select("customer_id", F.lit("m").alias("metric"),
+                                        F.col("monetary").cast("double").alias("value"))))
+    ranked = positions_within(stacked, "metric", ["value", "customer_id"], "pos")
+    f = ranked.where(F.col("metric") == "f").select("customer_id", F.col("pos").alias("f_pos"))
+    m = ranked.where(F.col("metric") == "m").select("customer_id", F.col("pos").alias("m_pos"))
     nn = F.lit(n)
     scored = (r.join(f, "customer_id").join(m, "customer_id")
               .select("customer_id",
