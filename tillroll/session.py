@@ -79,15 +79,6 @@ def model_dir(spark: SparkSession, base_dir: str, name: str) -> str:
     return f"{root.rstrip('/')}/{tag}/{name}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so pure-Python helpers can open a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 _SHIPPED: set[int] = set()
 
 
