@@ -5,9 +5,10 @@ order for the whole corpus, rare ones first.  Two similar sets must then share a
 a short prefix, or k of them in a prefix that is k - 1 longer; sets with frequent shingles take longer
 prefixes and ask for more.  Candidates are compared shingle by shingle.
 
-Large groups of similar texts are never compared pair by pair.  First each set meets only the hub of the
+Large groups of similar texts are never compared pair by pair.  First each set meets only the hubs of the
 shingles it shares; what is similar joins one component.  After some such rounds with other hubs, only
-pairs from different components are left to compare, and all of those are.
+pairs from different components are left to compare, and all of those are.  A set meets several hubs, and is
+compared with the one that it shares most with.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import documents, python_tasks, staged
+from tillroll.llm.common import discard, documents, python_tasks, staged
 from tillroll.llm.shingles import shingle_sets
 
 # Similar means: 100 * shared >= PERCENT * all shingles of both.
@@ -31,6 +32,10 @@ COUNTERS = 1 << 18
 # The longest prefix asks for so many shared shingles.
 MOST_SHARED = 4
 HUB_ROUNDS = 2
+# A shingle has so many hubs at most, sets chosen by their hash.
+HUBS = 16
+# The texts of so many sets are found by a broadcast list of their ids, more by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def least_shared(n: np.ndarray) -> np.ndarray:
@@ -78,7 +83,8 @@ def _total_counts(rows: DataFrame) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, counts) -> DataFrame:
-    """The prefix shingles of every text: ``shingle``, ``set``, its size ``n`` and the number ``asks`` of shared ones."""
+    """The prefix shingles of every text: ``shingle``, its place ``at`` in the order, from 1, the ``set``, its size ``n``
+    and the number ``asks`` of shared ones."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = counts.value
@@ -101,10 +107,11 @@ def _prefixes(docs: DataFrame, counts) -> DataFrame:
                 asked.append(asks)
             lengths = [len(p) for p in parts]
             columns = [np.concatenate(parts).view(np.int64) if parts else np.empty(0, np.int64)]
+            columns += [np.concatenate([np.arange(1, n + 1) for n in lengths]) if parts else np.empty(0, np.int64)]
             columns += [np.repeat(np.array(x, np.int64), lengths) for x in (ids, sizes, asked)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["shingle", "set", "n", "asks"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["shingle", "at", "set", "n", "asks"])
 
-    return docs.select("text").mapInArrow(cut, "shingle bigint, set bigint, n bigint, asks bigint")
+    return docs.select("text").mapInArrow(cut, "shingle bigint, at bigint, set bigint, n bigint, asks bigint")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -163,19 +170,16 @@ def near_duplicates(df: DataFrame) -> DataFrame:
     shared = (prefixes.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high"))
               .where(F.col("low") != F.col("high")).select("shingle"))
     members = staged(prefixes.join(shared, "shingle").distinct().withColumn("part", F.col("set")), "shared-shingles")
-    sets = staged(_shingles_of(docs, rows, members), "compared-sets")
     parts = members.select("set", "part").distinct()
 
     for turn in range(HUB_ROUNDS + 1):
-        mixed = (members.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"),
-                                                F.min(F.struct(F.xxhash64(F.lit(turn), "set").alias("turn"), "set", "part", "n")).alias("hub"))
-                 .where(F.col("low") != F.col("high")).select("shingle", "hub"))
+        mixed = (members.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+                 .where(F.col("low") != F.col("high")).select("shingle"))
         left = members.join(mixed, "shingle")
-        if turn < HUB_ROUNDS:
-            pairs = _hub_pairs(left)
-        else:
-            pairs = _all_pairs(left.drop("hub"))
+        pairs = staged(_hub_pairs(left, turn) if turn < HUB_ROUNDS else _all_pairs(left), "candidates")
+        sets = staged(_shingles_of(docs, rows, pairs), "compared-sets")
         links = staged(_similar(pairs, sets), "links")
+        discard(sets)
         if not links.isEmpty():
             between = links
             for side in "ab":
@@ -183,37 +187,57 @@ def near_duplicates(df: DataFrame) -> DataFrame:
             between = between.select(F.col("part_a").alias("a"), F.col("part_b").alias("b")).distinct()
             roots = connected(between).withColumnRenamed("node", "part")
             parts = staged(parts.join(roots, "part", "left").select("set", F.coalesce("root", "part").alias("part")), "parts")
-            members = staged(members.drop("part").join(parts, "set"), "shared-shingles")
+            if turn == HUB_ROUNDS:
+                break
+            before, members = members, staged(members.drop("part").join(parts, "set"), "shared-shingles")
+            discard(before)
 
     placed = rows.join(parts, "set", "left").withColumn("part", F.coalesce("part", "set"))
     smallest = placed.where(F.col("part").isNotNull()).groupBy("part").agg(F.min("doc_id").alias("component"))
     return placed.join(smallest, "part", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _fits(a: str, b: str):
-    """Whether sets of these sizes can be similar at all."""
-    return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
+def _met(pairs: DataFrame) -> DataFrame:
+    """The pairs of sets, from one row for each prefix shingle they share, that can be similar.
+
+    Past the last shared one, the sets share no more than the rest of either.
+    """
+    sizes = ("set_a", "set_b", "n_a", "n_b", "asks_a", "asks_b")
+    needed = F.ceil((F.col("n_a") + F.col("n_b")) * PERCENT / (100 + PERCENT))
+    rest = F.least(F.col("n_a") - F.max("at_a"), F.col("n_b") - F.max("at_b"))
+    return (pairs.where(100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
+            .groupBy(*sizes).agg(F.count("*").alias("together"), rest.alias("rest"))
+            .where((F.col("together") >= F.least("asks_a", "asks_b")) & (F.col("together") + F.col("rest") >= needed)))
+
+
+def _sides(left: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Each shared shingle's sets beside its hubs of other components."""
+    a, b = (df.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("set", "part", "n", "asks", "at")])
+            for df, side in ((hubs, "a"), (left, "b")))
+    return a.join(b, "shingle")
 
 
-def _hub_pairs(left: DataFrame) -> DataFrame:
+def _hub_pairs(left: DataFrame, turn: int) -> DataFrame:
     """Each set with the hub of another component that it shares most prefix shingles with."""
-    met = (left.where((F.col("part") != F.col("hub.part")) & _fits("n", "hub.n"))
-           .groupBy("set", F.col("hub.set").alias("hub")).agg(F.count("*").alias("together")))
-    best = met.groupBy("set").agg(F.max(F.struct("together", "hub")).alias("best"))
-    return best.select(F.col("best.hub").alias("a"), F.col("set").alias("b"))
+    place = F.xxhash64(F.lit(turn), "set")
+    hubs = (left.groupBy("shingle", F.pmod(place, F.lit(HUBS)).alias("slot"))
+            .agg(F.min(F.struct(place.alias("place"), "set", "part", "n", "asks", "at")).alias("hub")).select("shingle", "hub.*"))
+    met = _met(_sides(left, hubs).where(F.col("part_a") != F.col("part_b")))
+    share = F.col("together") / F.greatest("n_a", "n_b")
+    return met.groupBy(F.col("set_b").alias("b")).agg(F.max(F.struct(share.alias("share"), "set_a")).alias("best")).select(F.col("best.set_a").alias("a"), "b")
 
 
 def _all_pairs(left: DataFrame) -> DataFrame:
-    """All pairs of sets from different components that share as many prefix shingles as they ask for."""
-    a, b = (left.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("set", "part", "n", "asks")]) for side in "ab")
-    return (a.join(b, "shingle").where((F.col("part_a") < F.col("part_b")) & _fits("n_a", "n_b"))
-            .groupBy("set_a", "set_b").agg(F.count("*").alias("together"), F.min(F.least("asks_a", "asks_b")).alias("asks"))
-            .where(F.col("together") >= F.col("asks")).select(F.col("set_a").alias("a"), F.col("set_b").alias("b")))
+    """All pairs of sets from different components that can be similar."""
+    return _met(_sides(left, left).where(F.col("part_a") < F.col("part_b"))).select(F.col("set_a").alias("a"), F.col("set_b").alias("b"))
 
 
-def _shingles_of(docs: DataFrame, rows: DataFrame, members: DataFrame) -> DataFrame:
-    """The whole sets that may be compared: ``set`` and ``shingles``, from one document for each set."""
-    one = rows.join(members.select("set").distinct(), "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
+def _shingles_of(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The whole sets of the pairs: ``set`` and ``shingles``, from one document for each set."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    ids = staged(rows.join(needed, "set").groupBy("set").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "compared-ids")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,7 +245,7 @@ def _shingles_of(docs: DataFrame, rows: DataFrame, members: DataFrame) -> DataFr
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], k) for i, k in enumerate((pa.int64(), pa.binary()))],
                                              names=["set", "shingles"])
 
-    return docs.join(one.select("doc_id"), "doc_id").select("text").mapInArrow(whole, "set bigint, shingles binary")
+    return docs.join(ids, "doc_id").select("text").mapInArrow(whole, "set bigint, shingles binary")
 
 
 def document_components(spark: SparkSession, base_dir: str) -> DataFrame:
