@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import documents, order_key
+from tillroll.llm.common import documents, order_key, staged
 
 WINDOW = 3
 # Repeated runs of fewer words stay: greetings, headings and short notices are no copied passages.
@@ -37,9 +39,10 @@ def repeated_runs(df: DataFrame) -> DataFrame:
     a document's repeated windows cover merge into runs.
     """
     windows = _window_rows(df)
-    first = (windows.groupBy("window").agg(F.min(F.struct("key", "line")).alias("first"), F.count("*").alias("n"))
-             .where(F.col("n") > 1).select("window", "first"))
-    later = (windows.join(first, "window").where(F.struct("key", "line") > F.col("first")).select("key", "line").distinct())
+    shared = windows.groupBy("window").count().where(F.col("count") > 1).select("window")
+    repeated = staged(windows.join(shared, "window"), "repeated-windows")
+    first = repeated.groupBy("window").agg(F.min(F.struct("key", "line")).alias("first"))
+    later = repeated.join(first, "window").where(F.struct("key", "line") > F.col("first")).select("key", "line").distinct()
     in_order = Window.partitionBy("key").orderBy("line")
     gap = F.coalesce(F.col("line") - F.lag("line").over(in_order) > WINDOW, F.lit(True))
     return (later.withColumn("opens", gap.cast("int")).withColumn("run", F.sum("opens").over(in_order))
@@ -54,20 +57,37 @@ def remove_repeated_passages(df: DataFrame, least_words: int = LEAST_WORDS) -> D
     ``least_words`` words stay.  Null and short texts come back as they are.  Rows with the same
     ``doc_id`` count as one document.  A column named ``removed`` is replaced; all others are kept.
     """
-    part = lambda a, b: F.array_join(F.slice(F.col("_lines"), a + 1, F.greatest(b - a, F.lit(0))), "")
     rows = df.drop("removed").withColumn("_key", order_key("doc_id"))
     runs = repeated_runs(df).withColumnRenamed("key", "_key").withColumnRenamed("runs", "_runs")
-    joined = rows.join(runs, "_key", "left").withColumn("_lines", F.when(F.col("_runs").isNotNull(), lines_of("text")))
-    passages = F.transform("_runs", lambda r: F.struct(r["first"].alias("first"), (r["last"] + 1).alias("end"),
-                                                       part(r["first"], r["last"] + 1).alias("text")))
+    untouched = F.struct(F.col("text").alias("text"), F.array().cast("array<string>").alias("removed"))
+    cut = F.when(F.col("_runs").isNull(), untouched).otherwise(_once(lines_of("text"), lambda lines: _without(lines, F.col("_runs"), least_words)))
+    # As a generated row, the new text is computed once for all that is later asked of it.
+    joined = rows.join(runs, "_key", "left").withColumn("_cut", F.explode(F.array(cut)))
+    return joined.select(*[F.col("_cut.text") if c == "text" else F.col(c) for c in rows.columns if c != "_key"], "_cut.removed")
+
+
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _without(lines: Column, runs: Column, least_words: int) -> Column:
+    """The text of the lines without the runs that are long enough, and those runs' texts."""
+
+    def between(a: Column, b: Column) -> Column:
+        return F.array_join(F.slice(lines, a + 1, F.greatest(b - a, F.lit(0))), "")
+
+    passages = F.transform(runs, lambda r: F.struct(r["first"].alias("first"), (r["last"] + 1).alias("end"),
+                                                    between(r["first"], r["last"] + 1).alias("text")))
     long = F.filter(passages, lambda p: F.size(F.split(F.trim(p["text"]), r"\s+")) >= least_words)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    kept = F.aggregate("_cuts", start, lambda s, p: F.struct(p["end"].alias("at"), F.concat(s["text"], part(s["at"], p["first"])).alias("text")),
-                       lambda s: F.concat(s["text"], part(s["at"], F.size("_lines"))))
-    cut = joined.withColumn("_cuts", long)
-    return cut.select(*[F.when(F.size("_cuts") > 0, kept).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c)
-                        for c in df.columns if c != "removed"],
-                      F.coalesce(F.transform("_cuts", lambda p: p["text"]), F.array().cast("array<string>")).alias("removed"))
+
+    def kept(cuts: Column) -> Column:
+        ends = F.concat(F.array(F.lit(0)), F.transform(cuts, lambda p: p["end"]))
+        starts = F.concat(F.transform(cuts, lambda p: p["first"]), F.array(F.size(lines)))
+        text = F.array_join(F.zip_with(ends, starts, between), "")
+        return F.struct(text.alias("text"), F.transform(cuts, lambda p: p["text"]).alias("removed"))
+
+    return _once(long, kept)
 
 
 def deduplicated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
