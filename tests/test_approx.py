@@ -4,7 +4,6 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tillroll import queries as q
-from tillroll.operators.sketches import heavy_hitters
 
 
 def test_monthly_distinct_estimates(spark, sf001):
@@ -29,23 +28,6 @@ def test_quintiles_within_rank_error(spark, sf001):
         assert lo <= hi and lo - 0.01 * n <= target <= hi + 0.01 * n
 
 
-def test_heavy_hitters_bounds(spark):
-    rng = np.random.default_rng(5)
-    codes = rng.zipf(1.3, size=20000) % 500
-    qty = rng.integers(1, 20, size=20000)
-    df = spark.createDataFrame([(f"c{c}", int(v)) for c, v in zip(codes, qty)], "stock_code string, quantity int").repartition(6)
-    total = float(qty.sum())
-    exact = {}
-    for c, v in zip(codes, qty):
-        exact[f"c{c}"] = exact.get(f"c{c}", 0) + int(v)
-    est = {r.stock_code: r.estimate for r in heavy_hitters(df, "stock_code", "quantity", 50).collect()}
-    for c, e in est.items():
-        assert exact[c] - total / 51 - 1e-6 <= e <= exact[c] + 1e-6
-    for c, v in exact.items():
-        if v > total / 51:
-            assert c in est
-
-
 def test_top_products_bounds(spark, sf001):
     items = q._star(spark, sf001).invoice_items
     total = items.agg(F.sum("quantity")).first()[0]

@@ -20,13 +20,16 @@ def _score_counts(scored: DataFrame, label: str, score: str) -> DataFrame:
 
 
 def roc_curve(scored: DataFrame, label: str = "churned", score: str = "score") -> DataFrame:
-    """FPR and TPR at every distinct score threshold t (flag score >= t), plus a null-threshold (0, 0) start."""
+    """FPR and TPR at every distinct score threshold t (flag score >= t), plus a null-threshold (0, 0) start.
+
+    The rate of a class without rows is null past the start.
+    """
     counts = _score_counts(scored, label, score)
     cum = running_totals(counts, [F.desc("t")], ["pos", "neg"])
     totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).withColumn("_k", F.lit(0))
     pts = (cum.withColumn("_k", F.lit(0)).join(F.broadcast(totals), "_k")
            .select(F.col("t").alias("threshold"),
-                   (F.col("cum_neg") / F.col("N")).alias("fpr"), (F.col("cum_pos") / F.col("P")).alias("tpr")))
+                   F.try_divide("cum_neg", "N").alias("fpr"), F.try_divide("cum_pos", "P").alias("tpr")))
     start = totals.select(F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return start.unionByName(pts)
 

@@ -5,11 +5,10 @@ Misra-Gries summary.  Each runs in one pass over its input with bounded memory p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_label
-from tillroll.operators.sketches import heavy_hitters
 
 # Requested relative standard deviation of the distinct-count sketch.  Spark sizes the sketch at
 # precision ceil(2 log2(1.106 / rsd)) = 15, whose standard error 1.04 / sqrt(2^15) = 0.58% puts a 2% error
@@ -39,17 +38,12 @@ def approx_rfm_quintiles(base: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
         "metric", F.element_at(qs, F.col("i") + 1).alias("q"), F.col("value").cast("double"))
 
 
-def approx_top_products(items: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Stock codes holding at least ``share`` of all units, found with a Misra-Gries summary.
+def approx_top_products(items: DataFrame, share: float = 0.01) -> DataFrame:
+    """Stock codes holding at least ``share`` of all units.
 
-    With k = ceil(1 / error) counters each estimate lies in [true - error * T, true]; codes with
-    estimate >= (share - error) * T are returned, so every code at or above ``share`` is found and
-    none below ``share - error`` is.
+    The catalogue does not grow with the sales, so one pass that sums units by code, before any shuffle, is
+    as cheap as a sketch and exact.
     """
-    import math
-
-    k = math.ceil(1.0 / error)
-    total = items.agg(F.sum(F.col("quantity").cast("bigint"))).first()[0] or 0
-    est = heavy_hitters(items, "stock_code", "quantity", k)
-    return (est.where(F.col("estimate") >= F.lit((share - error) * total))
-            .select("stock_code", F.floor("estimate").cast("bigint").alias("units_estimate")))
+    units = items.groupBy("stock_code").agg(F.sum(F.col("quantity").cast("bigint")).alias("units_estimate"))
+    total = F.sum("units_estimate").over(Window.partitionBy())
+    return units.withColumn("total", total).where(F.col("units_estimate") >= share * F.col("total")).drop("total")

@@ -166,8 +166,9 @@ def monthly_aov(items: DataFrame, invoices: DataFrame) -> DataFrame:
     per = (sales_invoices(items, invoices)
            .groupBy(month_label(F.col("invoice_date")).alias("month"))
            .agg(F.sum("revenue").alias("rev"), F.countDistinct("invoice_no").alias("orders")))
-    return per.select("month", F.round(F.col("rev") / F.col("orders").cast("decimal(20,0)"), 2)
-                      .cast("decimal(38,2)").alias("avg_order_value"))
+    # In whole cents, so that the quotient is rounded once: half a cent goes up.
+    cents = F.expr("(2 * CAST(rev * 100 AS BIGINT) + orders) div (2 * orders)")
+    return per.select("month", (cents.cast("decimal(20,0)") * F.lit(0.01).cast("decimal(3,2)")).cast("decimal(38,2)").alias("avg_order_value"))
 
 
 MONTHLY_AOV_SQL = """
@@ -487,3 +488,36 @@ UNION ALL SELECT 'hour', COUNT(DISTINCT hour(invoice_date)), CAST(SUM(r) AS DECI
 UNION ALL SELECT 'customer', (SELECT COUNT(*) FROM (SELECT DISTINCT customer_id FROM s)), CAST(SUM(r) AS DECIMAL(38,2)) FROM s
 UNION ALL SELECT 'product', COUNT(DISTINCT stock_code), CAST(SUM(r) AS DECIMAL(38,2)) FROM s
 """
+
+
+def bought_together(items: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Pairs of products that stand together on at least ``min_share`` of all invoices.
+
+    Each product of such a pair is itself on that many invoices, so only frequent products are paired: few
+    for each invoice, however long it is.
+    """
+    baskets = items.where(F.col("invoice_no").isNotNull()).select("invoice_no", "stock_code").distinct()
+    total = baskets.agg(F.countDistinct("invoice_no").alias("total"))
+    products = (baskets.where(F.col("stock_code").isNotNull()).groupBy("stock_code").agg(F.count("*").alias("n"))
+                .crossJoin(F.broadcast(total)).where(F.col("n") >= min_share * F.col("total")))
+    frequent = baskets.join(products, "stock_code")
+    a, b = (frequent.select("invoice_no", F.col("stock_code").alias(f"product_{x}"), F.col("n").alias(f"n_{x}"), "total") for x in "ab")
+    pairs = (a.join(b.drop("total"), "invoice_no").where(F.col("product_a") < F.col("product_b"))
+             .groupBy("product_a", "product_b", "n_a", "n_b", "total").agg(F.count("*").alias("baskets"))
+             .where(F.col("baskets") >= min_share * F.col("total")))
+    share = F.col("baskets") / F.col("total")
+    return pairs.select("product_a", "product_b", "baskets", share.alias("share"), (F.col("baskets") / F.col("n_a")).alias("a_to_b"),
+                        (F.col("baskets") / F.col("n_b")).alias("b_to_a"),
+                        (share / ((F.col("n_a") / F.col("total")) * (F.col("n_b") / F.col("total")))).alias("lift"))
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT invoice_no, stock_code FROM invoice_items),
+     t AS (SELECT COUNT(DISTINCT invoice_no) AS total FROM b),
+     n AS (SELECT stock_code, COUNT(*) AS n FROM b GROUP BY 1)
+SELECT x.stock_code AS product_a, y.stock_code AS product_b, COUNT(*) AS baskets, COUNT(*) / total AS share,
+       COUNT(*) / nx.n AS a_to_b, COUNT(*) / ny.n AS b_to_a, (COUNT(*) / total) / ((nx.n / total) * (ny.n / total)) AS lift
+FROM b x JOIN b y ON x.invoice_no = y.invoice_no AND x.stock_code < y.stock_code
+JOIN n nx ON nx.stock_code = x.stock_code JOIN n ny ON ny.stock_code = y.stock_code CROSS JOIN t
+GROUP BY 1, 2, total, nx.n, ny.n HAVING 100 * COUNT(*) >= total
+"""

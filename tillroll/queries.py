@@ -282,6 +282,11 @@ def load_star_from_raw(spark: SparkSession, base_dir: str, output_dir: str | Non
     return ing.load_star(read_raw_lines(spark, base_dir), store)
 
 
+def _stored_star(spark: SparkSession, base_dir: str, store: TableStore) -> Star:
+    """The star as the store's last load left it; before any load, the one under ``base_dir``."""
+    return Star.load(spark, base_dir if store.latest_version() is None else store.root)
+
+
 def _merge_one(spark: SparkSession, name: str, merged: DataFrame, output_dir: str | None) -> DataFrame:
     store = TableStore(spark, output_dir or work_dir(spark, name))
     version = store.commit({name: merged})
@@ -310,9 +315,16 @@ def append_invoice_items(spark: SparkSession, base_dir: str, output_dir: str | N
 
 
 def incremental_load(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the landed lines into the stored star; the merged star is committed under ``output_dir``."""
+    """Merge the landed lines into the stored star; the merged star is committed under ``output_dir``.
+
+    A star that earlier loads committed there is merged into, so landings add up and a rerun adds nothing.
+    """
     store = TableStore(spark, output_dir or work_dir(spark, "star"))
-    return ing.incremental_load(_star(spark, base_dir).as_dict(), read_raw_lines(spark, base_dir), store)
+    return ing.incremental_load(_stored_star(spark, base_dir, store).as_dict(), read_raw_lines(spark, base_dir), store)
+
+
+def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.bought_together(_star(spark, base_dir).invoice_items)
 
 
 # --- data quality ------------------------------------------------------------
@@ -659,7 +671,7 @@ def country_forecasts(spark: SparkSession, base_dir: str, output_dir: str | None
                       periods: int = fc.HORIZON) -> DataFrame:
     """Fit the seasonal-trend model to every country's complete weekly rows at once (one grouped task per
     series) and forecast the Mondays after each series' end; write one coefficient row per series."""
-    rows = fc.complete_rows(weekly_features_by_country(spark, base_dir))
+    rows = fc.complete_rows(weekly_features_by_country(spark, base_dir), keys=("country",))
     sizes = rows.groupBy("country").agg(F.count(F.lit(1)).alias("_n"))
     big = sizes.where(F.col("_n") >= min_rows).select(F.col("country").alias("_c"))
     # A null country is its own series, so the keys match null-safely.
@@ -696,7 +708,8 @@ def _run_landing(spark: SparkSession, base_dir: str, output_dir: str | None):
     from tillroll.streaming.landing import run_until_caught_up
 
     root = output_dir or work_dir(spark, "landing")
-    return run_until_caught_up(spark, base_dir, root, pattern="raw_lines*.parquet")
+    # As a pattern, the name stands for a single file as well as for a folder of them.
+    return run_until_caught_up(spark, f"{base_dir.rstrip('/')}/raw_line[s].parquet", root)
 
 
 def streaming_ingest(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:

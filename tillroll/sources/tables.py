@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources import schemas
+from tillroll.sources.store import TableStore
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -85,7 +86,12 @@ class Star:
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str) -> "Star":
-        return cls(**{name: read_table(spark, base_dir, name) for name in schemas.STAR})
+        """The tables under ``base_dir``, or the last version that a load committed there."""
+        store = TableStore(spark, base_dir)
+        version = store.latest_version()
+        if version is None:
+            return cls(**{name: read_table(spark, base_dir, name) for name in schemas.STAR})
+        return cls(**{name: store.read(name, version).select(*schemas.STAR[name].fieldNames()) for name in schemas.STAR})
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {"customers": self.customers, "products": self.products,

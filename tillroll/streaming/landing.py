@@ -169,12 +169,18 @@ class LandingProcessor:
         return df
 
     def daily_totals(self, spark: SparkSession) -> DataFrame:
-        d = TableStore(spark, self._path(DAILY_STATE)).read(DAILY_STATE)
+        store = TableStore(spark, self._path(DAILY_STATE))
+        if store.latest_version() is None:
+            return spark.createDataFrame([], "invoice_day date, revenue decimal(31,2), orders bigint, lines bigint")
+        d = store.read(DAILY_STATE)
         return d.select("invoice_day", F.round("revenue", 2).cast("decimal(31,2)").alias("revenue"),
                         F.col("orders").cast("bigint"), F.col("lines").cast("bigint"))
 
     def customer_purchases(self, spark: SparkSession) -> DataFrame:
-        c = TableStore(spark, self._path(CUSTOMER_STATE)).read(CUSTOMER_STATE)
+        store = TableStore(spark, self._path(CUSTOMER_STATE))
+        if store.latest_version() is None:
+            return spark.createDataFrame([], "customer_id bigint, first_purchase timestamp_ntz, last_purchase timestamp_ntz, invoices bigint")
+        c = store.read(CUSTOMER_STATE)
         return c.select("customer_id", "first_purchase", "last_purchase", F.col("invoices").cast("bigint"))
 
 
