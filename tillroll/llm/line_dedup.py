@@ -14,12 +14,19 @@ WINDOW = 3
 LEAST_WORDS = 30
 # A line ends at a line break.  Longer ones also wrap where the text itself says so: after a word that ends
 # in a full stop, s or t.  So a passage wraps alike wherever it stands in a line.
-LINE_END = r"(?<=\n)|(?<=[.st][ \t])"
+LINE_ENDS = ("\n", ". ", "s ", "t ")
+_MARK = "\x01"
 
 
 def lines_of(text: str) -> Column:
     """The lines with the white space after them; joined, they are the text."""
-    return F.split(F.coalesce(text, F.lit("")), LINE_END)
+    whole = F.coalesce(text, F.lit(""))
+    marked = whole
+    for end in LINE_ENDS:
+        marked = F.replace(marked, F.lit(end), F.lit(end + _MARK))
+    # Texts that hold the mark themselves take the slower way.
+    by_pattern = F.split(whole, "|".join(f"(?<={end})" for end in LINE_ENDS).replace(".", "[.]"))
+    return F.when(F.contains(whole, F.lit(_MARK)), by_pattern).otherwise(F.split(marked, _MARK))
 
 
 def _window_rows(df: DataFrame) -> DataFrame:
