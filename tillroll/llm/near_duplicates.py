@@ -31,7 +31,8 @@ PERCENT = 80
 COUNTERS = 1 << 18
 # The longest prefix asks for so many shared shingles.
 MOST_SHARED = 4
-HUB_ROUNDS = 2
+# Sets go on meeting new hubs while at least this share of them finds a similar one.
+WORTHWHILE = 0.05
 # A shingle has so many hubs at most, sets chosen by their hash.
 HUBS = 16
 # The texts of so many sets are found by a broadcast list of their ids, more by a shuffle.
@@ -172,25 +173,29 @@ def near_duplicates(df: DataFrame) -> DataFrame:
     members = staged(prefixes.join(shared, "shingle").distinct().withColumn("part", F.col("set")), "shared-shingles")
     parts = members.select("set", "part").distinct()
 
-    for turn in range(HUB_ROUNDS + 1):
+    turn, by_hubs = 0, True
+    while True:
         mixed = (members.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"))
                  .where(F.col("low") != F.col("high")).select("shingle"))
         left = members.join(mixed, "shingle")
-        pairs = staged(_hub_pairs(left, turn) if turn < HUB_ROUNDS else _all_pairs(left), "candidates")
+        pairs = staged(_hub_pairs(left, turn) if by_hubs else _all_pairs(left), "candidates")
         sets = staged(_shingles_of(docs, rows, pairs), "compared-sets")
         links = staged(_similar(pairs, sets), "links")
         discard(sets)
-        if not links.isEmpty():
+        found = links.count()
+        if found:
             between = links
             for side in "ab":
                 between = between.join(parts.toDF(side, f"part_{side}"), side)
             between = between.select(F.col("part_a").alias("a"), F.col("part_b").alias("b")).distinct()
             roots = connected(between).withColumnRenamed("node", "part")
             parts = staged(parts.join(roots, "part", "left").select("set", F.coalesce("root", "part").alias("part")), "parts")
-            if turn == HUB_ROUNDS:
-                break
+        if not by_hubs:
+            break
+        if found:
             before, members = members, staged(members.drop("part").join(parts, "set"), "shared-shingles")
             discard(before)
+        turn, by_hubs = turn + 1, found > 0 and found >= WORTHWHILE * pairs.count()
 
     placed = rows.join(parts, "set", "left").withColumn("part", F.coalesce("part", "set"))
     smallest = placed.where(F.col("part").isNotNull()).groupBy("part").agg(F.min("doc_id").alias("component"))
@@ -234,7 +239,7 @@ def _all_pairs(left: DataFrame) -> DataFrame:
 
 def _shingles_of(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """The whole sets of the pairs: ``set`` and ``shingles``, from one document for each set."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    needed = pairs.select("a").distinct().union(pairs.select("b").distinct()).distinct().toDF("set")
     ids = staged(rows.join(needed, "set").groupBy("set").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "compared-ids")
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
