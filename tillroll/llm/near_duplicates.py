@@ -205,12 +205,14 @@ def near_duplicates(df: DataFrame) -> DataFrame:
 def _met(pairs: DataFrame) -> DataFrame:
     """The pairs of sets, from one row for each prefix shingle they share, that can be similar.
 
-    Past the last shared one, the sets share no more than the rest of either.
+    Past the last shared one, the sets share no more than the rest of either.  So the first ones that similar
+    sets share stand early enough in both to leave room for the others, and only such rows are kept.
     """
     sizes = ("set_a", "set_b", "n_a", "n_b", "asks_a", "asks_b")
     needed = F.ceil((F.col("n_a") + F.col("n_b")) * PERCENT / (100 + PERCENT))
     rest = F.least(F.col("n_a") - F.max("at_a"), F.col("n_b") - F.max("at_b"))
-    return (pairs.where(100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
+    room = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) + F.least("asks_a", "asks_b")
+    return (pairs.where((100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")) & (room >= needed))
             .groupBy(*sizes).agg(F.count("*").alias("together"), rest.alias("rest"))
             .where((F.col("together") >= F.least("asks_a", "asks_b")) & (F.col("together") + F.col("rest") >= needed)))
 
@@ -223,9 +225,15 @@ def _sides(left: DataFrame, hubs: DataFrame) -> DataFrame:
 
 
 def _hub_pairs(left: DataFrame, turn: int) -> DataFrame:
-    """Each set with the hub of another component that it shares most prefix shingles with."""
-    place = F.xxhash64(F.lit(turn), "set")
-    hubs = (left.groupBy("shingle", F.pmod(place, F.lit(HUBS)).alias("slot"))
+    """Each set with the hub of another component that it shares most prefix shingles with.
+
+    The first hubs are, of each size, the sets with the fewest rare shingles: among edited copies of one text
+    those are nearest to all others.  Later hubs are drawn by hashes.
+    """
+    chance = F.xxhash64(F.lit(turn), "set")
+    place = F.struct((F.col("at") / F.col("n") if turn == 0 else F.lit(0.0)).alias("rare"), chance.alias("chance"))
+    slot = F.floor(4 * F.log2("n")) if turn == 0 else chance
+    hubs = (left.groupBy("shingle", F.pmod(slot, F.lit(HUBS)).alias("slot"))
             .agg(F.min(F.struct(place.alias("place"), "set", "part", "n", "asks", "at")).alias("hub")).select("shingle", "hub.*"))
     met = _met(_sides(left, hubs).where(F.col("part_a") != F.col("part_b")))
     share = F.col("together") / F.greatest("n_a", "n_b")
