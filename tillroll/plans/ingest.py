@@ -29,23 +29,36 @@ def _row_counts(tables: dict[str, DataFrame], names: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def load_star(raw: DataFrame, store: TableStore) -> DataFrame:
+def write_star(raw: DataFrame, store: TableStore) -> int:
     """Clean landed lines, build the four star tables and write them with the quarantine and audit
-    as one commit.  Returns rows per written star table, read back from the committed version."""
+    as one commit.  Returns its version.  Stored lines also keep the file and line that they came from."""
     classified = classified_lines(raw)
     clean = clean_from(classified)
-    items = st.build_invoice_items(clean).select("id", "invoice_no", "stock_code", "quantity", "unit_price")
-    tables = {
+    return store.commit({
         "customers": st.build_customers(clean),
         "products": st.build_products(clean),
         "invoices": st.build_invoices(clean),
-        "invoice_items": items,
+        "invoice_items": st.build_invoice_items(clean),
         "quarantine": quarantine_from(classified),
         "cleaning_audit": audit_from(raw, classified),
-    }
-    version = store.commit(tables)
-    written = {n: store.read(n, version) for n in STAR_TABLES}
-    return _row_counts(written, STAR_TABLES)
+    })
+
+
+def load_star(raw: DataFrame, store: TableStore) -> DataFrame:
+    """Write the star of the landed lines.  Returns rows per written star table, read back from the
+    committed version."""
+    version = write_star(raw, store)
+    return _row_counts({n: store.read(n, version) for n in STAR_TABLES}, STAR_TABLES)
+
+
+def load_traced_star(raw: DataFrame, store: TableStore) -> DataFrame:
+    """Write the star of the landed lines.  Returns every written line, read back, with its file (``path``)
+    and line number, its invoice's time and customer, that customer's country and its product's description."""
+    version = write_star(raw, store)
+    customers, products, invoices, items = (store.read(n, version) for n in STAR_TABLES)
+    return (items.join(invoices, "invoice_no", "left").join(customers, "customer_id", "left").join(products, "stock_code", "left")
+            .select(F.col("source_file").alias("path"), "line_no", "invoice_no", "invoice_date", "customer_id", "country",
+                    "stock_code", "description", "quantity", "unit_price"))
 
 
 def incremental_load(star: dict[str, DataFrame], raw: DataFrame, store: TableStore) -> DataFrame:

@@ -25,8 +25,9 @@ from tillroll.plans import quality as qa
 from tillroll.plans import reports as rep
 from tillroll.plans import segments as seg
 from tillroll.session import model_dir, work_dir
+from tillroll.sources.csv_files import lines_of_files
 from tillroll.sources.store import RunLog, TableStore
-from tillroll.sources.tables import Star, read_raw_lines, write_csv
+from tillroll.sources.tables import Star, read_raw_lines, table_path, write_csv
 
 log = logging.getLogger("tillroll")
 
@@ -282,6 +283,12 @@ def load_star_from_raw(spark: SparkSession, base_dir: str, output_dir: str | Non
     return ing.load_star(read_raw_lines(spark, base_dir), store)
 
 
+def load_star_from_csv(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The ingest job over landed CSV files: a committed star under ``output_dir``, and its lines as reports see them."""
+    store = TableStore(spark, output_dir or work_dir(spark, "star"))
+    return ing.load_traced_star(lines_of_files(spark.read.parquet(table_path(base_dir, "csv_exports"))), store)
+
+
 def _stored_star(spark: SparkSession, base_dir: str, store: TableStore) -> Star:
     """The star as the store's last load left it; before any load, the one under ``base_dir``."""
     return Star.load(spark, base_dir if store.latest_version() is None else store.root)
