@@ -9,6 +9,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tillroll.session import ensure_checkpoint_dir, ship_package, work_dir
 
 LEAST_ID = -(1 << 63)
+# With this setting Spark deletes a query's shuffle files when it ends, not when the driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Tables are cut in at most so many ranges of ids; the cut points stand in the plan.
 MOST_RANGES = 8192
 
@@ -25,11 +27,17 @@ def python_tasks(spark: SparkSession) -> None:
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write the rows as a table in the shared work folder and read them back: later steps and lost
-    executors start from files, not from the steps before."""
-    ensure_checkpoint_dir(df.sparkSession)
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    executors start from files, not from the steps before.  The shuffle files behind them go at once."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    path = work_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    table = spark.read.schema(df.schema).parquet(path)
     table.staged_at = path
     return table
 
