@@ -16,9 +16,11 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ MOST_SHARED = 4
 WORTHWHILE = 0.05
 # A shingle has so many hubs at most, sets chosen by their hash.
 HUBS = 16
-# The texts of so many sets are found by a broadcast list of their ids, more by a shuffle.
+# The texts for so many comparisons are found by a broadcast list of their ids, more by a shuffle.
 BROADCAST_IDS = 1_000_000
 
 
@@ -115,8 +117,11 @@ def _prefixes(docs: DataFrame, counts) -> DataFrame:
     return docs.select("text").mapInArrow(cut, "shingle bigint, at bigint, set bigint, n bigint, asks bigint")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those pairs (``a``, ``b``) of sets that are similar."""
+def _similar(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those pairs (``a``, ``b``) of sets that are similar.
+
+    Only the shingles of ``b`` and, once each, those of ``a`` are shuffled, by ``a``.
+    """
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,9 +134,11 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep.append(100 * both >= PERCENT * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    for side in ("b", "a"):
-        pairs = pairs.join(sets.select(F.col("set").alias(side), F.col("shingles").alias(f"{side}_shingles")), side)
-    return pairs.mapInArrow(compared, "a bigint, b bigint")
+    left = _with_shingles(docs, rows, pairs.select(F.col("a").alias("set"), F.col("a").alias("other")).distinct())
+    right = _with_shingles(docs, rows, pairs.select(F.col("b").alias("set"), F.col("a").alias("other")))
+    both = (right.select(F.col("other").alias("a"), F.col("set").alias("b"), F.col("shingles").alias("b_shingles"))
+            .join(left.select(F.col("set").alias("a"), F.col("shingles").alias("a_shingles")), "a"))
+    return both.mapInArrow(compared, "a bigint, b bigint")
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -168,9 +175,10 @@ def near_duplicates(df: DataFrame) -> DataFrame:
 
     # Shingles that stand in the prefixes of different sets, and the sets there.
     prefixes = _prefixes(docs, counts)
-    shared = (prefixes.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high"))
-              .where(F.col("low") != F.col("high")).select("shingle"))
+    shared = staged(prefixes.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high"))
+                    .where(F.col("low") != F.col("high")).select("shingle"), "repeated-shingles")
     members = staged(prefixes.join(shared, "shingle").distinct().withColumn("part", F.col("set")), "shared-shingles")
+    discard(shared)
     parts = members.select("set", "part").distinct()
 
     turn, by_hubs = 0, True
@@ -179,9 +187,7 @@ def near_duplicates(df: DataFrame) -> DataFrame:
                  .where(F.col("low") != F.col("high")).select("shingle"))
         left = members.join(mixed, "shingle")
         pairs = staged(_hub_pairs(left, turn) if by_hubs else _all_pairs(left), "candidates")
-        sets = staged(_shingles_of(docs, rows, pairs), "compared-sets")
-        links = staged(_similar(pairs, sets), "links")
-        discard(sets)
+        links = staged(_similar(docs, rows, pairs), "links")
         found = links.count()
         if found:
             between = links
@@ -245,20 +251,25 @@ def _all_pairs(left: DataFrame) -> DataFrame:
     return _met(_sides(left, left).where(F.col("part_a") < F.col("part_b"))).select(F.col("set_a").alias("a"), F.col("set_b").alias("b"))
 
 
-def _shingles_of(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The whole sets of the pairs: ``set`` and ``shingles``, from one document for each set."""
-    needed = pairs.select("a").distinct().union(pairs.select("b").distinct()).distinct().toDF("set")
-    ids = staged(rows.join(needed, "set").groupBy("set").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "compared-ids")
+def _with_shingles(docs: DataFrame, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``wanted`` (``set``, ``other``) with all ``shingles`` of the set, from one document that has it."""
+    sources = rows.join(wanted.select("set").distinct(), "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
+    ids = staged(wanted.join(sources, "set"), "compared-ids")
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(set_id(s), s.tobytes()) for s in shingle_sets(batch.column(0).to_pylist())]
-            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], k) for i, k in enumerate((pa.int64(), pa.binary()))],
-                                             names=["set", "shingles"])
-
-    return docs.join(ids, "doc_id").select("text").mapInArrow(whole, "set bigint, shingles binary")
+            # A text stands in neighbouring rows, one for each other set that its own is compared with.
+            runs = [(text, len(list(same))) for text, same in groupby(batch.column("text").to_pylist())]
+            found = [(set_id(s), s.tobytes(), n) for s, (_, n) in zip(shingle_sets([text for text, _ in runs]), runs)]
+            ids, sets = ([f[i] for f in found for _ in range(f[2])] for i in (0, 1))
+            shingled = pa.RecordBatch.from_arrays([batch.column("set"), batch.column("other"), pa.array(sets, pa.binary())],
+                                                  names=["set", "other", "shingles"])
+            # Repeated ids can have other texts too.
+            yield shingled.filter(pc.equal(pa.array(ids, pa.int64()), batch.column("set")))
+
+    return docs.join(ids, "doc_id").select("text", "set", "other").mapInArrow(whole, "set bigint, other bigint, shingles binary")
 
 
 def document_components(spark: SparkSession, base_dir: str) -> DataFrame:
