@@ -77,6 +77,34 @@ def test_repeated_passages_go_and_first_ones_stay(spark):
     assert got[3].text.startswith(_words(0, 40)) and got[3].text.endswith("end of three")
 
 
+def _spelled(i, letters):
+    return "".join(letters[int(d)] for d in str(1000 + i))
+
+
+@pytest.mark.parametrize("letters", ["ABCDEFGHIJ", "бвгджклмнп", "βγδζθκλμνξ", "abcdefghij"])
+def test_passages_of_51_words_go_in_every_script(spark, letters):
+    # Made-up words; each passage stands within a long line, after another number of words in each document.
+    def words(start, n, after=" "):
+        return after.join(_spelled(i, letters) for i in range(start, start + n))
+
+    passages = [words(100 * p, 51) for p in range(40)] + [words(100 * p, 51, " | ") for p in range(40, 60)]
+    rows = [(side * 100 + p, f"{words(6000 + 40 * p + 20 * side, 3 + p % 7 + 5 * side)} {passage} {words(8000 + 9 * p + 4 * side, 4)}")
+            for p, passage in enumerate(passages) for side in (0, 1)]
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    for doc, text in rows:
+        if doc < 100:
+            assert got[doc].text == text and got[doc].removed == []
+        else:
+            assert len(got[doc].removed) == 1 and got[doc].removed[0] in passages[doc - 100] + " "
+
+
+def test_words_and_their_hashes_stand_at_the_same_places(spark):
+    texts = ["", " ", "a", " a", "a ", "a  b", "a\n", "\n\na \n b\t\r\nc\x0b", "é\u00a0ü ß", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], DOCS)
+    for r in df.select("text", line_dedup.words_of("text").alias("words"), F.size(line_dedup._word_hashes("text")).alias("n")).collect():
+        assert len(r.words) == r.n and "".join(r.words) == (r.text or "")
+
+
 def test_rules_come_before_the_model(spark):
     examples = [(f"http://{u}", y) for y, urls in ((1, url_filter.BLOCKED_URLS), (0, url_filter.ALLOWED_URLS)) for u in urls]
     model = url_filter.train_url_model(spark.createDataFrame(examples, "url string, label int"))

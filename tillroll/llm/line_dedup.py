@@ -12,49 +12,82 @@ from tillroll.llm.common import documents, order_key, staged
 WINDOW = 3
 # Repeated runs of fewer words stay: greetings, headings and short notices are no copied passages.
 LEAST_WORDS = 30
-# A line ends at a line break.  Longer ones also wrap where the text itself says so: after a word that ends
-# in a full stop, s or t.  So a passage wraps alike wherever it stands in a line.
-LINE_ENDS = ("\n", ". ", "s ", "t ")
-_MARK = "\x01"
+# Words end after each of these.
+_SPACES = " \t\n\x0b\x0c\r"
 
 
-def lines_of(text: str) -> Column:
-    """The lines with the white space after them; joined, they are the text."""
-    whole = F.coalesce(text, F.lit(""))
-    marked = whole
-    for end in LINE_ENDS:
-        marked = F.replace(marked, F.lit(end), F.lit(end + _MARK))
-    # Texts that hold the mark themselves take the slower way.
-    by_pattern = F.split(whole, "|".join(f"(?<={end})" for end in LINE_ENDS).replace(".", "[.]"))
-    return F.when(F.contains(whole, F.lit(_MARK)), by_pattern).otherwise(F.split(marked, _MARK))
+def words_of(text: str) -> Column:
+    """The words with the white space character after each; joined, they are the text."""
+    return F.split(F.coalesce(text, F.lit("")), r"(?<=[\x20\x09-\x0D])")
+
+
+def _word_hashes(text: str) -> Column:
+    """A hash for each of :func:`words_of`, below zero for the last word before a line break."""
+    spaced = F.coalesce(text, F.lit(""))
+    for space in _SPACES[1:]:
+        spaced = F.replace(spaced, F.lit(space), F.lit(space + " "))
+
+    def hashed(word: Column) -> Column:
+        value = F.shiftrightunsigned(F.xxhash64(word), 1)
+        return F.when(F.endswith(word, F.lit("\n")), -1 - value).otherwise(value)
+
+    return F.transform(F.split(spaced, " "), hashed)
+
+
+def _line_starts(hashes: Column) -> Column:
+    """Where the lines of a text start, as places in its array of word hashes, and the number of words.
+
+    A line ends at a line break and after each word whose hash is the least among its neighbours, one before and
+    two after it.  So lines have about four words in every script and case, hardly ever more than a dozen, and a
+    passage wraps alike wherever it stands.
+    """
+
+    def ends(at: Column) -> Column:
+        def least(own: Column) -> Column:
+            return (own < 0) | ((own <= F.get(hashes, at)) & (own <= F.get(hashes, at - 2)) & (own <= F.get(hashes, at + 1)))
+
+        return least(F.get(hashes, at - 1))
+
+    n = F.size(hashes)
+    inner = F.when(n > 1, F.filter(F.sequence(F.lit(1), n - 1), ends)).otherwise(F.array().cast("array<int>"))
+    return F.concat(F.array(F.lit(0)), inner, F.array(n))
+
+
+def _windows(hashes: Column) -> Column:
+    """All windows of three lines: ``first`` and ``end``, the places of their words, and ``window``, their hash."""
+
+    def of_starts(starts: Column) -> Column:
+        def one(first: Column, i: Column) -> Column:
+            end = F.get(starts, i + WINDOW)
+            return F.struct(first.alias("first"), end.alias("end"), F.xxhash64(F.slice(hashes, first + 1, end - first)).alias("window"))
+
+        return F.transform(F.slice(starts, F.lit(1), F.greatest(F.size(starts) - WINDOW, F.lit(0))), one)
+
+    return _once(_line_starts(hashes), of_starts)
 
 
 def _window_rows(df: DataFrame) -> DataFrame:
-    """One row for each window of each document: ``key``, ``line`` (of its start) and ``window``."""
-    n = F.size("h")
-    threes = F.arrays_zip(F.col("h").alias("a"), F.slice(F.col("h"), F.lit(2), n).alias("b"), F.slice(F.col("h"), F.lit(3), n).alias("c"))
-    return (df.select(order_key("doc_id").alias("key"), F.transform(lines_of("text"), lambda x: F.xxhash64(F.rtrim(x))).alias("h"))
-            .where(n >= WINDOW).select("key", F.posexplode(threes).alias("line", "w")).where(F.col("w.c").isNotNull())
-            .select("key", "line", F.xxhash64("w.a", "w.b", "w.c").alias("window")))
+    """One row for each window of each document: ``key``, ``first``, ``end`` and ``window``."""
+    return df.select(order_key("doc_id").alias("key"), F.inline(_once(_word_hashes("text"), _windows)))
 
 
 def repeated_runs(df: DataFrame) -> DataFrame:
     """For each document the runs of lines that repeat earlier ones: ``key`` and ``runs``, an ascending
-    array of ``first`` and ``last`` line numbers.
+    array of ``first`` and ``end``, the places of the first word and of the one after the last.
 
-    A window is a repeat unless it is the corpus's first of its kind, by document id and line.  The lines that
+    A window is a repeat unless it is the corpus's first of its kind, by document id and place.  The lines that
     a document's repeated windows cover merge into runs.
     """
     windows = _window_rows(df)
     shared = windows.groupBy("window").count().where(F.col("count") > 1).select("window")
     repeated = staged(windows.join(shared, "window"), "repeated-windows")
-    first = repeated.groupBy("window").agg(F.min(F.struct("key", "line")).alias("first"))
-    later = repeated.join(first, "window").where(F.struct("key", "line") > F.col("first")).select("key", "line").distinct()
-    in_order = Window.partitionBy("key").orderBy("line")
-    gap = F.coalesce(F.col("line") - F.lag("line").over(in_order) > WINDOW, F.lit(True))
+    first = repeated.groupBy("window").agg(F.min(F.struct("key", "first")).alias("earliest"))
+    later = repeated.join(first, "window").where(F.struct("key", "first") > F.col("earliest")).select("key", "first", "end").distinct()
+    in_order = Window.partitionBy("key").orderBy("first")
+    gap = F.coalesce(F.col("first") > F.lag("end").over(in_order), F.lit(True))
     return (later.withColumn("opens", gap.cast("int")).withColumn("run", F.sum("opens").over(in_order))
-            .groupBy("key", "run").agg(F.min("line").alias("first"), (F.max("line") + WINDOW - 1).alias("last"))
-            .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs")))
+            .groupBy("key", "run").agg(F.min("first").alias("first"), F.max("end").alias("end"))
+            .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("first", "end"))).alias("runs")))
 
 
 def remove_repeated_passages(df: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -67,7 +100,7 @@ def remove_repeated_passages(df: DataFrame, least_words: int = LEAST_WORDS) -> D
     rows = df.drop("removed").withColumn("_key", order_key("doc_id"))
     runs = repeated_runs(df).withColumnRenamed("key", "_key").withColumnRenamed("runs", "_runs")
     untouched = F.struct(F.col("text").alias("text"), F.array().cast("array<string>").alias("removed"))
-    cut = F.when(F.col("_runs").isNull(), untouched).otherwise(_once(lines_of("text"), lambda lines: _without(lines, F.col("_runs"), least_words)))
+    cut = F.when(F.col("_runs").isNull(), untouched).otherwise(_once(words_of("text"), lambda words: _without(words, F.col("_runs"), least_words)))
     # As a generated row, the new text is computed once for all that is later asked of it.
     joined = rows.join(runs, "_key", "left").withColumn("_cut", F.explode(F.array(cut)))
     return joined.select(*[F.col("_cut.text") if c == "text" else F.col(c) for c in rows.columns if c != "_key"], "_cut.removed")
@@ -78,19 +111,19 @@ def _once(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def _without(lines: Column, runs: Column, least_words: int) -> Column:
-    """The text of the lines without the runs that are long enough, and those runs' texts."""
+def _without(words: Column, runs: Column, least_words: int) -> Column:
+    """The text of the words without the runs that are long enough, and those runs' texts."""
 
     def between(a: Column, b: Column) -> Column:
-        return F.array_join(F.slice(lines, a + 1, F.greatest(b - a, F.lit(0))), "")
+        return F.array_join(F.slice(words, a + 1, F.greatest(b - a, F.lit(0))), "")
 
-    passages = F.transform(runs, lambda r: F.struct(r["first"].alias("first"), (r["last"] + 1).alias("end"),
-                                                    between(r["first"], r["last"] + 1).alias("text")))
+    passages = F.transform(runs, lambda r: F.struct(r["first"].alias("first"), r["end"].alias("end"),
+                                                    between(r["first"], r["end"]).alias("text")))
     long = F.filter(passages, lambda p: F.size(F.split(F.trim(p["text"]), r"\s+")) >= least_words)
 
     def kept(cuts: Column) -> Column:
         ends = F.concat(F.array(F.lit(0)), F.transform(cuts, lambda p: p["end"]))
-        starts = F.concat(F.transform(cuts, lambda p: p["first"]), F.array(F.size(lines)))
+        starts = F.concat(F.transform(cuts, lambda p: p["first"]), F.array(F.size(words)))
         text = F.array_join(F.zip_with(ends, starts, between), "")
         return F.struct(text.alias("text"), F.transform(cuts, lambda p: p["text"]).alias("removed"))
 
