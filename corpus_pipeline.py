@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import documents, staged
+from tillroll.llm.common import documents, staged, with_row_keys
 from tillroll.llm.line_dedup import remove_repeated_passages
 from tillroll.llm.mixing import document_sizes, mix, word_count
 from tillroll.llm.near_duplicates import near_duplicates
@@ -32,8 +32,10 @@ def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = with_row_keys(docs, "_row")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    others = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_row"))
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

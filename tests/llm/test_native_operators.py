@@ -98,6 +98,27 @@ def test_passages_of_51_words_go_in_every_script(spark, letters):
             assert len(got[doc].removed) == 1 and got[doc].removed[0] in passages[doc - 100] + " "
 
 
+def test_rows_without_an_id_of_their_own_are_cut_apart(spark):
+    passage, unique = _words(0, 60), [_words(1000 * i, 60) for i in range(1, 8)]
+    texts = [(1, passage), (5, f"{passage} {unique[0]}"), (5, f"{unique[1]} {unique[2]}"), (None, unique[3]), (None, f"{unique[4]} {unique[3]}"),
+             (7, unique[5]), (7, unique[5])]
+    rows = line_dedup.remove_repeated_passages(spark.createDataFrame(texts, DOCS)).collect()
+    left = " ".join(r.text for r in rows)
+    assert len(rows) == len(texts) and sum(len(r.removed) for r in rows) == 3
+    for text in (passage, *unique[:6]):
+        assert left.count(text[20:-20]) == 1
+    assert any(r.doc_id == 5 and r.text == texts[2][1] for r in rows)
+
+
+def test_one_of_each_group_stays_whatever_its_id(spark):
+    import corpus_pipeline
+
+    copied, near = _words(0, 90), _words(0, 89)
+    texts = [(3, copied), (4, near), (4, _words(500, 90)), (None, _words(900, 90)), (None, _words(900, 90)), (8, _words(700, 90)), (8, _words(700, 90)), (9, None)]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(texts, DOCS), "").collect()
+    assert sorted(map(str, (tuple(r) for r in kept))) == sorted(map(str, [texts[i] for i in (0, 2, 3, 5, 7)]))
+
+
 def test_words_and_their_hashes_stand_at_the_same_places(spark):
     texts = ["", " ", "a", " a", "a ", "a  b", "a\n", "\n\na \n b\t\r\nc\x0b", "é\u00a0ü ß", None]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], DOCS)

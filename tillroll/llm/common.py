@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillroll.operators.ranking import global_positions
 from tillroll.session import ensure_checkpoint_dir, ship_package, work_dir
 
 LEAST_ID = -(1 << 63)
@@ -59,6 +60,19 @@ def order_key(column: str) -> Column:
     return F.coalesce(F.col(column).cast("bigint"), F.lit(LEAST_ID))
 
 
+def with_row_keys(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a bigint key of each row's own, in the order of ``doc_id``, a missing one first.
+
+    Where every row has an id that no other has, that is the key.  Otherwise the rows are numbered by id and
+    text and written, so that equal rows keep their numbers.
+    """
+    ids = df.select(F.col("doc_id").cast("bigint").alias("id")).groupBy("id").count()
+    if ids.where(F.col("id").isNull() | (F.col("count") > 1)).isEmpty():
+        return df.withColumn(name, F.col("doc_id").cast("bigint"))
+    order = {"_id": order_key("doc_id"), "_hash": F.xxhash64("text"), "_at": F.monotonically_increasing_id()}
+    return global_positions(df.withColumns(order), list(order), name).drop(*order)
+
+
 def range_ends(df: DataFrame, key: Column, ranges: int | None = None) -> list[int]:
     """The largest key of each of some ranges that hold about as many rows each, ascending.
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import documents, order_key, staged
+from tillroll.llm.common import documents, staged, with_row_keys
 
 WINDOW = 3
 # Repeated runs of fewer words stay: greetings, headings and short notices are no copied passages.
@@ -67,15 +67,15 @@ def _windows(hashes: Column) -> Column:
 
 
 def _window_rows(df: DataFrame) -> DataFrame:
-    """One row for each window of each document: ``key``, ``first``, ``end`` and ``window``."""
-    return df.select(order_key("doc_id").alias("key"), F.inline(_once(_word_hashes("text"), _windows)))
+    """One row for each window of each row of ``key`` and ``text``: ``key``, ``first``, ``end`` and ``window``."""
+    return df.select("key", F.inline(_once(_word_hashes("text"), _windows)))
 
 
 def repeated_runs(df: DataFrame) -> DataFrame:
-    """For each document the runs of lines that repeat earlier ones: ``key`` and ``runs``, an ascending
+    """For each document (``key``, ``text``) the runs of lines that repeat earlier ones: ``key`` and ``runs``, an ascending
     array of ``first`` and ``end``, the places of the first word and of the one after the last.
 
-    A window is a repeat unless it is the corpus's first of its kind, by document id and place.  The lines that
+    A window is a repeat unless it is the corpus's first of its kind, by key and place.  The lines that
     a document's repeated windows cover merge into runs.
     """
     windows = _window_rows(df)
@@ -94,11 +94,11 @@ def remove_repeated_passages(df: DataFrame, least_words: int = LEAST_WORDS) -> D
     """The rows of ``df`` with repeated passages cut out of ``text``; the first occurrence in the corpus stays.
 
     Adds ``removed``, the array of passages that were cut, empty for most rows.  Runs of fewer than
-    ``least_words`` words stay.  Null and short texts come back as they are.  Rows with the same
-    ``doc_id`` count as one document.  A column named ``removed`` is replaced; all others are kept.
+    ``least_words`` words stay.  Null and short texts come back as they are.  Each row is
+    a document of its own, also one without a ``doc_id`` or with that of another.  A column named ``removed`` is replaced; all others are kept.
     """
-    rows = df.drop("removed").withColumn("_key", order_key("doc_id"))
-    runs = repeated_runs(df).withColumnRenamed("key", "_key").withColumnRenamed("runs", "_runs")
+    rows = with_row_keys(df.drop("removed"), "_key")
+    runs = repeated_runs(rows.select(F.col("_key").alias("key"), "text")).withColumnRenamed("key", "_key").withColumnRenamed("runs", "_runs")
     untouched = F.struct(F.col("text").alias("text"), F.array().cast("array<string>").alias("removed"))
     cut = F.when(F.col("_runs").isNull(), untouched).otherwise(_once(words_of("text"), lambda words: _without(words, F.col("_runs"), least_words)))
     # As a generated row, the new text is computed once for all that is later asked of it.
