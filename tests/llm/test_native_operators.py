@@ -49,6 +49,14 @@ def test_block_tables_find_what_brute_force_finds(spark, radius):
     assert {tuple((s.high & mask) << 64 | s.low & mask for s in r) for r in got} == want
 
 
+def test_copies_with_a_changed_word_are_found(spark, tmp_path):
+    texts = {i: _words(1000 * i, 900) for i in range(20)}
+    texts |= {100 + i: texts[i].replace(f"w{1000 * i + 450} ", "changed ") for i in range(10)}
+    spark.createDataFrame(list(texts.items()), DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.near_found for r in fp.document_fingerprints(spark, str(tmp_path)).collect()}
+    assert len(got) == 30 and sum(got.values()) >= 12 and not any(got[i] for i in range(10, 20))
+
+
 def test_documents_meet_their_successors(spark, tmp_path):
     texts = {i * 7: _words(i, i % 5) for i in range(60)} | {-3: "é" * 9, 10 ** 17 + 1: "last one"}
     rows = [(i, t, "clash") for i, t in texts.items()]

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillroll.llm.common import documents, order_key, range_ends, range_of, staged
 
 BITS = 128
-# Fingerprints that differ in at most so many bits are near.
-RADIUS = 3
+# Fingerprints that differ in at most so many bits are near.  That finds about six in ten copies with one changed
+# word; a wider radius finds more, but its block tables have shorter keys and compare more rows.
+RADIUS = 5
 # The votes of a term weigh as much as it has bytes, up to this many: longer terms are rarer.
 HEAVIEST = 32
 # Two counters lie in each bigint, 32 bits apart, so that one sum counts the votes on two bits.
@@ -123,7 +124,7 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 
     In the edited text the start of the next document replaces the second half.  ``near_edited`` and
     ``near_next`` are the shares of equal bits; ``edited_found`` counts the distinct fingerprints of the
-    corpus within the radius of the edited one.
+    corpus within the radius of the edited one, and ``near_found`` the other ones within that of the document's own.
     """
     half = F.floor(F.char_length("text") / 2).cast("int")
     keys = ["part", "place", "copy", "doc_id", "n_chars", "edited_sha256"]
@@ -138,9 +139,10 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = staged(prints.select(*keys, "side", "own", F.lead("own", 1).over(order).alias("edited"),
                                 F.lead("own", 2).over(order).alias("next"))
                   .where((F.col("side") == 0) & ~F.col("copy")), "fingerprints")
-    found = (near_fingerprints(rows.select("edited.*"), rows.select("own.*"))
-             .groupBy(F.col("query").alias("edited")).agg(F.count("*").alias("edited_found")))
-    return rows.join(found, "edited", "left").select(
+    found = staged(near_fingerprints(rows.select("edited.*").union(rows.select("own.*")), rows.select("own.*"))
+                   .groupBy("query").agg(F.count("*").alias("found")), "near-counts")
+    return rows.join(found.toDF("edited", "edited_found"), "edited", "left").join(found.toDF("own", "own_found"), "own").select(
         "doc_id", "n_chars", "edited_sha256", text_of("own").alias("fingerprint"),
         text_of("edited").alias("edited_fingerprint"), likeness("own", "edited").alias("near_edited"),
-        likeness("own", "next").alias("near_next"), F.coalesce("edited_found", F.lit(0)).alias("edited_found"))
+        likeness("own", "next").alias("near_next"), F.coalesce("edited_found", F.lit(0)).alias("edited_found"),
+        (F.col("own_found") - 1).alias("near_found"))
