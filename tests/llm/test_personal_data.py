@@ -1,11 +1,13 @@
 """All addresses, numbers and keys in these tests are made up."""
 
+import hashlib
 import random
 import re
 
 from pyspark.sql import functions as F
 
-from tillroll.llm.personal_data import BASE_KINDS, KINDS, passes_luhn, spans_of, with_personal_data
+from tillroll.llm.personal_data import (BASE_KINDS, KINDS, documents_with_personal_data, passes_luhn, spans_of,
+                                        with_personal_data)
 
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
@@ -56,3 +58,12 @@ def test_rows_keep_their_own_spans(spark):
     mail = [("email", 2, 16)]
     assert sorted(got, key=str) == sorted([(1, mail), (1, mail), (None, []), (2, []), (3, [("email", 1_000_000, 1_000_013)])], key=str)
     assert with_personal_data(df.limit(0), ["doc_id"]).count() == 0
+
+
+def test_report_of_documents(spark, tmp_path):
+    rows = [(1, "token: 12345678 me@example.org 10.0.0.1 x@y.zz"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    base = "email:16:30,ip:31:39,email:40:46"
+    got = documents_with_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert tuple(got[0]) == (1, 2, 1, 0, 0, hashlib.sha256(base.encode()).hexdigest(), "account:7:15," + base)
+    assert tuple(got[1]) == (2, 0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")

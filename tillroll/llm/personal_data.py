@@ -163,6 +163,10 @@ def with_personal_data(df: DataFrame, keep: list[str], text: str = "text", spans
     return rows.mapInArrow(searched, schema)
 
 
+def _count_of(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -171,6 +175,5 @@ def documents_with_personal_data(spark: SparkSession, base_dir: str) -> DataFram
     """How many mail addresses, IP addresses, card numbers and phone numbers each document holds, and where all
     personal data lies."""
     found = with_personal_data(documents(spark, base_dir), ["doc_id"])
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS]
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
-    return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(_count_of, BASE_KINDS), F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
