@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import week_start
@@ -64,19 +64,20 @@ def customer_base(items: DataFrame, invoices: DataFrame, snapshot: dt.date | Non
     variety = (items.select("invoice_no", "stock_code").distinct()
                .join(heads.select("invoice_no", "customer_id"), "invoice_no", "inner")
                .groupBy("customer_id").agg(F.countDistinct("stock_code").alias("unique_products")))
+    return per.join(variety, "customer_id", "inner").select("customer_id", *base_columns(F.lit(snap)))
+
+
+def base_columns(snapshot: Column) -> list[Column]:
+    """The columns of the customer base at ``snapshot``, from sums over a customer's invoices: ``rev``, ``price_sum``,
+    ``lines``, ``frequency``, ``unique_products``, ``first_purchase`` and ``last_purchase``."""
     # Mean of unit prices, rounded half away from zero exactly: in integer cents.
-    cents = (F.col("price_sum") * 100).cast("bigint")
-    n = F.col("lines")
-    mean_cents = F.expr("(2 * price_cents + line_count) div (2 * line_count)")
-    return (per.join(variety, "customer_id", "inner")
-            .withColumn("price_cents", cents).withColumn("line_count", n)
-            .select("customer_id",
-                    F.datediff(F.lit(snap), F.to_date("last_purchase")).cast("int").alias("recency"),
-                    "frequency",
-                    money(F.col("rev")).cast("double").alias("monetary"),
-                    "unique_products",
-                    (mean_cents / F.lit(100.0)).alias("avg_unit_price"),
-                    "first_purchase", "last_purchase"))
+    mean_cents = F.expr("(2 * cast(price_sum * 100 as bigint) + lines) div (2 * lines)")
+    return [F.datediff(snapshot, F.to_date("last_purchase")).cast("int").alias("recency"),
+            F.col("frequency"),
+            money(F.col("rev")).cast("double").alias("monetary"),
+            F.col("unique_products"),
+            (mean_cents / F.lit(100.0)).alias("avg_unit_price"),
+            F.col("first_purchase"), F.col("last_purchase")]
 
 
 CUSTOMER_BASE_SQL = """
@@ -95,12 +96,18 @@ WHERE i.customer_id IS NOT NULL GROUP BY i.customer_id
 
 def behaviour_features(base: DataFrame) -> DataFrame:
     """Lifespan in whole elapsed days, average order value, purchase rate and revenue per product."""
-    lifespan = F.floor(_elapsed_seconds(F.col("first_purchase"), F.col("last_purchase")) / 86400).cast("int")
-    return (base.withColumn("lifespan_days", lifespan)
-            .select("customer_id", "lifespan_days",
-                    round_half_even(F.col("monetary") / F.col("frequency"), 2).alias("avg_order_value"),
-                    round_half_even(F.col("frequency") / (F.col("lifespan_days") + 1), 4).alias("purchase_rate"),
-                    round_half_even(F.col("monetary") / F.col("unique_products"), 2).alias("revenue_per_product")))
+    return base.withColumn("lifespan_days", lifespan_days()).select("customer_id", "lifespan_days", *behaviour_columns())
+
+
+def lifespan_days() -> Column:
+    return F.floor(_elapsed_seconds(F.col("first_purchase"), F.col("last_purchase")) / 86400).cast("int")
+
+
+def behaviour_columns() -> list[Column]:
+    """The ratios of a customer base that has ``lifespan_days``."""
+    return [round_half_even(F.col("monetary") / F.col("frequency"), 2).alias("avg_order_value"),
+            round_half_even(F.col("frequency") / (F.col("lifespan_days") + 1), 4).alias("purchase_rate"),
+            round_half_even(F.col("monetary") / F.col("unique_products"), 2).alias("revenue_per_product")]
 
 
 BEHAVIOUR_FEATURES_SQL = """
@@ -206,7 +213,7 @@ SELECT customer_id, r_score, f_score, m_score, CAST(r_score + f_score + m_score
 """
 
 
-def _rule_segment(score):
+def rule_segment(score):
     expr = None
     for floor, name in RULE_SEGMENTS:
         expr = F.when(score >= floor, F.lit(name)) if expr is None else expr.when(score >= floor, F.lit(name))
@@ -215,7 +222,7 @@ def _rule_segment(score):
 
 def rule_segments(scores: DataFrame) -> DataFrame:
     """Name each customer's RFM segment by fixed score thresholds."""
-    return scores.select("customer_id", "rfm_score", _rule_segment(F.col("rfm_score")).alias("segment"))
+    return scores.select("customer_id", "rfm_score", rule_segment(F.col("rfm_score")).alias("segment"))
 
 
 _SEGMENT_CASE = """CASE WHEN r_score + f_score + m_score >= 13 THEN 'Champion' WHEN r_score + f_score + m_score >= 10 THEN 'Loyal'
@@ -249,7 +256,7 @@ def customer_features(items: DataFrame, invoices: DataFrame, snapshot: dt.date |
     base = customer_base(items, invoices, snapshot).checkpoint(eager=True)
     behaviour = behaviour_features(base)
     scored = rfm_scores(base)
-    seg = scored.withColumn("segment", _rule_segment(F.col("rfm_score")))
+    seg = scored.withColumn("segment", rule_segment(F.col("rfm_score")))
     labels = churn_labels(base, days).select("customer_id", "churned")
     out = (base.join(behaviour, "customer_id").join(seg, "customer_id").join(labels, "customer_id"))
     return out.select(*CUSTOMER_FEATURE_COLUMNS)

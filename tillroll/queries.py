@@ -20,6 +20,7 @@ from tillroll.plans import approx as ap
 from tillroll.plans import churn as ch
 from tillroll.plans import features as feat
 from tillroll.plans import forecast as fc
+from tillroll.plans import history as hist
 from tillroll.plans import ingest as ing
 from tillroll.plans import quality as qa
 from tillroll.plans import reports as rep
@@ -201,6 +202,16 @@ def customer_features(spark: SparkSession, base_dir: str, output_dir: str | None
     return table
 
 
+def churn_history(spark: SparkSession, base_dir: str, days: int = feat.CHURN_DAYS) -> DataFrame:
+    s = _star(spark, base_dir)
+    return hist.churn_history(s.invoice_items, s.invoices, days)
+
+
+def segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _star(spark, base_dir)
+    return hist.segment_migration(s.invoice_items, s.invoices)
+
+
 def overview_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return feat.overview_kpis(customer_feature_table(spark, base_dir))
 
