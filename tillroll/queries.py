@@ -24,6 +24,7 @@ from tillroll.plans import history as hist
 from tillroll.plans import ingest as ing
 from tillroll.plans import quality as qa
 from tillroll.plans import reports as rep
+from tillroll.plans import returns as ret
 from tillroll.plans import segments as seg
 from tillroll.session import model_dir, work_dir
 from tillroll.sources.csv_files import lines_of_files
@@ -341,6 +342,11 @@ def incremental_load(spark: SparkSession, base_dir: str, output_dir: str | None
     return ing.incremental_load(_stored_star(spark, base_dir, store).as_dict(), read_raw_lines(spark, base_dir), store)
 
 
+def match_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _star(spark, base_dir)
+    return ret.match_returns(read_raw_lines(spark, base_dir), s.invoice_items, s.invoices)
+
+
 def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.bought_together(_star(spark, base_dir).invoice_items)
 
