@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -38,3 +39,58 @@ def test_latest_until_equals_brute_force(spark):
                        spark.createDataFrame(events, "k string, l int, t timestamp_ntz, tie string"), ["k", "l"], "t", ["tie"], "event")
     assert got.columns == ["k", "l", "t", "n", "event"]
     assert sorted((r.n, r.event and tuple(r.event)) for r in got.collect()) == [(n, latest(k, l, t)) for k, l, t, n in asked]
+
+
+def _stacked(moves):
+    """Units cancelled by sale and left unmatched by return, one unit at a time.  Moves: (key, at, is_return, invoice, price, units)."""
+    cancelled, unmatched, stacks = Counter(), Counter(), defaultdict(list)
+    for key, at, is_return, invoice, price, units in sorted(moves):
+        for _ in range(units):
+            if not is_return:
+                stacks[key].append((key, at, invoice, price))
+            elif stacks[key]:
+                cancelled[stacks[key].pop()] += 1
+            else:
+                unmatched[key, at] += 1
+    return cancelled, unmatched
+
+
+def test_each_unit_is_returned_once_latest_first(spark):
+    rng = random.Random(9)
+    moves = []
+    for _ in range(400):
+        at = dt.datetime(2024, 1, 1 + rng.randrange(5), rng.randrange(4))
+        sale = rng.random() < 0.55
+        moves.append(((rng.randrange(3), rng.choice("ab")), at, not sale, rng.choice("xyZ") if sale else "", rng.randrange(1, 4) if sale else 0,
+                      rng.randrange(1, 6)))
+    columns = "customer_id long, stock_code string, at timestamp_ntz, units int"
+    sales = spark.createDataFrame([(*k, at, n, i, p) for k, at, back, i, p, n in moves if not back], columns + ", invoice_no string, unit_price int")
+    returned = spark.createDataFrame([(*k, at, n) for k, at, back, _, _, n in moves if back], columns)
+    cancelled, unmatched = _stacked(moves)
+    got = ret.cancelled_units(sales, returned).collect()
+    assert {((r.customer_id, r.stock_code), r.at, r.invoice_no, r.unit_price): r.cancelled for r in got if r.cancelled} == cancelled
+    assert {((r.customer_id, r.stock_code), r.at): r.unmatched for r in got if r.unmatched} == unmatched
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_revenue_after_returns_equals_a_stack_of_units(spark, data_root, table_set):
+    base = f"{data_root}/{table_set}"
+    sales = duckdb_frame(base, ret.RETURNS_AND_SALES_SQL + "SELECT * FROM sales")
+    returned = duckdb_frame(base, ret.RETURNS_AND_SALES_SQL + "SELECT * FROM returned")
+    sold = {(r.customer_id, r.stock_code) for r in returned.itertuples() if r.stock_code is not None}
+    moves = [((r.customer_id, r.stock_code), r.invoice_date, False, r.invoice_no, r.unit_price, r.quantity)
+             for r in sales.itertuples() if (r.customer_id, r.stock_code) in sold]
+    moves += [((r.customer_id, str(r.stock_code)), r.returned_at, True, "", 0, r.units) for r in returned.itertuples()]
+    cancelled, unmatched = _stacked(moves)
+    months = defaultdict(lambda: [0, 0, 0])
+    for r in sales.itertuples():
+        months[f"{r.invoice_date:%Y-%m}"][0] += round(r.quantity * r.unit_price * 100)
+    for (_, at, _, price), units in cancelled.items():
+        months[f"{at:%Y-%m}"][1] += round(units * price * 100)
+    for r in returned.itertuples():
+        months[f"{r.returned_at:%Y-%m}"][2] += 0
+    for (_, at), units in unmatched.items():
+        months[f"{at:%Y-%m}"][2] += units
+    got = q.revenue_after_returns(spark, base).collect()
+    assert {r.month: [int(r.revenue * 100), int(r.returned * 100), r.unmatched_units] for r in got} == months
+    assert all(r.net == r.revenue - r.returned and r.returned <= r.revenue for r in got)

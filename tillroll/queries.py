@@ -347,6 +347,11 @@ def match_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     return ret.match_returns(read_raw_lines(spark, base_dir), s.invoice_items, s.invoices)
 
 
+def revenue_after_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _star(spark, base_dir)
+    return ret.revenue_after_returns(read_raw_lines(spark, base_dir), s.invoice_items, s.invoices)
+
+
 def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.bought_together(_star(spark, base_dir).invoice_items)
 
