@@ -1,5 +1,7 @@
 """Cleaning, star building and merges: reference SQL on sf0.01 and the odd tables, plus the load laws."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tillroll.operators import star as st
 from tillroll.plans import ingest as ing
 from tillroll.plans import quality as qa
 from tillroll.sources.store import TableStore
-from tillroll.sources.tables import Star, read_raw_lines
+from tillroll.sources.tables import read_raw_lines
 
 PAIRS = [
     (q.clean_raw_lines, ing.CLEAN_RAW_LINES_SQL),
@@ -108,20 +110,39 @@ def test_quarantine_and_clean_partition_the_lines(spark, sf001):
     assert clean.join(bad, ["source_file", "line_no"]).count() == 0
 
 
-def test_merges_are_idempotent(spark, sf001, tmp_path):
-    star = Star.load(spark, sf001).as_dict()
-    raw = read_raw_lines(spark, sf001)
-    store = TableStore(spark, str(tmp_path / "star"))
-    first = {r.table_name: r for r in ing.incremental_load(star, raw, store).collect()}
+def _files(folder):
+    return {os.path.join(at, name): os.stat(os.path.join(at, name)).st_mtime_ns for at, _, names in os.walk(folder)
+            for name in names if name.endswith(".parquet")}
+
+
+def test_merges_are_idempotent_and_write_only_new_rows(spark, sf001, tmp_path):
+    out = str(tmp_path / "star")
+    first = {r.table_name: r for r in q.incremental_load(spark, sf001, out).collect()}
     assert all(r.rows_after == r.rows_before + r.rows_added for r in first.values())
-    merged = {n: store.read(n) for n in ing.STAR_TABLES}
-    second = {r.table_name: r.rows_added for r in ing.incremental_load(merged, raw, store).collect()}
+    store = TableStore(spark, out)
+    written = sum(spark.read.parquet(*[path for path in _files(out) if "/invoice_items/" in path]).groupBy().count().first())
+    assert written == first["invoice_items"].rows_added > 0
+    before = _files(out)
+    second = {r.table_name: r.rows_added for r in q.incremental_load(spark, sf001, out).collect()}
     assert second == {"customers": 0, "products": 0, "invoices": 0, "invoice_items": 0}
+    assert before.items() <= _files(out).items()
     ids = store.read("invoice_items")
-    assert ids.select("id").distinct().count() == ids.count()
+    assert ids.select("id").distinct().count() == ids.count() == first["invoice_items"].rows_after
     assert ids.where(F.col("invoice_no").isNull()).count() == 0
 
 
+@pytest.mark.parametrize("upsert", [q.upsert_customers, q.upsert_products, q.append_invoice_items, q.upsert_invoices],
+                         ids=lambda f: f.__name__)
+def test_reports_open_a_star_after_each_upsert(spark, sf001, tmp_path, upsert):
+    out = str(tmp_path / "star")
+    q.load_star_from_raw(spark, sf001, out)
+    revenue = q.monthly_revenue(spark, out).orderBy("month").collect()
+    n = upsert(spark, sf001, out).count()
+    assert upsert(spark, sf001, out).count() == n > 0
+    assert q.monthly_revenue(spark, out).orderBy("month").collect() == revenue
+    assert TableStore(spark, out).read("quarantine").count() > 0
+
+
 def test_load_rerun_gives_same_counts(spark, sf001, tmp_path):
     out = str(tmp_path / "star")
     a = {r.table_name: r.rows for r in q.load_star_from_raw(spark, sf001, out).collect()}

@@ -61,26 +61,29 @@ def load_traced_star(raw: DataFrame, store: TableStore) -> DataFrame:
                     "stock_code", "description", "quantity", "unit_price"))
 
 
-def incremental_load(star: dict[str, DataFrame], raw: DataFrame, store: TableStore) -> DataFrame:
-    """Merge newly landed lines into an existing star and commit the merged tables together.
+def new_rows(store: TableStore, clean: DataFrame, tables: list[str]) -> dict[str, DataFrame]:
+    """The rows that the clean lines add to ``tables`` of the stored star."""
+    customers, products, invoices, items = (store.read(name) for name in STAR_TABLES)
+    new = {"customers": lambda: st.new_customers(customers, clean), "products": lambda: st.new_products(products, clean),
+           "invoices": lambda: st.new_invoices(invoices, clean),
+           "invoice_items": lambda: st.new_invoice_items(items, invoices, clean)}
+    return {name: new[name]() for name in tables}
 
-    Dimensions and headers gain only keys they lack (existing rows never
-    change); lines are appended only for invoices that were not yet loaded.
-    Returns rows before, added and after per star table.
+
+def incremental_load(raw: DataFrame, store: TableStore) -> DataFrame:
+    """Add newly landed lines to the stored star, all tables in one commit.
+
+    Dimensions and headers gain only keys they lack (existing rows never change); lines are appended only for invoices
+    that were not yet loaded.  Only the new rows are written.  The quarantine and audit are those of this load.  Returns
+    rows before, added and after per star table.
     """
     classified = classified_lines(raw)
-    clean = clean_from(classified)
-    merged = {
-        "customers": st.upsert_customers(star["customers"], clean),
-        "products": st.upsert_products(star["products"], clean),
-        "invoices": st.upsert_invoices(star["invoices"], clean),
-        "invoice_items": st.append_invoice_items(star["invoice_items"], star["invoices"], clean),
-    }
-    version = store.commit({**merged, "quarantine": quarantine_from(classified),
-                            "cleaning_audit": audit_from(raw, classified)})
-    after = _row_counts({n: store.read(n, version) for n in STAR_TABLES}, STAR_TABLES).withColumnRenamed("rows", "rows_after")
-    before = _row_counts(star, STAR_TABLES).withColumnRenamed("rows", "rows_before")
-    return (before.join(after, "table_name")
+    before = store.latest_version()
+    after = store.commit({"quarantine": quarantine_from(classified), "cleaning_audit": audit_from(raw, classified)},
+                         added=new_rows(store, clean_from(classified), STAR_TABLES))
+    counts = [_row_counts({name: store.read(name, version) for name in STAR_TABLES}, STAR_TABLES).withColumnRenamed("rows", column)
+              for version, column in ((before, "rows_before"), (after, "rows_after"))]
+    return (counts[0].join(counts[1], "table_name")
             .select("table_name", "rows_before", (F.col("rows_after") - F.col("rows_before")).alias("rows_added"),
                     "rows_after"))
 

@@ -29,7 +29,8 @@ def loaded_sales(items: DataFrame, invoices: DataFrame, classified: DataFrame) -
     clean = clean_from(classified)
     new = clean.where(F.col("invoice_no").isNotNull()).join(invoices.select("invoice_no"), "invoice_no", "left_anti")
     columns = ["invoice_no", "stock_code", "quantity", "unit_price"]
-    return items.select(columns).unionByName(new.select(columns)).join(st.upsert_invoices(invoices, clean), "invoice_no")
+    heads = invoices.select("invoice_no", "invoice_date", "customer_id").unionByName(st.new_invoices(invoices, clean))
+    return items.select(columns).unionByName(new.select(columns)).join(heads, "invoice_no")
 
 
 def match_returns(raw: DataFrame, items: DataFrame, invoices: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from tillroll.plans import returns as ret
 from tillroll.plans import segments as seg
 from tillroll.session import model_dir, work_dir
 from tillroll.sources.csv_files import lines_of_files
+from tillroll.sources.schemas import STAR
 from tillroll.sources.store import RunLog, TableStore
 from tillroll.sources.tables import Star, read_raw_lines, table_path, write_csv
 
@@ -301,36 +302,34 @@ def load_star_from_csv(spark: SparkSession, base_dir: str, output_dir: str | Non
     return ing.load_traced_star(lines_of_files(spark.read.parquet(table_path(base_dir, "csv_exports"))), store)
 
 
-def _stored_star(spark: SparkSession, base_dir: str, store: TableStore) -> Star:
-    """The star as the store's last load left it; before any load, the one under ``base_dir``."""
-    return Star.load(spark, base_dir if store.latest_version() is None else store.root)
+def _star_store(spark: SparkSession, base_dir: str, output_dir: str | None) -> TableStore:
+    """A store that holds a star: as earlier loads left it, or else the one under ``base_dir``, whose files it shares."""
+    store = TableStore(spark, output_dir or work_dir(spark, "star"))
+    if store.latest_version() is None:
+        store.adopt({name: (schema, table_path(base_dir, name)) for name, schema in STAR.items()})
+    return store
 
 
-def _merge_one(spark: SparkSession, name: str, merged: DataFrame, output_dir: str | None) -> DataFrame:
-    store = TableStore(spark, output_dir or work_dir(spark, name))
-    version = store.commit({name: merged})
-    return store.read(name, version)
+def _upsert(spark: SparkSession, base_dir: str, output_dir: str | None, name: str) -> DataFrame:
+    store = _star_store(spark, base_dir, output_dir)
+    version = store.commit({}, added=ing.new_rows(store, _clean(spark, base_dir), [name]))
+    return store.read(name, version).select(STAR[name].fieldNames())
 
 
 def upsert_customers(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    s = _star(spark, base_dir)
-    return _merge_one(spark, "customers", st.upsert_customers(s.customers, _clean(spark, base_dir)), output_dir)
+    return _upsert(spark, base_dir, output_dir, "customers")
 
 
 def upsert_products(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    s = _star(spark, base_dir)
-    return _merge_one(spark, "products", st.upsert_products(s.products, _clean(spark, base_dir)), output_dir)
+    return _upsert(spark, base_dir, output_dir, "products")
 
 
 def upsert_invoices(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    s = _star(spark, base_dir)
-    return _merge_one(spark, "invoices", st.upsert_invoices(s.invoices, _clean(spark, base_dir)), output_dir)
+    return _upsert(spark, base_dir, output_dir, "invoices")
 
 
 def append_invoice_items(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    s = _star(spark, base_dir)
-    merged = st.append_invoice_items(s.invoice_items, s.invoices, _clean(spark, base_dir))
-    return _merge_one(spark, "invoice_items", merged, output_dir)
+    return _upsert(spark, base_dir, output_dir, "invoice_items")
 
 
 def incremental_load(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -338,8 +337,7 @@ def incremental_load(spark: SparkSession, base_dir: str, output_dir: str | None
 
     A star that earlier loads committed there is merged into, so landings add up and a rerun adds nothing.
     """
-    store = TableStore(spark, output_dir or work_dir(spark, "star"))
-    return ing.incremental_load(_stored_star(spark, base_dir, store).as_dict(), read_raw_lines(spark, base_dir), store)
+    return ing.incremental_load(read_raw_lines(spark, base_dir), _star_store(spark, base_dir, output_dir))
 
 
 def match_returns(spark: SparkSession, base_dir: str) -> DataFrame:

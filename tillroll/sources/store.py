@@ -1,11 +1,9 @@
 """Write-once folders with append-only logs, so readers see whole results and nothing is overwritten.
 
-``TableStore`` keeps versions of a set of tables: each commit writes every
-table into a fresh folder and only then appends one row to the ``_commits``
-log; readers resolve the latest committed version through the log.  A commit
-that stops midway leaves an unreferenced folder, and the next attempt writes
-a new one, so a restart never doubles rows and no existing folder is ever
-replaced or deleted.
+``TableStore`` keeps versions of a set of tables.  A version lists the folders of each of its tables.  A commit
+writes new folders, for tables that it replaces or adds rows to, and only then appends a version to the
+``_versions`` log; all other folders stay as they are, shared with earlier versions.  A commit that stops midway
+leaves folders that no version names, and the next attempt writes new ones, so a restart never doubles rows.
 
 ``RunLog`` does the same for whole job outputs (models, CSV hand-offs): each
 run writes into a fresh sub-folder and records it when done.
@@ -17,17 +15,12 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("committed_at", T.TimestampType()),
-    T.StructField("tables", T.ArrayType(T.StringType())),
-    T.StructField("tag", T.LongType()),
-    T.StructField("folder", T.StringType()),
-])
+_TABLE = "struct<name: string, schema: string, folders: array<string>>"
+_VERSIONS = f"version bigint, committed_at timestamp, tables array<{_TABLE}>"
 
 _RUN_SCHEMA = T.StructType([
     T.StructField("finished_at", T.TimestampType()),
@@ -43,53 +36,58 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._folders: dict[int, str] = {}
 
-    @property
-    def commit_log(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _log(self):
+    def _row(self, version: int | None = None) -> Row | None:
+        """One version of the log, the latest by default."""
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commit_log)
+            log = self.spark.read.schema(_VERSIONS).parquet(f"{self.root}/_versions")
         except AnalysisException:
             return None
+        if version is not None:
+            log = log.where(F.col("version") == version)
+        return log.orderBy(F.desc("version")).first()
 
-    def latest_version(self, before_tag: int | None = None) -> int | None:
-        """Latest committed version; with ``before_tag``, the latest one committed under a smaller tag."""
-        log = self._log()
-        if log is None:
-            return None
-        if before_tag is not None:
-            log = log.where(F.col("tag") < before_tag)
-        row = log.agg(F.max("version")).first()
-        return row[0] if row and row[0] is not None else None
-
-    def _folder(self, version: int) -> str:
-        if version not in self._folders:
-            row = self._log().where(F.col("version") == version).select("folder").first()
-            if row is None:
-                raise FileNotFoundError(f"version {version} is not committed under {self.root}")
-            self._folders[version] = row[0]
-        return self._folders[version]
+    def _tables(self, version: int | None = None) -> dict[str, tuple[str, list[str]]]:
+        """Schema and folders of each table of a version."""
+        row = self._row(version)
+        return {t["name"]: (t["schema"], list(t["folders"])) for t in row["tables"]} if row else {}
+
+    def latest_version(self) -> int | None:
+        row = self._row()
+        return row["version"] if row else None
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
-        v = version if version is not None else self.latest_version()
-        if v is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/{self._folder(v)}/{name}")
-
-    def commit(self, tables: dict[str, DataFrame], tag: int | None = None) -> int:
-        """Write every table into a new folder, then record the commit (optionally tagged, for example
-        with a stream batch id)."""
-        version = (self.latest_version() or 0) + 1
-        folder = _fresh_name(f"v{version}")
+        tables = self._tables(version)
+        if name not in tables:
+            raise FileNotFoundError(f"no table {name} in version {version or 'latest'} under {self.root}")
+        schema, folders = tables[name]
+        paths = [folder if "/" in folder else f"{self.root}/{folder}/{name}" for folder in folders]
+        return self.spark.read.schema(T.StructType.fromDDL(schema)).parquet(*paths)
+
+    def adopt(self, tables: dict[str, tuple[T.StructType, str]]) -> int:
+        """Start a version from tables that lie elsewhere (schema and path); they are read in place and never changed."""
+        return self._record({name: (schema.toDDL(), [path]) for name, (schema, path) in tables.items()})
+
+    def commit(self, tables: dict[str, DataFrame], added: dict[str, DataFrame] | None = None) -> int:
+        """Record a version with ``tables`` in place of those of the same name and the ``added`` rows behind those that
+        are there.  Added rows take the columns of their table.  Every other table stays as it was."""
+        held = self._tables()
+        folder = _fresh_name("v")
         for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{self.root}/{folder}/{name}")
-        entry = self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc), sorted(tables), tag, folder)], _COMMIT_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.commit_log)
-        self._folders[version] = folder
+            df.write.parquet(f"{self.root}/{folder}/{name}")
+            held[name] = (df.schema.toDDL(), [folder])
+        for name, df in (added or {}).items():
+            schema, folders = held[name]
+            columns = [F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in T.StructType.fromDDL(schema)]
+            df.select(columns).write.parquet(f"{self.root}/{folder}/{name}")
+            held[name] = (schema, [*folders, folder])
+        return self._record(held)
+
+    def _record(self, tables: dict[str, tuple[str, list[str]]]) -> int:
+        version = (self.latest_version() or 0) + 1
+        entry = (version, dt.datetime.now(dt.timezone.utc), [(name, *table) for name, table in tables.items()])
+        self.spark.createDataFrame([entry], _VERSIONS).coalesce(1).write.mode("append").parquet(f"{self.root}/_versions")
         return version
 
 
