@@ -10,7 +10,7 @@ from tillroll import queries as q
 from tillroll.operators import cleaning as cl
 from tillroll.plans import ingest as ing
 from tillroll.sources.tables import read_raw_lines
-from tillroll.streaming.landing import run_until_caught_up
+from tillroll.streaming.landing import LandingProcessor, run_until_caught_up
 
 
 def _land(spark, raw, day_rows, folder, name):
@@ -43,6 +43,25 @@ def test_stream_matches_batch(spark, sf001, tmp_path):
     assert bad.count() == cl.quarantine(raw).count()
 
 
+def test_batches_read_only_their_own_days_and_retries_count_once(spark, sf001, tmp_path):
+    raw = read_raw_lines(spark, sf001)
+    first, second = (raw.where(F.col("source_file") == name) for name in
+                     [r[0] for r in raw.select("source_file").distinct().orderBy("source_file").limit(2).collect()])
+    proc = LandingProcessor(str(tmp_path))
+    proc.process(first, 0)
+    once = sorted(map(tuple, proc.daily_totals(spark).collect()))
+    proc.process(first, 0)  # stopped before the stream noted its progress
+    assert sorted(map(tuple, proc.daily_totals(spark).collect())) == once
+    written = {os.path.join(at, name) for at, _, names in os.walk(tmp_path) for name in names}
+    proc.process(second, 1)
+    assert written <= {os.path.join(at, name) for at, _, names in os.walk(tmp_path) for name in names}
+    known = proc._history(spark, "day_orders", spark.createDataFrame([(once[0][0],)], "invoice_day date"), "invoice_day", 1)
+    scan = known._jdf.queryExecution().executedPlan().toString()
+    assert "invoice_day" in scan.split("PartitionFilters: [")[1].split("]")[0]
+    expected = cl.clean_lines(first.unionByName(second)).where(F.col("invoice_no").isNotNull())
+    assert sum(r.lines for r in proc.daily_totals(spark).collect()) == expected.count()
+
+
 def test_stream_queries_match_reference(spark, sf001):
     assert_same(q.streaming_ingest(spark, sf001).toPandas(), duckdb_frame(sf001, ing.CLEAN_RAW_LINES_SQL))
     assert_same(q.streaming_daily_revenue(spark, sf001).toPandas(), duckdb_frame(sf001, ing.STREAMING_DAILY_REVENUE_SQL))

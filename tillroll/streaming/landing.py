@@ -7,181 +7,144 @@ batch the processor
 * classifies the batch's distinct lines with the batch cleaning rules,
 * drops lines already ingested by an earlier batch (a redelivered file), looking
   only at earlier lines of the same source files,
-* appends clean and rejected lines under a fresh ``batch_id=N/attempt=...``
-  folder and records the batch in the ``_batches`` log only after every
-  write succeeded; readers take the recorded attempt of each batch, so a
-  retried batch never doubles lines and no folder is rewritten,
-* keeps daily totals and per-customer purchase state as small tables
-  committed through a :class:`TableStore`, tagged with the batch id; a retried
-  batch starts again from the state committed before it.
-
-Distinct orders per day and per customer stay exact across batches because
-new (day, invoice) and (customer, invoice) pairs are checked against the pairs
-already recorded for the same days and customers.  Progress through the
-landed files is kept in the stream checkpoint, so a restart resumes after the
+* adds what is new to its tables: clean and rejected lines, and for each day and each customer the batch touches its change of
+  totals and the orders not seen there before.
+
+Tables only grow.  Each batch writes its rows under ``attempt`` folders of their own and is recorded in the ``_batches`` log
+after every write succeeded; readers take the recorded attempt of each batch, so a retried batch never doubles
+lines.  Orders lie in folders by day and by group of customers, so a batch reads the history of its own days and
+groups only.  Totals are the sums of the changes.
+
+Progress through the landed files is kept in the stream checkpoint, so a restart resumes after the
 last committed batch.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.functions.numbers import line_revenue
 from tillroll.operators.cleaning import classify, clean_from, distinct_lines, quarantine_from
 from tillroll.sources.schemas import CLEAN_LINES, RAW_LINES, RAW_TEXT_FIELDS
-from tillroll.sources.store import TableStore
 
-DAILY_STATE = "daily_totals"
-CUSTOMER_STATE = "customer_purchases"
+# Customers are kept in so many groups, files in as many.
+GROUPS = 64
+
+# Columns of each table, and the one whose values are folders.
+TABLES = {
+    "files": ("source_file string", "file_group int"),
+    "clean": (", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CLEAN_LINES), "file_group int"),
+    "quarantine": ("source_file string, line_no bigint, reason string, " + ", ".join(f"{c} string" for c in RAW_TEXT_FIELDS),
+                   "file_group int"),
+    "day_orders": ("invoice_no string", "invoice_day date"),
+    "customer_orders": ("customer_id bigint, invoice_no string", "customer_group int"),
+    "day_changes": ("invoice_day date, revenue decimal(38,2), orders bigint, lines bigint", ""),
+    "customer_changes": ("customer_id bigint, first_purchase timestamp_ntz, last_purchase timestamp_ntz, invoices bigint", ""),
+}
 
 
-_BATCH_LOG = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+def group_of(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(GROUPS)).cast("int")
 
 
 class LandingProcessor:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self._attempt = None
 
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _committed(self, spark: SparkSession, before: int | None = None):
-        """(batch_id, attempt) of recorded batches, the last record per batch winning."""
+    def _recorded(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The attempt that counts for each batch: the last one recorded."""
         try:
-            log = spark.read.schema(_BATCH_LOG).parquet(self._path("_batches")).collect()
+            log = spark.read.schema("batch_id bigint, attempt string, at timestamp").parquet(f"{self.root}/_batches")
         except AnalysisException:
-            return []
-        chosen = {}
-        for r in log:
-            chosen[r.batch_id] = r.attempt
-        return sorted((b, a) for b, a in chosen.items() if before is None or b < before)
-
-    def _read(self, spark: SparkSession, name: str, before: int | None = None) -> DataFrame | None:
-        paths = [f"{self._path(name)}/batch_id={b}/attempt={a}" for b, a in self._committed(spark, before)]
-        return spark.read.parquet(*paths) if paths else None
-
-    def _earlier(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
-        return self._read(spark, name, before=batch_id)
+            return None
+        if before is not None:
+            log = log.where(F.col("batch_id") < before)
+        return log.groupBy("batch_id").agg(F.max_by("attempt", "at").alias("attempt"))
+
+    def _read(self, spark: SparkSession, name: str, before: int | None = None) -> DataFrame:
+        """The rows that recorded batches (those ``before`` one) added to a table."""
+        columns, folder = TABLES[name]
+        schema = ", ".join(filter(None, [columns, folder]))
+        recorded = self._recorded(spark, before)
+        try:
+            rows = spark.read.schema(f"{schema}, attempt string").parquet(f"{self.root}/{name}")
+        except AnalysisException:
+            return spark.createDataFrame([], schema)
+        if recorded is None:
+            return rows.drop("attempt").limit(0)
+        return rows.join(recorded, "attempt", "left_semi").drop("attempt")
 
-    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        df.write.parquet(f"{self._path(name)}/batch_id={batch_id}/attempt={self._attempt}")
+    def _add(self, df: DataFrame, name: str, attempt: str) -> None:
+        folder = TABLES[name][1].split(" ")[0]
+        folders = list(filter(None, [folder, "attempt"]))
+        df.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(*folders).parquet(f"{self.root}/{name}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        self._attempt = uuid.uuid4().hex[:12]
-        self._process(spark, batch, batch_id)
-        spark.createDataFrame([(batch_id, self._attempt)], _BATCH_LOG).coalesce(1).write.mode("append") \
-            .parquet(self._path("_batches"))
-
-    def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        classified = classify(distinct_lines(batch)).checkpoint(eager=True)
-        files = classified.select("source_file").distinct().checkpoint(eager=True)
-        # Only files that landed in an earlier batch (redeliveries) need a line-level check; the record of
-        # landed files holds one row per file, so a batch of new files skips the history entirely.
-        earlier_files = self._earlier(spark, "files", batch_id)
-        again = files.join(earlier_files, "source_file", "left_semi") if earlier_files is not None else None
-        seen = None
-        if again is not None and again.take(1):
+        spark, attempt = batch.sparkSession, f"a-{uuid.uuid4().hex[:12]}"
+        self._process(spark, batch, batch_id, attempt)
+        (spark.createDataFrame([(batch_id, attempt, dt.datetime.now(dt.timezone.utc))], "batch_id bigint, attempt string, at timestamp")
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/_batches"))
+
+    def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int, attempt: str) -> None:
+        classified = classify(distinct_lines(batch)).withColumn("file_group", group_of("source_file")).checkpoint(eager=True)
+        files = classified.select("source_file", "file_group").distinct()
+        new = classified
+        # Only files that landed in an earlier batch need a line-level check.
+        again = self._history(spark, "files", files, "file_group", batch_id).join(files, "source_file", "left_semi").checkpoint(eager=True)
+        if not again.isEmpty():
             for name in ("clean", "quarantine"):
-                prev = self._earlier(spark, name, batch_id)
-                if prev is not None:
-                    keys = prev.select("source_file", "line_no").join(F.broadcast(again), "source_file", "left_semi")
-                    seen = keys if seen is None else seen.unionByName(keys)
-        new = classified.join(seen, ["source_file", "line_no"], "left_anti") if seen is not None else classified
-        new = new.checkpoint(eager=True)
-        clean = clean_from(new)
-        self._write(files, "files", batch_id)
-        self._write(clean, "clean", batch_id)
-        self._write(quarantine_from(new), "quarantine", batch_id)
-        lines = clean.where(F.col("invoice_no").isNotNull())
-        self._update_daily(spark, lines, batch_id)
-        self._update_customers(spark, lines, batch_id)
-
-    def _new_pairs(self, spark, lines: DataFrame, key: str, name: str, batch_id: int) -> DataFrame:
-        pairs = lines.select(key, "invoice_no").distinct()
-        prev = self._earlier(spark, name, batch_id)
-        if prev is not None:
-            prev = prev.join(pairs.select(key).distinct(), key, "left_semi")
-            pairs = pairs.join(prev, [key, "invoice_no"], "left_anti")
-        pairs = pairs.checkpoint(eager=True)
-        self._write(pairs, name, batch_id)
-        return pairs
-
-    def _update_daily(self, spark, lines: DataFrame, batch_id: int) -> None:
-        dayed = lines.withColumn("invoice_day", F.to_date("invoice_date"))
-        pairs = self._new_pairs(spark, dayed, "invoice_day", "day_invoices", batch_id)
-        delta = (dayed.groupBy("invoice_day")
-                 .agg(F.sum(line_revenue(F.col("quantity"), F.col("unit_price"))).cast("decimal(38,2)").alias("revenue"),
-                      F.count(F.lit(1)).alias("lines"))
-                 .join(pairs.groupBy("invoice_day").agg(F.count(F.lit(1)).alias("orders")), "invoice_day", "full"))
-        store = TableStore(spark, self._path(DAILY_STATE))
-        before = store.latest_version(before_tag=batch_id)
-        if before is not None:
-            old = store.read(DAILY_STATE, before)
-            delta = (old.join(delta.select("invoice_day", F.col("revenue").alias("dr"), F.col("lines").alias("dl"),
-                                           F.col("orders").alias("do")), "invoice_day", "full")
-                     .select("invoice_day",
-                             (F.coalesce("revenue", F.lit(0)) + F.coalesce("dr", F.lit(0))).cast("decimal(38,2)").alias("revenue"),
-                             (F.coalesce("lines", F.lit(0)) + F.coalesce("dl", F.lit(0))).alias("lines"),
-                             (F.coalesce("orders", F.lit(0)) + F.coalesce("do", F.lit(0))).alias("orders")))
-        else:
-            delta = delta.select("invoice_day", F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)").alias("revenue"),
-                                 F.coalesce("lines", F.lit(0)).alias("lines"), F.coalesce("orders", F.lit(0)).alias("orders"))
-        store.commit({DAILY_STATE: delta}, tag=batch_id)
-
-    def _update_customers(self, spark, lines: DataFrame, batch_id: int) -> None:
-        pairs = self._new_pairs(spark, lines, "customer_id", "customer_invoices", batch_id)
-        delta = (lines.groupBy("customer_id").agg(F.min("invoice_date").alias("first_purchase"),
-                                                  F.max("invoice_date").alias("last_purchase"))
-                 .join(pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("invoices")), "customer_id", "left"))
-        store = TableStore(spark, self._path(CUSTOMER_STATE))
-        before = store.latest_version(before_tag=batch_id)
-        if before is not None:
-            old = store.read(CUSTOMER_STATE, before)
-            d = delta.select("customer_id", F.col("first_purchase").alias("f"), F.col("last_purchase").alias("l"),
-                             F.col("invoices").alias("n"))
-            delta = old.join(d, "customer_id", "full").select(
-                "customer_id", F.least("first_purchase", "f").alias("first_purchase"),
-                F.greatest("last_purchase", "l").alias("last_purchase"),
-                (F.coalesce("invoices", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("invoices"))
-        else:
-            delta = delta.select("customer_id", "first_purchase", "last_purchase",
-                                 F.coalesce("invoices", F.lit(0)).alias("invoices"))
-        store.commit({CUSTOMER_STATE: delta}, tag=batch_id)
+                seen = self._history(spark, name, again, "file_group", batch_id)
+                new = new.join(seen.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
+            new = new.checkpoint(eager=True)
+        clean = clean_from(new).withColumn("file_group", group_of("source_file"))
+        self._add(files, "files", attempt)
+        self._add(clean, "clean", attempt)
+        self._add(quarantine_from(new).withColumn("file_group", group_of("source_file")), "quarantine", attempt)
+        orders = clean.where(F.col("invoice_no").isNotNull()).withColumns({
+            "invoice_day": F.to_date("invoice_date"), "customer_group": group_of("customer_id")})
+        self._add_changes(spark, orders, batch_id, attempt, "day", ["invoice_day"], "invoice_day", "orders", [
+            F.sum(line_revenue(F.col("quantity"), F.col("unit_price"))).cast("decimal(38,2)").alias("revenue"),
+            F.count(F.lit(1)).alias("lines")])
+        self._add_changes(spark, orders, batch_id, attempt, "customer", ["customer_id"], "customer_group", "invoices", [
+            F.min("invoice_date").alias("first_purchase"), F.max("invoice_date").alias("last_purchase")])
+
+    def _history(self, spark: SparkSession, name: str, touched: DataFrame, folder: str, batch_id: int) -> DataFrame:
+        """Earlier rows of a table in the folders that ``touched`` has rows of; the scan skips all others."""
+        folders = [row[0] for row in touched.select(folder).distinct().collect()]  # days of the batch, or at most GROUPS
+        return self._read(spark, name, batch_id).where(F.col(folder).isin(folders))
+
+    def _add_changes(self, spark: SparkSession, orders: DataFrame, batch_id: int, attempt: str, name: str, key: list[str],
+                     folder: str, count: str, totals: list[Column]) -> None:
+        """Add the orders that are new for their ``key``, and by how much the key's totals change."""
+        columns = list(dict.fromkeys([*key, folder, "invoice_no"]))
+        known = self._history(spark, f"{name}_orders", orders, folder, batch_id)
+        new = orders.select(columns).distinct().join(known, [*key, "invoice_no"], "left_anti").select(columns).checkpoint(eager=True)
+        self._add(new, f"{name}_orders", attempt)
+        changes = (orders.groupBy(*key).agg(*totals).join(new.groupBy(*key).agg(F.count(F.lit(1)).alias(count)), key, "left")
+                   .fillna(0, [count]))
+        self._add(changes, f"{name}_changes", attempt)
 
     # -- results -------------------------------------------------------------
 
     def clean_lines(self, spark: SparkSession) -> DataFrame:
-        df = self._read(spark, "clean")
-        return (df if df is not None else spark.createDataFrame([], CLEAN_LINES)).drop("landed_at")
+        return self._read(spark, "clean").drop("landed_at", "file_group")
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        df = self._read(spark, "quarantine")
-        if df is None:
-            df = spark.createDataFrame([], "source_file string, line_no bigint, reason string, " +
-                                       ", ".join(f"{c} string" for c in RAW_TEXT_FIELDS))
-        return df
+        return self._read(spark, "quarantine").drop("file_group")
 
     def daily_totals(self, spark: SparkSession) -> DataFrame:
-        store = TableStore(spark, self._path(DAILY_STATE))
-        if store.latest_version() is None:
-            return spark.createDataFrame([], "invoice_day date, revenue decimal(31,2), orders bigint, lines bigint")
-        d = store.read(DAILY_STATE)
-        return d.select("invoice_day", F.round("revenue", 2).cast("decimal(31,2)").alias("revenue"),
-                        F.col("orders").cast("bigint"), F.col("lines").cast("bigint"))
+        return self._read(spark, "day_changes").groupBy("invoice_day").agg(
+            F.sum("revenue").cast("decimal(31,2)").alias("revenue"), F.sum("orders").alias("orders"), F.sum("lines").alias("lines"))
 
     def customer_purchases(self, spark: SparkSession) -> DataFrame:
-        store = TableStore(spark, self._path(CUSTOMER_STATE))
-        if store.latest_version() is None:
-            return spark.createDataFrame([], "customer_id bigint, first_purchase timestamp_ntz, last_purchase timestamp_ntz, invoices bigint")
-        c = store.read(CUSTOMER_STATE)
-        return c.select("customer_id", "first_purchase", "last_purchase", F.col("invoices").cast("bigint"))
+        return self._read(spark, "customer_changes").groupBy("customer_id").agg(
+            F.min("first_purchase").alias("first_purchase"), F.max("last_purchase").alias("last_purchase"),
+            F.sum("invoices").alias("invoices"))
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, pattern: str | None = None,
