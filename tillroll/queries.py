@@ -8,6 +8,7 @@ root (see :func:`tillroll.session.work_dir`).
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,14 @@ from tillroll.operators import cleaning as cl
 from tillroll.operators import evaluation as ev
 from tillroll.operators import star as st
 from tillroll.plans import approx as ap
+from tillroll.plans import backtest as bt
 from tillroll.plans import churn as ch
 from tillroll.plans import features as feat
 from tillroll.plans import forecast as fc
 from tillroll.plans import history as hist
 from tillroll.plans import ingest as ing
 from tillroll.plans import quality as qa
+from tillroll.plans import refresh as ref
 from tillroll.plans import reports as rep
 from tillroll.plans import returns as ret
 from tillroll.plans import segments as seg
@@ -121,9 +124,9 @@ def order_count_distribution(spark: SparkSession, base_dir: str, bins: int = 50)
     return rep.order_count_distribution(_star(spark, base_dir).invoices, bins)
 
 
-def rfm_base(spark: SparkSession, base_dir: str) -> DataFrame:
+def rfm_base(spark: SparkSession, base_dir: str, snapshot: dt.date | None = None) -> DataFrame:
     s = _star(spark, base_dir)
-    return rep.rfm_base(s.invoice_items, s.invoices)
+    return rep.rfm_base(s.invoice_items, s.invoices, snapshot)
 
 
 def rfm_histograms(spark: SparkSession, base_dir: str, bins: int = 50, cap: float = 5000.0) -> DataFrame:
@@ -153,9 +156,9 @@ def reconcile_revenue_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- customer features -----------------------------------------------------
 
-def customer_base(spark: SparkSession, base_dir: str) -> DataFrame:
+def customer_base(spark: SparkSession, base_dir: str, snapshot: dt.date | None = None) -> DataFrame:
     s = _star(spark, base_dir)
-    return feat.customer_base(s.invoice_items, s.invoices)
+    return feat.customer_base(s.invoice_items, s.invoices, snapshot)
 
 
 def behaviour_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -185,15 +188,28 @@ def segment_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return feat.segment_distribution(rule_segments(spark, base_dir))
 
 
-def customer_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The sixteen-column customer feature table (not written)."""
+def _saved_features(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
+    """A feature table saved with the star under ``base_dir``, unless the star has new lines since."""
+    store = TableStore(spark, base_dir)
+    if not store.has(name):
+        return None
+    saved = store.read(name)
+    made_from = saved.select("star_version").first()
+    return saved.drop("star_version") if made_from and store.unchanged(ing.STAR_TABLES, made_from[0]) else None
+
+
+def customer_feature_table(spark: SparkSession, base_dir: str, snapshot: dt.date | None = None) -> DataFrame:
+    """The sixteen-column customer feature table: the saved one where the star has it, else computed from the lines."""
+    saved = None if snapshot else _saved_features(spark, base_dir, "customer_features")
+    if saved is not None:
+        return saved
     s = _star(spark, base_dir)
-    return feat.customer_features(s.invoice_items, s.invoices)
+    return feat.customer_features(s.invoice_items, s.invoices, snapshot)
 
 
-def customer_features(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_features(spark: SparkSession, base_dir: str, output_dir: str | None = None, snapshot: dt.date | None = None) -> DataFrame:
     """The feature job: build the customer table, write it as header CSV for the models, log class and segment shares."""
-    table = customer_feature_table(spark, base_dir).checkpoint(eager=True)
+    table = customer_feature_table(spark, base_dir, snapshot).checkpoint(eager=True)
     target = _run_folder(spark, output_dir, "customer_features")
     write_csv(table, target)
     _finish(spark, output_dir, target)
@@ -226,8 +242,9 @@ def weekly_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weekly_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The weekly feature table (not written)."""
-    return feat.weekly_features(weekly_series(spark, base_dir))
+    """The weekly feature table: the saved one where the star has it, else computed from the lines."""
+    saved = _saved_features(spark, base_dir, "weekly_features")
+    return saved if saved is not None else feat.weekly_features(weekly_series(spark, base_dir))
 
 
 def weekly_features(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -340,6 +357,17 @@ def incremental_load(spark: SparkSession, base_dir: str, output_dir: str | None
     return ing.incremental_load(read_raw_lines(spark, base_dir), _star_store(spark, base_dir, output_dir))
 
 
+def refresh_after_load(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the landed lines into the stored star, save the feature tables of the merged star with it for the models, and
+    compare the headline figures before and after."""
+    store = _star_store(spark, base_dir, output_dir)
+    before = store.latest_version()
+    ing.incremental_load(read_raw_lines(spark, base_dir), store)
+    loaded = store.latest_version()
+    ref.save_features(store, loaded)
+    return ref.headline_figures(store, before, "before").unionByName(ref.headline_figures(store, loaded, "after"))
+
+
 def match_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _star(spark, base_dir)
     return ret.match_returns(read_raw_lines(spark, base_dir), s.invoice_items, s.invoices)
@@ -424,6 +452,15 @@ def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return scaled
 
 
+def backtest_churn(spark: SparkSession, base_dir: str, output_dir: str | None = None, **boosting) -> DataFrame:
+    """Write the churn history as a table, train both models on its past months and test them on its last one."""
+    folder = _run_folder(spark, output_dir, "churn_backtest")
+    churn_history(spark, base_dir).write.parquet(f"{folder}/churn_history")
+    result = bt.backtest(spark.read.parquet(f"{folder}/churn_history"), folder, **boosting)
+    _finish(spark, output_dir, folder)
+    return result
+
+
 def fit_churn_logistic(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the baseline on standardised train rows, save it with its scaler, score the test customers."""
     feats, split = _features_and_split(spark, base_dir)

@@ -64,6 +64,14 @@ class TableStore:
         paths = [folder if "/" in folder else f"{self.root}/{folder}/{name}" for folder in folders]
         return self.spark.read.schema(T.StructType.fromDDL(schema)).parquet(*paths)
 
+    def has(self, name: str) -> bool:
+        return name in self._tables()
+
+    def unchanged(self, names: list[str], since: int) -> bool:
+        """Whether the latest version holds the same rows of these tables as version ``since``."""
+        now, then = self._tables(), self._tables(since)
+        return all(name in then and now[name] == then[name] for name in names)
+
     def adopt(self, tables: dict[str, tuple[T.StructType, str]]) -> int:
         """Start a version from tables that lie elsewhere (schema and path); they are read in place and never changed."""
         return self._record({name: (schema.toDDL(), [path]) for name, (schema, path) in tables.items()})
@@ -80,8 +88,10 @@ class TableStore:
             schema, folders = held[name]
             columns = [F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
                        for f in T.StructType.fromDDL(schema)]
-            df.select(columns).write.parquet(f"{self.root}/{folder}/{name}")
-            held[name] = (schema, [*folders, folder])
+            path = f"{self.root}/{folder}/{name}"
+            df.select(columns).write.parquet(path)
+            if not self.spark.read.schema(schema).parquet(path).isEmpty():
+                held[name] = (schema, [*folders, folder])
         return self._record(held)
 
     def _record(self, tables: dict[str, tuple[str, list[str]]]) -> int:
