@@ -7,11 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import documents, staged, with_row_keys
+from tillroll.llm.common import discard, documents, staged, with_row_keys
 
 WINDOW = 3
 # Repeated runs of fewer words stay: greetings, headings and short notices are no copied passages.
 LEAST_WORDS = 30
+# One document in so many is looked at to find windows that repeat so often that they must be dealt to several tasks.
+SAMPLED_ONE_IN = 64
+LEAST_CROWD = 100
+DEALS = 64
 # Words end after each of these.
 _SPACES = " \t\n\x0b\x0c\r"
 
@@ -71,6 +75,37 @@ def _window_rows(df: DataFrame) -> DataFrame:
     return df.select("key", F.inline(_once(_word_hashes("text"), _windows)))
 
 
+def _crowded_windows(df: DataFrame) -> DataFrame | None:
+    """The windows that would fill a shuffle partition alone, judged by a sample of the documents, or None.
+
+    They are at most as many as there are partitions.  The sample only decides how rows are dealt to tasks.
+    """
+    spark = df.sparkSession
+    counts = staged(_window_rows(df.where(F.pmod(F.xxhash64("key"), F.lit(SAMPLED_ONE_IN)) == 0)).groupBy("window").count(), "sampled-windows")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    crowded = counts.where(F.col("count") > total / int(spark.conf.get("spark.sql.shuffle.partitions"))).where(F.col("count") > LEAST_CROWD)
+    rows = crowded.select("window").collect()
+    discard(counts)
+    return spark.createDataFrame(rows, "window bigint") if rows else None
+
+
+def _later_occurrences(windows: DataFrame, crowded: DataFrame | None) -> DataFrame:
+    """The windows that are not the first of their kind, by key and place.
+
+    Crowded ones are dealt to several tasks by document; the first of each task then meet once more.
+    """
+    order = ["key", "first"]
+    if crowded is None:
+        turn = F.row_number().over(Window.partitionBy("window").orderBy(*order))
+        return windows.withColumn("turn", turn).where(F.col("turn") > 1)
+    deal = F.when(F.col("crowded"), F.pmod(F.xxhash64("key"), F.lit(DEALS)).cast("int"))
+    dealt = windows.join(F.broadcast(crowded.withColumn("crowded", F.lit(True))), "window", "left").withColumn("deal", deal).drop("crowded")
+    turn = F.row_number().over(Window.partitionBy("window", "deal").orderBy(*order))
+    found = staged(dealt.withColumn("turn", turn).where((F.col("turn") > 1) | F.col("deal").isNotNull()), "repeated-windows")
+    firsts = found.where(F.col("turn") == 1).withColumn("turn", F.row_number().over(Window.partitionBy("window").orderBy(*order)))
+    return found.unionByName(firsts).where(F.col("turn") > 1)
+
+
 def repeated_runs(df: DataFrame) -> DataFrame:
     """For each document (``key``, ``text``) the runs of lines that repeat earlier ones: ``key`` and ``runs``, an ascending
     array of ``first`` and ``end``, the places of the first word and of the one after the last.
@@ -78,11 +113,7 @@ def repeated_runs(df: DataFrame) -> DataFrame:
     A window is a repeat unless it is the corpus's first of its kind, by key and place.  The lines that
     a document's repeated windows cover merge into runs.
     """
-    windows = _window_rows(df)
-    shared = windows.groupBy("window").count().where(F.col("count") > 1).select("window")
-    repeated = staged(windows.join(shared, "window"), "repeated-windows")
-    first = repeated.groupBy("window").agg(F.min(F.struct("key", "first")).alias("earliest"))
-    later = repeated.join(first, "window").where(F.struct("key", "first") > F.col("earliest")).select("key", "first", "end").distinct()
+    later = _later_occurrences(_window_rows(df), _crowded_windows(df)).select("key", "first", "end")
     in_order = Window.partitionBy("key").orderBy("first")
     gap = F.coalesce(F.col("first") > F.lag("end").over(in_order), F.lit(True))
     return (later.withColumn("opens", gap.cast("int")).withColumn("run", F.sum("opens").over(in_order))
