@@ -73,8 +73,10 @@ def write_tokens(docs: DataFrame, path: str, vocabulary_path: str, end_id: int =
     vocabulary = spark.sparkContext.broadcast(text)
     docs = docs.select(order_key("doc_id").alias("key"), F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
-    sample = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    texts = [row[0] for row in sample.select(F.substring("text", 1, SAMPLE_CHARS)).collect()]
+    # Ids are chosen first, so that only the texts of the sample reach the driver.
+    chosen = [row[0] for row in docs.select("key").distinct().orderBy(F.xxhash64("key"), "key").limit(SAMPLE_DOCUMENTS).collect()]
+    sample = docs.where(F.col("key").isin(chosen)).select("key", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    texts = [row["text"] for row in sample.orderBy("key", "text").limit(SAMPLE_DOCUMENTS).collect()]
     dictionary = train_dictionary([_packed(ids) for ids in encoder(text).encode(texts) if ids])
     name = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(name, dictionary)], "dictionary string, data binary").coalesce(1).write.parquet(f"{path}/dictionary")
