@@ -12,6 +12,7 @@ import array
 import functools
 import json
 import re
+import string
 
 import numpy as np
 
@@ -23,7 +24,9 @@ GROUP_CHARS = 1 << 20
 # So many new units go through the pre-tokenizer in one call.
 LEARNED_AT_ONCE = 500
 
-_IRREGULAR_SPACE = re.compile(r"\s\s|^\s|\s$|[^\S \n]|\x00")
+# Letters up to this one are spelled for the model here, all others by the pre-tokenizer.
+LAST_LATIN = "\u024f"
+
 _SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
 _is_word = re.compile(r" ?\S{1,%d}" % LONGEST_REMEMBERED).fullmatch
 
@@ -42,7 +45,10 @@ def encoder(vocabulary: str) -> "UnitEncoder":
 
 def units_of(text: str) -> list[str]:
     """The text in pieces that can be encoded apart; joined, they are the text."""
-    if _IRREGULAR_SPACE.search(text):
+    words = text.split()
+    spaces = len(text) - len("".join(words))
+    # Only single spaces and line breaks, each between two words, can be cut by plain replacement.
+    if spaces != len(words) - 1 or spaces != text.count(" ") + text.count("\n") or "\0" in text:
         return _SAFE_CUT.split(text)
     return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
@@ -73,7 +79,12 @@ class UnitEncoder:
         self.special = [t["content"] for t in json.loads(vocabulary).get("added_tokens", [])]
         # How the pre-tokenizer writes the space before a word.
         self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0].removesuffix("a")
+        pre_tokenize = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        # How it writes Latin letters, and the marks that it always parts from a word before them.
+        self.letters = {ord(c): pre_tokenize("a" + c)[0][0][1:] for c in map(chr, range(0x80, ord(LAST_LATIN) + 1)) if c.isalpha()}
+        self.marks = "".join(c for c in string.punctuation if len(pre_tokenize("a" + c)) == 2)
         self.known: dict[str, bytes] = {}
+        self.known_marks: dict[str, bytes] = {}
         self.pre_tokens = _PreTokens(self.tokenizer.model)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -91,6 +102,7 @@ class UnitEncoder:
         known = self.known
         if len(known) > REMEMBERED_UNITS:
             known.clear()
+            self.known_marks.clear()
             self.pre_tokens.clear()
         group = [units_of(text) for text in texts]
         new = set().union(*group).difference(known)
@@ -108,6 +120,11 @@ class UnitEncoder:
     def _whole(self, unit: str) -> bytes:
         return _pack(self.tokenizer.encode(unit, add_special_tokens=False).ids)
 
+    def _ids_of_marks(self, marks: str) -> bytes:
+        if marks not in self.known_marks:
+            self.known_marks[marks] = b"".join([self.pre_tokens[part] for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(marks)])
+        return self.known_marks[marks]
+
     def _learn(self, units: list[str]) -> None:
         """Normalize and pre-tokenize the new units together; the model runs once for each new pre-token."""
         plain = units
@@ -118,8 +135,11 @@ class UnitEncoder:
         rest = []
         for unit, text in zip(units, plain):
             word = text.removeprefix(" ")
-            if word.isalpha() and word.isascii():  # one pre-token
-                self.known[unit] = self.pre_tokens[word if word is text else self.space + word]
+            letters = word.rstrip(self.marks)
+            if letters.isalpha() and (letters.isascii() or max(letters) <= LAST_LATIN):  # one pre-token, and marks behind it
+                spelled = letters if letters.isascii() else letters.translate(self.letters)
+                ids = self.pre_tokens[spelled if word is text else self.space + spelled]
+                self.known[unit] = ids if letters == word else ids + self._ids_of_marks(word[len(letters):])
             else:
                 rest.append((unit, text))
         if not rest:
