@@ -85,6 +85,29 @@ def test_repeated_passages_go_and_first_ones_stay(spark):
     assert got[3].text.startswith(_words(0, 40)) and got[3].text.endswith("end of three")
 
 
+def test_crowded_windows_are_dealt_to_tasks_without_loss(spark, monkeypatch):
+    common, rare = _words(0, 60), _words(100, 60)
+    rows = [(i, f"{_words(1000 * i, 30)} {common} {rare if i % 50 == 7 else ''} {_words(1000 * i + 500, 30)}") for i in range(300)]
+    df = spark.createDataFrame(rows, DOCS)
+
+    def cut():
+        return sorted((r.doc_id, r.text, tuple(r.removed)) for r in line_dedup.remove_repeated_passages(df).collect())
+
+    monkeypatch.setattr(line_dedup, "SAMPLED_ONE_IN", 1)
+    monkeypatch.setattr(line_dedup, "LEAST_CROWD", 1000)
+    assert line_dedup._crowded_windows(df.withColumnRenamed("doc_id", "key")) is None
+    together = cut()
+    monkeypatch.setattr(line_dedup, "LEAST_CROWD", 0)
+    monkeypatch.setattr(line_dedup, "DEALS", 7)
+    spark.conf.set("spark.sql.shuffle.partitions", "300")
+    try:
+        assert line_dedup._crowded_windows(df.withColumnRenamed("doc_id", "key")).count() > 5
+        assert cut() == together
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert [bool(removed) for _, _, removed in together] == [False] + [True] * 299
+
+
 def _spelled(i, letters):
     return "".join(letters[int(d)] for d in str(1000 + i))
 
@@ -167,3 +190,11 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark):
         assert abs(r.taken - r.target) <= 200 and r.most <= 2
     assert sorted(map(str, got.collect())) == sorted(map(str, mixing.mix(sizes.repartition(5)).collect()))
     assert mixing.mix(sizes.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("n", [1, 64, 65, 4097])
+def test_a_source_misses_its_target_by_half_a_document_at_most(spark, n):
+    sizes = spark.range(n).selectExpr("id AS doc_id", "'a' AS source", "1000 + id % 9 AS size").unionByName(
+        spark.createDataFrame([(-1, "b", 400 * n), (-2, "c", 300 * n)], "doc_id bigint, source string, size bigint"))
+    taken = mixing.mix(sizes).where("source = 'a'").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("target").alias("target")).first()
+    assert abs(taken.taken - taken.target) <= 1008 / 2

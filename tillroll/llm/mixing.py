@@ -118,10 +118,10 @@ def mix(sizes: DataFrame, **shares) -> DataFrame:
                     F.col("size").cast("double").alias("size"), (rate - F.col("whole")).alias("share")))
     decided = [rows.where(F.col("share") == 0).select("source", "row", "share")]
     units, level = rows.where(F.col("share") > 0), 0
-    while most > 0:
+    while most > 0:  # the source with the most documents settles last, with all that are open in one group
         done = staged(_round_groups(units, level), "mix-level")
         decided.append(done.where(~F.col("waits")).select("source", "row", "share"))
-        units, level, most = done.where("waits").drop("waits"), level + 1, most // GROUP if most > GROUP else 0
+        units, level, most = done.where("waits").drop("waits"), level + 1, -(-most // GROUP) if most > GROUP else 0
     decided.append(units.select("source", "row", F.when(F.col("share") >= 0.5, 1.0).otherwise(0.0).alias("share")))
     every = decided[0]
     for more in decided[1:]:
