@@ -158,8 +158,7 @@ def test_words_and_their_hashes_stand_at_the_same_places(spark):
 
 
 def test_rules_come_before_the_model(spark):
-    examples = [(f"http://{u}", y) for y, urls in ((1, url_filter.BLOCKED_URLS), (0, url_filter.ALLOWED_URLS)) for u in urls]
-    model = url_filter.train_url_model(spark.createDataFrame(examples, "url string, label int"))
+    model = url_filter.train_url_model(url_filter.training_examples(spark))
     cases = {  # made-up addresses
         "http://A.Example.ORG/es/5": ("a.example.org", "/es/5", "example.org/es/", "block"),
         "https://example.org/en/17?x=/es/": ("example.org", "/en/17", "example.org/en/1", "block"),
@@ -173,6 +172,23 @@ def test_rules_come_before_the_model(spark):
     assert [got[i] for i in range(len(cases))] == list(cases.values())
 
 
+def test_new_hosts_are_mostly_judged_right(spark):
+    # Made-up hosts; none of these names is among the training examples.
+    harmful = """casino-palace vegas-slots sport-bets24 generic-viagra pills4you adult-live xxx-girls spam-network ads-tracker click-ads loans-today
+                 cash-loans login-verify malware-drop keygen-world warez-zone replica-bags free-prizes poker-bonus crypto-profits""".split()
+    ordinary = """local-history state-library garden-plants cooking-lessons walking-tours village-school music-museum ocean-research tram-times
+                  bread-recipes bird-atlas court-records city-theatre star-watching health-advice river-maps children-books rugby-club
+                  tea-garden photo-album""".split()
+    assert not {*harmful, *ordinary} & {*url_filter.BLOCKED_NAMES, *url_filter.ALLOWED_NAMES}
+    rows = [(i, f"https://{name}.example.net/en/{i}") for i, name in enumerate(harmful + ordinary)]
+    model = url_filter.train_url_model(url_filter.training_examples(spark))
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(spark.createDataFrame(rows, "page_id int, url string"), ["page_id"], model).collect()}
+    blocked = [got[i] == "block" for i in range(len(rows))]
+    print("blocked", sum(blocked[:20]), "of harmful hosts and", sum(blocked[20:]), "of ordinary ones",
+          [name for name, b, bad in zip(harmful + ordinary, blocked, [True] * 20 + [False] * 20) if b != bad])
+    assert sum(blocked[:20]) >= 16 and sum(blocked[20:]) <= 2
+
+
 def test_sources_stop_at_twice_their_words(spark):
     sizes = spark.createDataFrame([(1, "a", 10), (2, "b", 1000), (3, "c", 100), (4, None, 90), (5, "d", 0)], "doc_id bigint, source string, size bigint")
     got = {r.source: r.target for r in mixing.targets(sizes).collect()}

@@ -29,31 +29,40 @@ class Rule:
 RULES = (Rule("org", "/", "allow"), Rule("example.org", "/es/", "block"), Rule("example.org", "/en/1", "block"),
          Rule("com", "/fr/", "allow"), Rule("com", "/de/", "block"))
 
-# Addresses written for training: what gambling, pills, adult, spam and tracking sites call themselves, and ordinary sites.
-BLOCKED_URLS = """
-casino-win.example.com/en/1 casino-online.example.net/play www.casino-royal.example.org/de/77 best-casino.example.com/bonus
-win-casino.example.net/fr/12 poker-win.example.com/en/40 jackpot-win.example.net/es/9 free-bets.example.com/en/2
-free-bets.example.org/odds sports-bets.example.net/fr/31 blog.bets-online.example.com/de/5 free-spins.example.com/en/88
-cheap-pills.example.com/en/3 cheap-pills.example.net/buy www.cheap-meds.example.org/es/14 diet-pills.example.com/de/6
-buy-pills.example.net/en/250 cheap-viagra.example.com/order adult-x.example.com/en/4 adult-x.example.org/video
-m.adult-cams.example.net/fr/8 adult-video.example.com/de/91 xxx-adult.example.net/en/17 hot-x.example.com/es/63
-spam-farm.example.com/en/5 spam-farm.example.net/links www.link-farm.example.org/de/20 seo-spam.example.com/fr/44
-blog.spam-links.example.net/en/310 content-farm.example.com/es/7 ads-track.example.com/en/6 ads-track.example.net/click
-m.ads-click.example.org/de/19 pixel-track.example.com/fr/2 pop-ads.example.net/en/73 track-ads.example.com/es/28
+# Names written for training: what sites for gambling, pills, adult content, link spam, advert tracking, quick money,
+# phishing, malware, piracy and fakes call themselves, and names of ordinary sites.
+BLOCKED_NAMES = """
+online-casino casino-royal casino-bonus live-casino poker-room poker-stars-win slots-jackpot big-win-slots sports-betting bets-online best-bets
+lucky-spins free-spins roulette-live lottery-winner diet-pills pills-store buy-viagra cheap-meds cialis-online online-pharmacy steroids-shop
+miracle-cure weightloss-pills adult-cams adult-chat adult-video xxx-video xxx-tube porn-tube sex-dating nude-pics escort-girls hot-singles
+link-farm content-farm seo-spam spam-links spam-blast bulk-mail cheap-backlinks buy-followers pop-ads banner-ads ads-server ads-click click-track
+track-pixel tracking-cookie adserver-media payday-loans fast-loans quick-cash easy-money free-money bitcoin-doubler crypto-giveaway forex-profits
+get-rich-quick bank-verify verify-account secure-login-update account-alert-login phishing-kit password-stealer malware-host trojan-download
+free-keygen cracked-software crack-serials warez-download torrent-movies hack-tools game-hacks virus-alert replica-watches fake-handbags fake-id
+counterfeit-notes cheap-replica free-iphone win-a-prize survey-rewards clickbait-daily prize-claim free-gift-cards
 """.split()
-ALLOWED_URLS = """
-library.example.com/en/1 www.weather.example.net/de/77 recipes.example.org/fr/12 museum.example.com/es/9 blog.garden.example.net/en/40
-history.example.com/de/5 university.example.org/en/88 m.news.example.net/fr/31 thermal.example.com/en/2 mountains.example.net/es/14
-blog.teacher.example.com/en/250 stations.example.org/de/6 m.theatre.example.net/en/3 nations.example.com/fr/8 hospital.example.net/en/17
-www.mathematics.example.com/en/91 weather-report.example.net/de/20 city-council.example.org/en/4 open-data.example.com/fr/63
-blog.tonight.example.net/es/5 m.earth.example.com/en/310 www.brother.example.net/de/44 sister.example.com/en/7 thinking.example.org/fr/19
-m.strength.example.com/es/28 health.example.net/en/73 www.athens.example.com/de/2 northern.example.net/fr/6 southern.example.com/en/12
-reading.example.net/es/1 www.writing.example.org/en/9 blog.translation.example.com/de/40 education.example.net/en/5 the-times.example.com/fr/3
-m.whether.example.net/en/14 another.example.com/es/77 www.nothing.example.net/de/8 something.example.com/en/31 mother.example.org/fr/88
-blog.station.example.net/en/6 attention.example.com/de/17 www.other.example.net/es/250 m.question.example.com/en/20 table.example.net/fr/4
+ALLOWED_NAMES = """
+library weather recipes museum garden history university news thermal mountains teacher stations theatre nations hospital mathematics
+weather-report city-council open-data tonight earth brother sister thinking strength health athens northern southern reading writing translation
+education the-times whether another nothing something mother station attention other question table bread-baking river-walks school-lunch
+village-hall bird-watching train-times bus-routes physics-notes chemistry-lab poetry music-lessons violin-makers orchestra choir football-club
+chess-club tennis-news cycling-tours hiking-trails camp-sites lake-district sea-charts boat-building carpentry pottery knitting quilts sewing-patterns
+dog-training cat-rescue horse-riding farm-museum farmers-market fresh-fruit bakery coffee-roasters tea-house family-doctor dentist nursing-care
+public-records court-reports parliament elections statistics research-papers science-journal space-agency star-maps geology volcanoes rain-gauge
+software-manual python-lessons open-source bank-holidays savings-advice credit-union money-museum post-office adult-education
 """.split()
 
 
+def training_examples(spark: SparkSession) -> DataFrame:
+    """``url`` and ``label`` (1: block) for each name, under hosts and paths that say nothing about it."""
+
+    def url(i: int, name: str) -> str:
+        return f"http://{('', 'www.', 'm.', 'blog.')[i % 4]}{name}.example.{('com', 'net', 'org')[i % 3]}/{('en', 'de', 'fr', 'es')[i % 5 % 4]}/{i * 37 % 400}"
+
+    rows = [(url(i, name), label) for label, names in ((1, BLOCKED_NAMES), (0, ALLOWED_NAMES)) for i, name in enumerate(names)]
+    return spark.createDataFrame(rows, "url string, label int").coalesce(1)
+
+
 def host_and_path(url: str) -> tuple[Column, Column]:
     """The host, A-Z in lower case, and the path of a url; both empty where it is null or has no ``://``."""
     rest = F.when(F.instr(url, "://") > 0, F.expr(f"substring(`{url}`, instr(`{url}`, '://') + 3)")).otherwise("")
@@ -109,6 +118,5 @@ def judge_urls(df: DataFrame, keep: list[str], model: PipelineModel, url: str =
 
 def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """A verdict for the address of every crawled page."""
-    examples = [(f"http://{url}", label) for label, urls in ((1, BLOCKED_URLS), (0, ALLOWED_URLS)) for url in urls]
-    model = train_url_model(spark.createDataFrame(examples, "url string, label int").coalesce(1))
+    model = train_url_model(training_examples(spark))
     return judge_urls(spark.read.parquet(f"{base_dir.rstrip('/')}/pages.parquet"), ["page_id"], model)
