@@ -17,7 +17,7 @@ import string
 import numpy as np
 
 # A worker forgets its units beyond this many, and never remembers one longer than this.
-REMEMBERED_UNITS = 1_000_000
+REMEMBERED_UNITS = 500_000
 LONGEST_REMEMBERED = 64
 # Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 1 << 20
