@@ -2,16 +2,19 @@
 
 The value of a feature subset S for one row is the ensemble output when the
 features in S follow the row down each tree and the others split the path in
-proportion to the training cover of the children.  With few features (the
-churn model has eight) every subset is enumerated, so the attributions are
-exact and, by construction, add up with the base value (empty subset) to the
-model output for the row.  Rows are scored in Arrow batches inside
-``mapInPandas``; only the tree table (bounded by trees x nodes) is broadcast.
+proportion to the training cover of the children.  That output is a sum over
+leaves of a product over the features on the leaf's path, so the attributions
+are sums over leaves, too, and no feature subset is listed: the time grows with
+the depth of the trees, not with 2 to the number of features.  With the base
+value (empty subset) they add up to the model output for the row.  Rows are
+scored in Arrow batches inside ``mapInPandas``; only the table of leaves
+(bounded by trees x leaves) is broadcast.
 """
 
 from __future__ import annotations
 
-from math import factorial
+from collections import defaultdict
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,6 +23,9 @@ from pyspark.sql import functions as F
 
 from tillroll.session import ship_package
 
+# A task computes for so many rows at once that each of its arrays has about so many numbers.
+MOST_NUMBERS = 1 << 20
+
 
 def load_tree_table(spark: SparkSession, model_path: str):
     """Read a saved Spark tree-ensemble model's node and tree-weight tables into NumPy arrays."""
@@ -49,51 +55,79 @@ def load_tree_table(spark: SparkSession, model_path: str):
     return trees
 
 
-def _subset_values(trees, x: np.ndarray, n_features: int) -> np.ndarray:
-    """Ensemble output for every feature subset (rows: subset bitmask) and every row of x (columns)."""
-    masks = np.arange(1 << n_features)
-    in_subset = ((masks[:, None] >> np.arange(n_features)[None, :]) & 1).astype(bool)  # (2^M, M)
-    total = np.zeros((len(masks), x.shape[0]))
+class Leaves(NamedTuple):
+    """Leaves whose paths test the same number of features.  A row passes all tests on a feature if its value lies
+    above ``low`` and not above ``high``; ``share`` is the part of the cover that passes them."""
+
+    value: np.ndarray  # (leaves,)
+    feature: np.ndarray  # (leaves, features on the path), like the next three
+    low: np.ndarray
+    high: np.ndarray
+    share: np.ndarray
+
+
+def leaves_of(trees) -> list[Leaves]:
+    """The leaves of all trees, weighted, in one group for each number of features on their paths."""
+    groups = defaultdict(list)
     for t in trees:
         index = {int(i): k for k, i in enumerate(t["ids"])}
-
-        def value(node_id):
-            k = index[node_id]
-            left = int(t["left"][k])
-            if left < 0:
-                return np.full((len(masks), x.shape[0]), t["value"][k])
-            right = int(t["right"][k])
-            f = int(t["feature"][k])
-            vl, vr = value(left), value(right)
-            cl, cr = t["cover"][index[left]], t["cover"][index[right]]
-            follow = np.where(x[:, f] <= t["threshold"][k], vl, vr)
-            share = (cl * vl + cr * vr) / (cl + cr) if (cl + cr) > 0 else 0.5 * (vl + vr)
-            return np.where(in_subset[:, f][:, None], follow, share)
-
-        total += t["weight"] * value(int(t["ids"][0]))
-    return total
-
-
-def shapley_values(trees, x: np.ndarray, n_features: int, output_scale: float = 1.0):
-    """(attributions of shape rows x features, base values, outputs) for the rows of ``x``."""
-    v = _subset_values(trees, x, n_features) * output_scale
-    m = n_features
-    weights = [factorial(s) * factorial(m - s - 1) / factorial(m) for s in range(m)]
-    masks = np.arange(1 << m)
-    sizes = np.array([bin(s).count("1") for s in masks])
-    phi = np.zeros((x.shape[0], m))
-    for i in range(m):
-        without = masks[(masks >> i) & 1 == 0]
-        w = np.array([weights[sizes[s]] for s in without])
-        phi[:, i] = (w[:, None] * (v[without | (1 << i)] - v[without])).sum(axis=0)
-    return phi, v[0], v[-1]
+        open_nodes = [(index[int(t["ids"][0])], {})]
+        while open_nodes:
+            k, tests = open_nodes.pop()
+            if t["left"][k] < 0:
+                groups[len(tests)].append((t["weight"] * t["value"][k], tests))
+                continue
+            children = [index[int(t[side][k])] for side in ("left", "right")]
+            covers = [float(t["cover"][c]) for c in children]
+            f, threshold = int(t["feature"][k]), float(t["threshold"][k])
+            low, high, share = tests.get(f, (-np.inf, np.inf, 1.0))
+            for child, cover, bounds in zip(children, covers, ((low, min(high, threshold)), (max(low, threshold), high))):
+                part = cover / sum(covers) if sum(covers) > 0 else 0.5
+                open_nodes.append((child, {**tests, f: (*bounds, share * part)}))
+    return [Leaves(np.array([value for value, _ in group]), np.array([list(tests) for _, tests in group], dtype=int).reshape(len(group), d),
+                   *np.array([list(tests.values()) for _, tests in group], dtype=float).reshape(len(group), d, 3).transpose(2, 0, 1))
+            for d, group in sorted(groups.items())]
+
+
+def shapley_values(leaves: list[Leaves], x: np.ndarray, n_features: int, output_scale: float = 1.0):
+    """(attributions of shape rows x features, base value, outputs) for the rows of ``x``.
+
+    A leaf pays its value times, for each feature on its path, 1 or 0 (known: does the row pass?) or the share
+    (unknown).  Averaging a feature's effect over all orders of the features equals integrating it over the
+    chance t, from 0 to 1, that each other feature is known.  The integrand is a polynomial in t of a degree
+    below the number of features, for which a Gauss-Legendre sum is exact.  A missing value takes the right branch.
+    """
+    x = np.nan_to_num(x, nan=np.inf, posinf=np.inf)
+    phi, base, out = np.zeros((len(x), n_features)), 0.0, np.zeros(len(x))
+    for value, feature, low, high, share in leaves:
+        count, d = feature.shape
+        base += float((value * share.prod(axis=1)).sum())
+        if d == 0:
+            out += value.sum()
+            continue
+        nodes, weights = np.polynomial.legendre.leggauss((d + 1) // 2)
+        owner = np.zeros((count * d, n_features))
+        owner[np.arange(count * d), feature.ravel()] = 1.0
+        step = max(1, MOST_NUMBERS // (count * d))
+        for at in range(0, len(x), step):
+            mine = x[at:at + step][:, feature]
+            passed = ((mine > low) & (mine <= high)).astype(float)
+            out[at:at + step] += passed.prod(axis=2) @ value
+            effect = np.zeros_like(passed)
+            for t, weight in zip((nodes + 1) / 2, weights / 2):
+                factors = t * passed + (1 - t) * share
+                for i in range(d):
+                    effect[:, :, i] += weight * np.delete(factors, i, axis=2).prod(axis=2)
+            effect *= (passed - share) * value[:, None]
+            phi[at:at + step] += effect.reshape(len(mine), -1) @ owner
+    return phi * output_scale, base * output_scale, out * output_scale
 
 
 def attribute(df: DataFrame, trees, features: list[str], key: str, output_scale: float = 1.0) -> DataFrame:
     """Per row: key, one attribution column per feature, ``base_value`` and ``output``."""
     ship_package(df.sparkSession)
     schema = f"{key} bigint, " + ", ".join(f"`{f}` double" for f in features) + ", base_value double, output double"
-    bc = df.sparkSession.sparkContext.broadcast(trees)
+    bc = df.sparkSession.sparkContext.broadcast(leaves_of(trees))
 
     def run(batches):
         for pdf in batches:
