@@ -1,7 +1,5 @@
 """Fingerprints, passage removal, url verdicts and source mixing on small made-up rows, odd ones included."""
 
-import hashlib
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,25 +47,14 @@ def test_block_tables_find_what_brute_force_finds(spark, radius):
     assert {tuple((s.high & mask) << 64 | s.low & mask for s in r) for r in got} == want
 
 
-def test_copies_with_a_changed_word_are_found(spark, tmp_path):
+def test_copies_with_a_changed_word_are_found(spark):
     texts = {i: _words(1000 * i, 900) for i in range(20)}
     texts |= {100 + i: texts[i].replace(f"w{1000 * i + 450} ", "changed ") for i in range(10)}
-    spark.createDataFrame(list(texts.items()), DOCS).write.parquet(f"{tmp_path}/documents.parquet")
-    got = {r.doc_id: r.near_found for r in fp.document_fingerprints(spark, str(tmp_path)).collect()}
-    assert len(got) == 30 and sum(got.values()) >= 12 and not any(got[i] for i in range(10, 20))
-
-
-def test_documents_meet_their_successors(spark, tmp_path):
-    texts = {i * 7: _words(i, i % 5) for i in range(60)} | {-3: "é" * 9, 10 ** 17 + 1: "last one"}
-    rows = [(i, t, "clash") for i, t in texts.items()]
-    spark.createDataFrame(rows, "doc_id bigint, text string, place string").write.parquet(f"{tmp_path}/documents.parquet")
-    got = {r.doc_id: r for r in fp.document_fingerprints(spark, str(tmp_path)).collect()}
-    order = sorted(texts, reverse=True)
-    assert len(got) == len(texts)
-    for doc, after in zip(order, order[1:] + order[:1]):
-        half = len(texts[doc]) // 2
-        edited = texts[doc][:len(texts[doc]) - half] + texts[after][:half]
-        assert got[doc].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest() and got[doc].n_chars == len(texts[doc])
+    rows = [(0, i, False, side, i, text) for i, text in texts.items() for side in (0, 1)]
+    versions = spark.createDataFrame(rows, "part int, place long, copy boolean, side int, doc_id long, text string")
+    got = {r.doc_id: r for r in fp.compared_versions(versions, ["doc_id"]).collect()}
+    assert len(got) == 30 and sum(r.near_found for r in got.values()) >= 12 and not any(got[i].near_found for i in range(10, 20))
+    assert all(r.near_edited == 1 and r.edited_found == r.near_found + 1 for r in got.values())
 
 
 def test_repeated_passages_go_and_first_ones_stay(spark):

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import documents, order_key, range_ends, range_of, staged
+from tillroll.llm.common import staged
 
 BITS = 128
 # Fingerprints that differ in at most so many bits are near.  That finds about six in ten copies with one changed
-# word; a wider radius finds more, but its block tables have shorter keys and compare more rows.
+# word; a wider radius finds more, but needs more tables with shorter keys.
 RADIUS = 5
+# So many blocks of bits make up the key of a table.
+JOINED = 2
 # The votes of a term weigh as much as it has bytes, up to this many: longer terms are rarer.
 HEAVIEST = 32
 # Two counters lie in each bigint, 32 bits apart, so that one sum counts the votes on two bits.
@@ -64,12 +68,14 @@ def likeness(a: str, b: str) -> Column:
 def near_fingerprints(queries: DataFrame, table: DataFrame, radius: int = RADIUS) -> DataFrame:
     """All pairs (``query``, ``found``) of distinct fingerprints within the radius.
 
-    Both tables have ``high`` and ``low``.  The bits are cut in ``radius + 1`` blocks, of which two near
-    fingerprints share at least one.  So each fingerprint stands in one table for each block, with that
-    block permuted to the front as its key, and only rows with equal keys are compared.  A pair that
-    meets in several tables counts in the first.  A null fingerprint is near nothing.
+    Both tables have ``high`` and ``low``.  The bits are cut in ``radius + JOINED`` blocks, so two near
+    fingerprints share at least ``JOINED`` of them.  Each fingerprint stands in one table for each choice of that
+    many blocks, with these permuted to the front as its key, and only rows with equal keys are compared.  The
+    joined keys are long enough to tell billions of fingerprints apart.  A pair that meets in several tables
+    counts in the one of its first shared blocks.  A null fingerprint is near nothing.
     """
-    cuts = [round(i * BITS / (radius + 1)) for i in range(radius + 2)]
+    n = radius + JOINED
+    cuts = [round(i * BITS / n) for i in range(n + 1)]
 
     def block(fp: str, start: int, stop: int) -> Column:
         """Bits start to stop of the 128, the high half first; a block may cross the halves."""
@@ -83,13 +89,20 @@ def near_fingerprints(queries: DataFrame, table: DataFrame, radius: int = RADIUS
     def permuted(df: DataFrame, name: str) -> DataFrame:
         fps = df.where(F.col("high").isNotNull() & F.col("low").isNotNull()).select("high", "low").distinct()
         fps = fps.select(F.struct("high", "low").alias(name))
-        keys = F.array(*[block(name, a, b) for a, b in zip(cuts, cuts[1:])])
-        return fps.select(name, F.posexplode(keys).alias("table", "key"))
-
-    first = F.coalesce(*[F.when(block("query", a, b) == block("found", a, b), i)
-                         for i, (a, b) in enumerate(zip(cuts, cuts[1:]))])
+        fps = fps.select(name, F.array(*[block(name, a, b) for a, b in zip(cuts, cuts[1:])]).alias("blocks"))
+        # A table's number has a one for each of its blocks.
+        keys = [F.struct(F.lit(sum(1 << i for i in chosen)).alias("table"), F.xxhash64(*[F.get("blocks", F.lit(i)) for i in chosen]).alias("key"))
+                for chosen in combinations(range(n), JOINED)]
+        return fps.select(name, F.inline(F.array(*keys)))
+
+    shared = sum((F.when(block("query", a, b) == block("found", a, b), 1 << i).otherwise(0)
+                  for i, (a, b) in enumerate(zip(cuts, cuts[1:]))), F.lit(0))
+    # The pair's own table: its number and the later shared blocks make up all shared ones.
+    later = F.col("shared").bitwiseAND(F.bitwise_not(F.col("table")))
     return (permuted(queries, "query").join(permuted(table, "found"), ["table", "key"])
-            .where((distance("query", "found") <= radius) & (first == F.col("table"))).select("query", "found"))
+            .where(distance("query", "found") <= radius).withColumn("shared", shared)
+            .where((F.col("shared").bitwiseAND(F.col("table")) == F.col("table")) & ((later == 0) | (later.bitwiseAND(-later) > F.col("table"))))
+            .select("query", "found"))
 
 
 def text_of(fp: str) -> Column:
@@ -97,52 +110,25 @@ def text_of(fp: str) -> Column:
     return F.lower(F.concat(*[F.lpad(F.hex(f"{fp}.{half}"), 16, "0") for half in _WORDS]))
 
 
-def edited_pairs(docs: DataFrame) -> DataFrame:
-    """Every document beside its successor in descending order of ids, the first one following the last.
+def compared_versions(versions: DataFrame, keys: list[str]) -> DataFrame:
+    """Fingerprint documents and an edited version of each, to see how far edits and other texts lie apart.
 
-    Columns: ``part`` and ``place`` (where the row stands), ``copy``, ``doc_id``, ``text`` and ``next_text``.
-    The table is cut into ranges of ids that are sorted apart; the largest row of each is copied to the range
-    that needs it as a successor (``copy`` is true there).  Repeated ids are ordered by text.
-    """
-    docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-                       order_key("doc_id").alias("key"))
-    ends = range_ends(docs, F.col("key"))
-    own, n = range_of(F.col("key"), ends), max(1, len(ends))
-    homes = F.array(F.struct(F.col("own").alias("part"), F.lit(False).alias("copy")))
-    copied = F.array(F.struct(((F.col("own") + 1) % n).alias("part"), F.lit(True).alias("copy")))
-    is_end = F.get(F.lit(ends or [0]).cast("array<bigint>"), F.col("own")) == F.col("key")
-    rows = (docs.withColumn("own", own)
-            .select("doc_id", "text", "key", F.explode(F.when(is_end, F.concat(homes, copied)).otherwise(homes)).alias("home"))
-            .select("home.part", "home.copy", "doc_id", "text", "key"))
-    order = Window.partitionBy("part").orderBy("copy", F.desc("key"), "text")
-    return rows.select("part", F.row_number().over(order).alias("place"), "copy", "doc_id", "text",
-                       F.lead("text", 1, "").over(order).alias("next_text"))
-
-
-def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fingerprint every document and an edited text of it, to see how far edits and other texts lie apart.
-
-    In the edited text the start of the next document replaces the second half.  ``near_edited`` and
-    ``near_next`` are the shares of equal bits; ``edited_found`` counts the distinct fingerprints of the
-    corpus within the radius of the edited one, and ``near_found`` the other ones within that of the document's own.
+    ``versions`` holds two rows a document, with its ``text`` on ``side`` 0 and the edited one on side 1.  Documents
+    follow each other by ``place`` in their ``part``; one marked ``copy`` ends its part and only serves as the next
+    one there.  Returns the ``keys`` of each document that is no copy, the fingerprints, and the shares of bits that
+    agree with the edited version's (``near_edited``) and the next document's (``near_next``).  ``edited_found``
+    counts the distinct fingerprints of documents within the radius of the edited one, and ``near_found`` the other
+    ones within that of the document's own.
     """
-    half = F.floor(F.char_length("text") / 2).cast("int")
-    keys = ["part", "place", "copy", "doc_id", "n_chars", "edited_sha256"]
-    texts = (edited_pairs(documents(spark, base_dir))
-             .withColumn("edited", F.concat(F.substring(F.col("text"), F.lit(1), F.char_length("text") - half),
-                                            F.substring(F.col("next_text"), F.lit(1), half)))
-             .select("part", "place", "copy", "doc_id", F.char_length("text").cast("bigint").alias("n_chars"),
-                     F.sha2("edited", 256).alias("edited_sha256"),
-                     F.posexplode(F.array("text", "edited")).alias("side", "text")))
-    prints = fingerprint(texts, [*keys, "side"]).withColumn("own", F.struct("high", "low"))
+    prints = (fingerprint(versions, ["part", "place", "copy", "side", *keys]).withColumn("own", F.struct("high", "low")))
     order = Window.partitionBy("part").orderBy("place", "side")
-    rows = staged(prints.select(*keys, "side", "own", F.lead("own", 1).over(order).alias("edited"),
+    rows = staged(prints.select("side", "copy", *keys, "own", F.lead("own", 1).over(order).alias("edited"),
                                 F.lead("own", 2).over(order).alias("next"))
                   .where((F.col("side") == 0) & ~F.col("copy")), "fingerprints")
     found = staged(near_fingerprints(rows.select("edited.*").union(rows.select("own.*")), rows.select("own.*"))
                    .groupBy("query").agg(F.count("*").alias("found")), "near-counts")
     return rows.join(found.toDF("edited", "edited_found"), "edited", "left").join(found.toDF("own", "own_found"), "own").select(
-        "doc_id", "n_chars", "edited_sha256", text_of("own").alias("fingerprint"),
+        *keys, text_of("own").alias("fingerprint"),
         text_of("edited").alias("edited_fingerprint"), likeness("own", "edited").alias("near_edited"),
         likeness("own", "next").alias("near_next"), F.coalesce("edited_found", F.lit(0)).alias("edited_found"),
         (F.col("own_found") - 1).alias("near_found"))
