@@ -38,30 +38,24 @@ def normalize_header(name: str) -> str:
 def read_raw_csv(spark: SparkSession, path) -> DataFrame:
     """Landed export CSV files (ISO-8859-1, header row) as landed lines with every field as text.
 
-    Doubled quotes inside quoted fields are unescaped; header names are
-    normalised.  Each line gets its file name, its 1-based data line number
-    within the file (exact even when a large file is split across tasks: rows
-    are numbered by file, split offset and position in the split), and the
-    file's modification time as ``landed_at``.
+    Quoted fields may hold doubled quotes and line breaks, and large files are still read in many tasks; header
+    names are normalised.  Each line gets its file name, its 1-based data line number within the file (exact even
+    when the file is split across tasks) and the file's modification time as ``landed_at``.
     """
     from pyspark.sql import functions as F
 
     from tillroll.operators.ranking import positions_within
-
-    df = (spark.read.options(header=True, encoding="ISO-8859-1", escape='"', inferSchema=False, mode="PERMISSIVE")
-          .csv(path))
-    df = df.toDF(*[normalize_header(c) for c in df.columns])
-    missing = [c for c in schemas.RAW_TEXT_FIELDS if c not in df.columns]
-    for c in missing:
-        df = df.withColumn(c, F.lit(None).cast("string"))
-    placed = df.select(*schemas.RAW_TEXT_FIELDS,
-                       F.col("_metadata.file_path").alias("_path"),
-                       F.col("_metadata.file_block_start").alias("_block"),
-                       F.col("_metadata.file_modification_time").alias("landed_at"),
-                       F.monotonically_increasing_id().alias("_seq"))
+    from tillroll.sources.csv_records import records
+
+    header = spark.read.options(header=True, encoding="ISO-8859-1", escape='"', multiLine=True).csv(path).columns
+    names = [normalize_header(c) for c in header]
+    fields = F.from_csv("record", ", ".join(f"_c{i} string" for i in range(len(names))), {"escape": '"', "maxCharsPerColumn": "-1"})
+    rows = records(spark, path).withColumn("_fields", fields)
+    placed = rows.select(*[(F.col(f"_fields._c{names.index(c)}") if c in names else F.lit(None).cast("string")).alias(c)
+                           for c in schemas.RAW_TEXT_FIELDS], "_path", "_block", F.col("_at").alias("_seq"), "landed_at")
     numbered = positions_within(placed, "_path", ["_block", "_seq"], "line_no")
     return numbered.select(F.element_at(F.split("_path", "/"), -1).alias("source_file"),
-                           F.col("line_no").cast("bigint"), "landed_at", *schemas.RAW_TEXT_FIELDS)
+                           (F.col("line_no") - 1).cast("bigint").alias("line_no"), "landed_at", *schemas.RAW_TEXT_FIELDS).where("line_no > 0")
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
