@@ -33,6 +33,7 @@ def records(spark: SparkSession, path) -> DataFrame:
 
     Each split of a file finds out how it would end if it started inside a quoted field and if not.  One row for
     each split then tells how it does start.  Only records of several lines are shuffled to be put together.
+    As in other CSV readers, a quoted field that never ends takes in the rest of its file, which must fit in a task then.
     """
     lines = (spark.read.option("lineSep", "\n").text(path)
              .select(F.decode(F.col("value").cast("binary"), "ISO-8859-1").alias("line"), F.col("_metadata.file_path").alias("_path"),
