@@ -20,11 +20,14 @@ from tillroll.operators import star as st
 from tillroll.plans import approx as ap
 from tillroll.plans import backtest as bt
 from tillroll.plans import churn as ch
+from tillroll.plans import coherent as coh
 from tillroll.plans import features as feat
 from tillroll.plans import forecast as fc
 from tillroll.plans import history as hist
 from tillroll.plans import ingest as ing
+from tillroll.plans import outlook as look
 from tillroll.plans import quality as qa
+from tillroll.plans import recommend as rec
 from tillroll.plans import refresh as ref
 from tillroll.plans import reports as rep
 from tillroll.plans import returns as ret
@@ -382,6 +385,16 @@ def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.bought_together(_star(spark, base_dir).invoice_items)
 
 
+def recommend_products(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    s = _star(spark, base_dir)
+    return rec.recommend_products(s.invoice_items, s.invoices, n)
+
+
+def customer_outlook(spark: SparkSession, base_dir: str, days: int = 90) -> DataFrame:
+    s = _star(spark, base_dir)
+    return look.customer_outlook(s.invoice_items, s.invoices, days)
+
+
 # --- data quality ------------------------------------------------------------
 
 def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -752,6 +765,23 @@ def country_forecasts(spark: SparkSession, base_dir: str, output_dir: str | None
             .select(F.col("f.country").alias("country"), F.col("f.week_start").alias("week_start"), "forecast"))
 
 
+def coherent_forecasts(spark: SparkSession, base_dir: str, output_dir: str | None = None, periods: int = fc.HORIZON) -> DataFrame:
+    """Forecast the held-out weeks in total, by country and by product, beside the actual revenue; write the forecasts of
+    the ``periods`` weeks after the last week with sales."""
+    s = _star(spark, base_dir)
+    levels = coh.weekly_levels(s.invoice_items, s.invoices, s.customers).checkpoint()
+    last = levels.agg(F.max("week_start")).first()[0]
+    if last is not None:
+        folder = _run_folder(spark, output_dir, "coherent_forecasts")
+        coming = [last + dt.timedelta(weeks=i) for i in range(1, periods + 1)]
+        coh.forecast_levels(levels, coming).write.parquet(f"{folder}/forecasts")
+        _finish(spark, output_dir, folder)
+    tested = [row.week_start for row in holdout_split(spark, base_dir).where(F.col("split") == "test").collect()]
+    if not tested:  # too short a history to hold weeks out
+        return coh.with_actuals(levels.limit(0).select("level", "name", "week_start", F.lit(0.0).alias("forecast")), levels)
+    return coh.with_actuals(coh.forecast_levels(levels, tested), levels)
+
+
 # --- approximate reports ----------------------------------------------------------
 
 def approx_monthly_customers(spark: SparkSession, base_dir: str) -> DataFrame:
