@@ -487,10 +487,10 @@ def fit_churn_logistic(spark: SparkSession, base_dir: str, output_dir: str | Non
     return ch.score(model, scaled.where(F.col("split") == "test"))
 
 
-def _fit_and_save_boosted(spark: SparkSession, base_dir: str, output_dir: str | None = None):
+def _fit_and_save_boosted(spark: SparkSession, base_dir: str, output_dir: str | None = None, **boosting):
     feats, split = _features_and_split(spark, base_dir)
     rows = feats.join(split.select("customer_id", "split"), "customer_id")
-    model = ch.fit_boosted(rows.where(F.col("split") == "train"))
+    model = ch.fit_boosted(rows.where(F.col("split") == "train"), **boosting)
     runs = _model_runs(spark, base_dir, "churn_boosted", output_dir)
     path = runs.new_folder()
     ch.save_boosted(model, path)
