@@ -149,3 +149,11 @@ def test_load_rerun_gives_same_counts(spark, sf001, tmp_path):
     b = {r.table_name: r.rows for r in q.load_star_from_raw(spark, sf001, out).collect()}
     assert a == b
     assert TableStore(spark, out).latest_version() == 2
+
+
+def test_many_landed_lines_are_grouped_in_many_tasks(spark, sf001, monkeypatch):
+    raw = read_raw_lines(spark, sf001)
+    monkeypatch.setattr(cl, "LINES_PER_TASK", 1000)
+    lines = cl.distinct_lines(raw)
+    assert lines.rdd.getNumPartitions() >= raw.count() / 1000
+    assert lines.count() == raw.select("source_file", "line_no").distinct().count()
