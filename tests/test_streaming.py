@@ -66,3 +66,14 @@ def test_stream_queries_match_reference(spark, sf001):
     assert_same(q.streaming_ingest(spark, sf001).toPandas(), duckdb_frame(sf001, ing.CLEAN_RAW_LINES_SQL))
     assert_same(q.streaming_daily_revenue(spark, sf001).toPandas(), duckdb_frame(sf001, ing.STREAMING_DAILY_REVENUE_SQL))
     assert_same(q.streaming_last_purchase(spark, sf001).toPandas(), duckdb_frame(sf001, ing.STREAMING_LAST_PURCHASE_SQL))
+
+
+def test_waiting_files_share_a_batch(spark, sf001, tmp_path):
+    lines = read_raw_lines(spark, sf001)
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    lines.repartition(12).write.parquet(landing)
+    proc = run_until_caught_up(spark, landing, state)
+    assert spark.read.parquet(f"{state}/_batches").count() == 1
+    changes = proc._read(spark, "day_changes")  # each landed file has its own change of a day's totals
+    assert changes.count() == changes.select("source_file", "invoice_day").distinct().count() > changes.select("invoice_day").distinct().count()
+    assert_same(proc.daily_totals(spark).toPandas(), duckdb_frame(sf001, ing.STREAMING_DAILY_REVENUE_SQL))

@@ -1,14 +1,14 @@
 """Continuous ingest of landed export files with Structured Streaming.
 
-Landed files are read as a file stream (one file per micro-batch, oldest
-first) and handed to :class:`LandingProcessor` through ``foreachBatch``.  Per
-batch the processor
+Landed files are read as a file stream, oldest first, and handed to :class:`LandingProcessor` through
+``foreachBatch``.  A micro-batch takes all files that wait, up to ``BATCH_BYTES``, so catching up with many
+files costs few batches.  Per batch the processor
 
 * classifies the batch's distinct lines with the batch cleaning rules,
 * drops lines already ingested by an earlier batch (a redelivered file), looking
   only at earlier lines of the same source files,
-* adds what is new to its tables: clean and rejected lines, and for each day and each customer the batch touches its change of
-  totals and the orders not seen there before.
+* adds what is new to its tables: clean and rejected lines, for each landed file its changes to the totals of days and
+  customers, and the orders not seen there before.
 
 Tables only grow.  Each batch writes its rows under ``attempt`` folders of their own and is recorded in the ``_batches`` log
 after every write succeeded; readers take the recorded attempt of each batch, so a retried batch never doubles
@@ -35,6 +35,9 @@ from tillroll.sources.schemas import CLEAN_LINES, RAW_LINES, RAW_TEXT_FIELDS
 # Customers are kept in so many groups, files in as many.
 GROUPS = 64
 
+# A micro-batch takes files of so many bytes at most, but at least one file.
+BATCH_BYTES = 256 << 20
+
 # Columns of each table, and the one whose values are folders.
 TABLES = {
     "files": ("source_file string", "file_group int"),
@@ -43,8 +46,9 @@ TABLES = {
                    "file_group int"),
     "day_orders": ("invoice_no string", "invoice_day date"),
     "customer_orders": ("customer_id bigint, invoice_no string", "customer_group int"),
-    "day_changes": ("invoice_day date, revenue decimal(38,2), orders bigint, lines bigint", ""),
-    "customer_changes": ("customer_id bigint, first_purchase timestamp_ntz, last_purchase timestamp_ntz, invoices bigint", ""),
+    "day_changes": ("source_file string, invoice_day date, revenue decimal(38,2), orders bigint, lines bigint", ""),
+    "customer_changes": ("source_file string, customer_id bigint, first_purchase timestamp_ntz, last_purchase timestamp_ntz, "
+                         "invoices bigint", ""),
 }
 
 
@@ -82,6 +86,8 @@ class LandingProcessor:
     def _add(self, df: DataFrame, name: str, attempt: str) -> None:
         folder = TABLES[name][1].split(" ")[0]
         folders = list(filter(None, [folder, "attempt"]))
+        if folder:  # else every task would write a file into every folder
+            df = df.hint("rebalance", folder)
         df.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(*folders).parquet(f"{self.root}/{name}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -120,12 +126,17 @@ class LandingProcessor:
 
     def _add_changes(self, spark: SparkSession, orders: DataFrame, batch_id: int, attempt: str, name: str, key: list[str],
                      folder: str, count: str, totals: list[Column]) -> None:
-        """Add the orders that are new for their ``key``, and by how much the key's totals change."""
+        """Add the orders that are new for their ``key``, and by how much each landed file changes the key's totals.
+
+        An order whose lines lie in several files of the batch counts for the first of them by name.
+        """
         columns = list(dict.fromkeys([*key, folder, "invoice_no"]))
         known = self._history(spark, f"{name}_orders", orders, folder, batch_id)
-        new = orders.select(columns).distinct().join(known, [*key, "invoice_no"], "left_anti").select(columns).checkpoint(eager=True)
-        self._add(new, f"{name}_orders", attempt)
-        changes = (orders.groupBy(*key).agg(*totals).join(new.groupBy(*key).agg(F.count(F.lit(1)).alias(count)), key, "left")
+        new = (orders.select(*columns, "source_file").distinct().groupBy(columns).agg(F.min("source_file").alias("source_file"))
+               .join(known, [*key, "invoice_no"], "left_anti").select(*columns, "source_file").checkpoint(eager=True))
+        self._add(new.select(columns), f"{name}_orders", attempt)
+        per_file = ["source_file", *key]
+        changes = (orders.groupBy(per_file).agg(*totals).join(new.groupBy(per_file).agg(F.count(F.lit(1)).alias(count)), per_file, "left")
                    .fillna(0, [count]))
         self._add(changes, f"{name}_changes", attempt)
 
@@ -148,10 +159,10 @@ class LandingProcessor:
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, pattern: str | None = None,
-                   files_per_batch: int = 1) -> DataFrame:
+                   batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Landed export files under ``landing_dir`` (optionally only names matching ``pattern``) as a stream,
-    oldest file first, ``files_per_batch`` files per micro-batch."""
-    reader = (spark.readStream.schema(RAW_LINES).option("maxFilesPerTrigger", files_per_batch)
+    oldest file first, up to ``batch_bytes`` of files per micro-batch."""
+    reader = (spark.readStream.schema(RAW_LINES).option("maxBytesPerTrigger", batch_bytes)
               .option("latestFirst", False))
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
@@ -159,10 +170,10 @@ def landing_stream(spark: SparkSession, landing_dir: str, pattern: str | None =
 
 
 def run_until_caught_up(spark: SparkSession, landing_dir: str, root: str, pattern: str | None = None,
-                        files_per_batch: int = 1) -> LandingProcessor:
+                        batch_bytes: int = BATCH_BYTES) -> LandingProcessor:
     """Process every landed file not yet processed (resuming from the checkpoint under ``root``) and stop."""
     proc = LandingProcessor(root)
-    query = (landing_stream(spark, landing_dir, pattern, files_per_batch).writeStream
+    query = (landing_stream(spark, landing_dir, pattern, batch_bytes).writeStream
              .foreachBatch(proc.process)
              .option("checkpointLocation", f"{proc.root}/_stream_checkpoint")
              .trigger(availableNow=True)
