@@ -77,3 +77,6 @@ def test_waiting_files_share_a_batch(spark, sf001, tmp_path):
     changes = proc._read(spark, "day_changes")  # each landed file has its own change of a day's totals
     assert changes.count() == changes.select("source_file", "invoice_day").distinct().count() > changes.select("invoice_day").distinct().count()
     assert_same(proc.daily_totals(spark).toPandas(), duckdb_frame(sf001, ing.STREAMING_DAILY_REVENUE_SQL))
+    assert_same(proc.customer_purchases(spark).toPandas(), duckdb_frame(sf001, ing.STREAMING_LAST_PURCHASE_SQL))
+    for table in ("clean", "day_orders", "customer_orders"):  # no task wrote a file into every folder
+        assert all(sum(name.endswith(".parquet") for name in names) <= 1 for _, _, names in os.walk(f"{state}/{table}"))
