@@ -33,3 +33,13 @@ def test_nobody_is_offered_what_they_have(spark, sf001):
 def test_without_sales_nothing_is_offered(spark, sf001):
     star = Star.load(spark, sf001)
     assert rec.recommend_products(star.invoice_items.limit(0), star.invoices).count() == 0
+
+
+def test_scores_are_ranked_before_they_are_shuffled(spark, sf001, monkeypatch):
+    expected = sorted(map(tuple, q.recommend_products(spark, sf001).collect()))
+    monkeypatch.setattr(rec, "MOST_PER_TASK", 1 << 12)  # many groups of customers and parts of the catalogue
+    found = q.recommend_products(spark, sf001)
+    assert sorted(map(tuple, found.collect())) == expected
+    # The last stages join tables of one row for each customer, product or result, never purchases with likenesses.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInPandas" in plan and "sum(likeness" not in plan
