@@ -10,6 +10,7 @@ from oracle import assert_same, duckdb_frame
 from tillroll import queries as q
 from tillroll.operators.asof import latest_until
 from tillroll.plans import returns as ret
+from tillroll.sources.tables import read_raw_lines
 
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
@@ -94,3 +95,10 @@ def test_revenue_after_returns_equals_a_stack_of_units(spark, data_root, table_s
     got = q.revenue_after_returns(spark, base).collect()
     assert {r.month: [int(r.revenue * 100), int(r.returned * 100), r.unmatched_units] for r in got} == months
     assert all(r.net == r.revenue - r.returned and r.returned <= r.revenue for r in got)
+
+
+def test_sales_and_returns_leave_descriptions_behind(spark, sf001):
+    lines = ret.sold_or_cancelled_lines(read_raw_lines(spark, sf001))
+    assert not {"description", "country", "stockcode", "price"} & set(lines.columns)
+    assert lines.where("clean_description <> 'Unknown' or clean_country is not null").isEmpty()
+    assert lines.where("reason <> 'cancelled'").isEmpty()

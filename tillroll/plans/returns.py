@@ -11,9 +11,20 @@ from tillroll.functions.calendar import month_label
 from tillroll.functions.numbers import line_revenue, to_double
 from tillroll.operators import star as st
 from tillroll.operators.asof import latest_until
-from tillroll.operators.cleaning import clean_from
+from tillroll.operators.cleaning import classify, clean_from, distinct_lines
 from tillroll.operators.running import running_before
-from tillroll.plans.ingest import CLASSIFIED_SQL, classified_lines
+from tillroll.plans.ingest import CLASSIFIED_SQL
+
+
+def sold_or_cancelled_lines(raw: DataFrame) -> DataFrame:
+    """Classified landed lines that are clean or cancelled, checkpointed for reuse.
+
+    Descriptions and countries have no part in sales and returns, so they are neither read nor moved, and of the landed
+    text only the invoice and quantity are kept.
+    """
+    unused = {column: F.lit(None).cast("string") for column in ("description", "country")}
+    return (classify(distinct_lines(raw.withColumns(unused))).where(F.col("reason").isNull() | (F.col("reason") == "cancelled"))
+            .drop(*unused, "stockcode", "invoicedate", "price", "customer_id").checkpoint(eager=True))
 
 
 def returned_lines(classified: DataFrame) -> DataFrame:
@@ -35,7 +46,7 @@ def loaded_sales(items: DataFrame, invoices: DataFrame, classified: DataFrame) -
 
 def match_returns(raw: DataFrame, items: DataFrame, invoices: DataFrame) -> DataFrame:
     """Every returned line with the customer's latest earlier purchase of the same product, and the days between them."""
-    classified = classified_lines(raw)
+    classified = sold_or_cancelled_lines(raw)
     sales = loaded_sales(items, invoices, classified).select("customer_id", "stock_code", F.col("invoice_date").alias("returned_at"),
                                                              "invoice_no")
     matched = latest_until(returned_lines(classified), sales, ["customer_id", "stock_code"], "returned_at", ["invoice_no"], "sale")
@@ -73,7 +84,7 @@ def revenue_after_returns(raw: DataFrame, items: DataFrame, invoices: DataFrame)
 
     Returned units that no purchase covers are counted in the month of their return.
     """
-    classified = classified_lines(raw)
+    classified = sold_or_cancelled_lines(raw)
     sales = loaded_sales(items, invoices, classified)
     returned = returned_lines(classified).select("customer_id", "stock_code", F.col("returned_at").alias("at"), "units")
     known = sales.select("customer_id", "stock_code", "invoice_no", "unit_price", F.col("invoice_date").alias("at"),
