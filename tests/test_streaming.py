@@ -80,3 +80,14 @@ def test_waiting_files_share_a_batch(spark, sf001, tmp_path):
     assert_same(proc.customer_purchases(spark).toPandas(), duckdb_frame(sf001, ing.STREAMING_LAST_PURCHASE_SQL))
     for table in ("clean", "day_orders", "customer_orders"):  # no task wrote a file into every folder
         assert all(sum(name.endswith(".parquet") for name in names) <= 1 for _, _, names in os.walk(f"{state}/{table}"))
+
+
+def test_batch_sums_up_orders_once_and_checkpoints_no_lines(spark, sf001, tmp_path, monkeypatch):
+    lines, saved = read_raw_lines(spark, sf001), []
+    checkpoint = type(lines).checkpoint
+    monkeypatch.setattr(type(lines), "checkpoint", lambda df, eager=True: saved.append(df.columns) or checkpoint(df, eager))
+    proc = LandingProcessor(str(tmp_path))
+    proc.process(lines, 0)
+    assert saved and not any({"line_no", "description"} & set(columns) for columns in saved)
+    assert_same(proc.daily_totals(spark).toPandas(), duckdb_frame(sf001, ing.STREAMING_DAILY_REVENUE_SQL))
+    assert_same(proc.customer_purchases(spark).toPandas(), duckdb_frame(sf001, ing.STREAMING_LAST_PURCHASE_SQL))

@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,27 +98,37 @@ class LandingProcessor:
          .coalesce(1).write.mode("append").parquet(f"{self.root}/_batches"))
 
     def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int, attempt: str) -> None:
-        classified = classify(distinct_lines(batch)).withColumn("file_group", group_of("source_file")).checkpoint(eager=True)
-        files = classified.select("source_file", "file_group").distinct()
-        new = classified
+        files = batch.select("source_file").distinct().withColumn("file_group", group_of("source_file")).checkpoint(eager=True)
+        new = classify(distinct_lines(batch))
         # Only files that landed in an earlier batch need a line-level check.
         again = self._history(spark, "files", files, "file_group", batch_id).join(files, "source_file", "left_semi").checkpoint(eager=True)
         if not again.isEmpty():
             for name in ("clean", "quarantine"):
                 seen = self._history(spark, name, again, "file_group", batch_id)
                 new = new.join(seen.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
-            new = new.checkpoint(eager=True)
-        clean = clean_from(new).withColumn("file_group", group_of("source_file"))
+        new = new.persist(StorageLevel.DISK_ONLY)
         self._add(files, "files", attempt)
-        self._add(clean, "clean", attempt)
+        self._add(clean_from(new).withColumn("file_group", group_of("source_file")), "clean", attempt)
         self._add(quarantine_from(new).withColumn("file_group", group_of("source_file")), "quarantine", attempt)
-        orders = clean.where(F.col("invoice_no").isNotNull()).withColumns({
-            "invoice_day": F.to_date("invoice_date"), "customer_group": group_of("customer_id")})
+        new.unpersist()
+        orders = self._orders_of(spark, attempt)
         self._add_changes(spark, orders, batch_id, attempt, "day", ["invoice_day"], "invoice_day", "orders", [
-            F.sum(line_revenue(F.col("quantity"), F.col("unit_price"))).cast("decimal(38,2)").alias("revenue"),
-            F.count(F.lit(1)).alias("lines")])
+            F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("lines").alias("lines")])
         self._add_changes(spark, orders, batch_id, attempt, "customer", ["customer_id"], "customer_group", "invoices", [
-            F.min("invoice_date").alias("first_purchase"), F.max("invoice_date").alias("last_purchase")])
+            F.min("first_purchase").alias("first_purchase"), F.max("last_purchase").alias("last_purchase")])
+
+    def _orders_of(self, spark: SparkSession, attempt: str) -> DataFrame:
+        """The clean lines that an attempt wrote, summed up by landed file, order, day and customer.
+
+        Both kinds of totals follow from these few rows, so the lines are read once and only in the columns needed.
+        """
+        columns, folder = TABLES["clean"]
+        lines = (spark.read.schema(f"{columns}, {folder}, attempt string").parquet(f"{self.root}/clean")
+                 .where((F.col("attempt") == attempt) & F.col("invoice_no").isNotNull()))
+        return (lines.groupBy("source_file", F.to_date("invoice_date").alias("invoice_day"), "customer_id", "invoice_no")
+                .agg(F.sum(line_revenue(F.col("quantity"), F.col("unit_price"))).alias("revenue"), F.count(F.lit(1)).alias("lines"),
+                     F.min("invoice_date").alias("first_purchase"), F.max("invoice_date").alias("last_purchase"))
+                .withColumn("customer_group", group_of("customer_id")).checkpoint(eager=True))
 
     def _history(self, spark: SparkSession, name: str, touched: DataFrame, folder: str, batch_id: int) -> DataFrame:
         """Earlier rows of a table in the folders that ``touched`` has rows of; the scan skips all others."""
