@@ -157,3 +157,13 @@ def test_many_landed_lines_are_grouped_in_many_tasks(spark, sf001, monkeypatch):
     lines = cl.distinct_lines(raw)
     assert lines.rdd.getNumPartitions() >= raw.count() / 1000
     assert lines.count() == raw.select("source_file", "line_no").distinct().count()
+
+
+def test_load_sorts_and_checkpoints_only_columns_of_the_items(spark, sf001, tmp_path, monkeypatch):
+    raw, saved = read_raw_lines(spark, sf001), []
+    checkpoint = type(raw).checkpoint
+    monkeypatch.setattr(type(raw), "checkpoint", lambda df, eager=True: saved.append(df.columns) or checkpoint(df, eager))
+    held = spark.sparkContext._jsc.getPersistentRDDs().size()
+    ing.load_star(raw, TableStore(spark, str(tmp_path)))
+    assert saved and not any({"description", "country", "invoicedate"} & set(columns) for columns in saved)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= held  # the classified lines are let go
