@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tillroll.llm import near_duplicates, packing, quality, token_counts, token_files, vector_search
-from tillroll.llm.tokens import encoder, read_vocabulary
+from tillroll.llm.tokens import UnitEncoder, encoder, read_vocabulary
 
 ODD_TEXTS = ["", None, " ", "a", "  a  b ", "\n\nfoo  bar\n", "x <|endoftext|> y<|endoftext|>z", "don't I'LL 12345 é ß ﬁ ΟΔΟΣ",
              "日本語 テキスト" * 30, "a\tb \t c\r\n d", "!\x1c! a\x1cb \x85 c", "x" * 5000 + " y", "\na b\n\nc", "hello  \n  world", "a\x00b \x00",
@@ -28,6 +28,14 @@ def test_ids_are_those_of_the_library(name):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [library.encode(t or "", add_special_tokens=False).ids for t in ODD_TEXTS]
 
 
+def test_latin_words_are_lowered_without_the_normalizer():
+    name, latin = "word_bpe_49k.json", " ".join("x" + chr(c) + "X, " + chr(c) for c in range(0xA1, 0x250))
+    library, units = Tokenizer.from_file(_vocabulary(name)), UnitEncoder(read_vocabulary(_vocabulary(name)))
+    units.normalizer = None  # the words below do not need it
+    texts = [latin, "İİ Ⱥa ÀÉ!! WORD's", "one two\none two"]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in units.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def _documents(spark, texts):
     return spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id bigint, text string, n_tokens int")
 

@@ -15,6 +15,8 @@ import re
 import string
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # A worker forgets its units beyond this many, and never remembers one longer than this.
 REMEMBERED_UNITS = 500_000
@@ -43,14 +45,28 @@ def encoder(vocabulary: str) -> "UnitEncoder":
     return UnitEncoder(vocabulary)
 
 
-def units_of(text: str) -> list[str]:
-    """The text in pieces that can be encoded apart; joined, they are the text."""
+def _marked(text: str) -> str:
+    """The text with a null character at each place where it can be cut."""
     words = text.split()
     spaces = len(text) - len("".join(words))
-    # Only single spaces and line breaks, each between two words, can be cut by plain replacement.
-    if spaces != len(words) - 1 or spaces != text.count(" ") + text.count("\n") or "\0" in text:
-        return _SAFE_CUT.split(text)
-    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+    # Only single spaces and line breaks, each between two words, can be marked by plain replacement.
+    if spaces != len(words) - 1 or spaces != text.count(" ") + text.count("\n"):
+        return "\0".join(_SAFE_CUT.split(text))
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0")
+
+
+def units_of(texts: list[str]) -> pa.ListArray:
+    """Each text in pieces that can be encoded apart; joined, they are the text."""
+    if any("\0" in text for text in texts):
+        return pa.array([_SAFE_CUT.split(text) for text in texts], pa.list_(pa.large_string()))
+    return pc.split_pattern(pa.array(map(_marked, texts), pa.large_string()), "\0")
+
+
+def _only_lowers(normalizer: dict | None) -> bool:
+    """Whether all that the normalizer does to a word of Latin letters and ASCII marks is to lower its case."""
+    steps = (normalizer or {}).get("normalizers", [normalizer or {}])
+    return {"type": "Lowercase"} in steps and all(
+        step in ({"type": "Lowercase"}, {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}) for step in steps)
 
 
 class _PreTokens(dict):
@@ -68,6 +84,17 @@ def _pack(ids: list[int]) -> bytes:
     return array.array("I", ids).tobytes()
 
 
+def _joined(ids: list[bytes], units: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """The ids of each text, whose units are numbers of ``ids`` and lie between two of the ``ends``."""
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    table, starts = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(sizes) - sizes
+    counts = sizes[units]
+    stops = np.concatenate([[0], np.cumsum(counts)])
+    places = np.arange(stops[-1]) + np.repeat(starts[units] - stops[:-1], counts)
+    joined, cuts = memoryview(table[places]).cast("B"), (4 * stops[ends]).tolist()
+    return [bytes(joined[a:b]) for a, b in zip(cuts, cuts[1:])]
+
+
 class UnitEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as ``Tokenizer.encode`` gives them without special tokens."""
 
@@ -76,7 +103,9 @@ class UnitEncoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.normalizer = self.tokenizer.normalizer
-        self.special = [t["content"] for t in json.loads(vocabulary).get("added_tokens", [])]
+        settings = json.loads(vocabulary)
+        self.special = [t["content"] for t in settings.get("added_tokens", [])]
+        self.lowers = _only_lowers(settings.get("normalizer"))
         # How the pre-tokenizer writes the space before a word.
         self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0].removesuffix("a")
         pre_tokenize = self.tokenizer.pre_tokenizer.pre_tokenize_str
@@ -104,18 +133,18 @@ class UnitEncoder:
             known.clear()
             self.known_marks.clear()
             self.pre_tokens.clear()
-        group = [units_of(text) for text in texts]
-        new = set().union(*group).difference(known)
+        pieces = units_of(texts)
+        coded = pieces.flatten().dictionary_encode()
+        units = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = set(units).difference(known)
         apart = {unit for unit in new if not _is_word(unit)}
         if any(special in text for special in self.special for text in texts):
             apart.update(unit for unit in new if any(special in unit for special in self.special))
         new = list(new - apart)
         for i in range(0, len(new), LEARNED_AT_ONCE):
             self._learn(new[i:i + LEARNED_AT_ONCE])
-        if not apart:
-            return [b"".join(map(known.__getitem__, units)) for units in group]
         once = {unit: self._whole(unit) for unit in apart}
-        return [b"".join([known[u] if u in known else once[u] for u in units]) for units in group]
+        return _joined([once[u] if u in once else known[u] for u in units], coded.indices.to_numpy(), pieces.offsets.to_numpy())
 
     def _whole(self, unit: str) -> bytes:
         return _pack(self.tokenizer.encode(unit, add_special_tokens=False).ids)
@@ -127,9 +156,11 @@ class UnitEncoder:
 
     def _learn(self, units: list[str]) -> None:
         """Normalize and pre-tokenize the new units together; the model runs once for each new pre-token."""
-        plain = units
-        if self.normalizer is not None:
-            plain = self.normalizer.normalize_str("\n".join(units)).split()
+        plain, text = units, "\n".join(units)
+        if self.lowers and (text.isascii() or max(text) <= LAST_LATIN):
+            plain = text.lower().split("\n")
+        elif self.normalizer is not None:
+            plain = self.normalizer.normalize_str(text).split()
             if len(plain) != len(units):  # the normalizer made or removed white space
                 plain = [self.normalizer.normalize_str(unit) for unit in units]
         rest = []
