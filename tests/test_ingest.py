@@ -167,3 +167,15 @@ def test_load_sorts_and_checkpoints_only_columns_of_the_items(spark, sf001, tmp_
     ing.load_star(raw, TableStore(spark, str(tmp_path)))
     assert saved and not any({"description", "country", "invoicedate"} & set(columns) for columns in saved)
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= held  # the classified lines are let go
+
+
+def test_missing_values_are_looked_up_in_a_set(spark, sf001):
+    plan = cl.classify(read_raw_lines(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert " INSET " in plan and " IN (" not in plan
+
+
+def test_kept_clean_lines_have_no_landed_text(spark, sf001):
+    kept = ing.classified_lines(read_raw_lines(spark, sf001))
+    assert kept.where("reason is null and coalesce(invoice, description, price) is not null").isEmpty()
+    assert not kept.where("reason is not null and price is not null").isEmpty()
+    kept.unpersist()

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import line_revenue
-from tillroll.operators.cleaning import classify, clean_from, distinct_lines, quarantine_from
+from tillroll.operators.cleaning import classify, clean_from, distinct_lines, quarantine_from, without_unread_text
 from tillroll.sources.schemas import CLEAN_LINES, RAW_LINES, RAW_TEXT_FIELDS
 
 # Customers are kept in so many groups, files in as many.
@@ -106,7 +106,7 @@ class LandingProcessor:
             for name in ("clean", "quarantine"):
                 seen = self._history(spark, name, again, "file_group", batch_id)
                 new = new.join(seen.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
-        new = new.persist(StorageLevel.DISK_ONLY)
+        new = without_unread_text(new).persist(StorageLevel.DISK_ONLY)
         self._add(files, "files", attempt)
         self._add(clean_from(new).withColumn("file_group", group_of("source_file")), "clean", attempt)
         self._add(quarantine_from(new).withColumn("file_group", group_of("source_file")), "quarantine", attempt)
